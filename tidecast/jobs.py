@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.operators import catalog as cat
 from tidecast.operators import prepare as prep
+from tidecast.operators import scaling as sc
+from tidecast.operators import scoring as score
 from tidecast.session import ensure_utc
 from tidecast.sources import readings as rd
 from tidecast.sources.tables import Tables
@@ -40,6 +43,19 @@ class Source:
     def prepared(self, n_lags: int = 0) -> DataFrame:
         return prep.prepare_series(self.clean(), self.registry, n_lags)
 
+    def params(self) -> DataFrame:
+        """Scaling parameters fitted on the lag-free prepared series."""
+        return sc.scaling_params(self.prepared(0))
+
+    def normalized(self, n_lags: int = 0) -> DataFrame:
+        return sc.normalize(self.prepared(n_lags), self.params())
+
+    def fbo(self) -> DataFrame:
+        return score.forecast_by_origin(self.t.external_forecasts, self.resampled())
+
+    def periods(self) -> DataFrame:
+        return cat.period_catalog_long(self.registry, self.t.period_catalog)
+
 
 # -- readings ---------------------------------------------------------------
 
@@ -105,3 +121,123 @@ def index_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The previous actual as the forecast of every prepared row."""
     return prep.naive_forecast(Source(spark, data_dir).prepared(0))
+
+
+# -- scaling ------------------------------------------------------------------
+
+def scaling_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time scale and automatic target scaling per series."""
+    return Source(spark, data_dir).params()
+
+
+def scaling_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target scaling parameters under each named method."""
+    return sc.scaling_methods(Source(spark, data_dir).prepared(0))
+
+
+def normalize_series(spark: SparkSession, data_dir: str, n_lags: int = 0) -> DataFrame:
+    """Prepared series with model time ``t`` and scaled target."""
+    return Source(spark, data_dir).normalized(n_lags).select("series_id", "ds", "t", "y_scaled")
+
+
+# -- scoring external forecasts ---------------------------------------------
+
+def forecast_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted forecasts beside the actual at their target time."""
+    return Source(spark, data_dir).fbo()
+
+
+def error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE and MSE per forecast run."""
+    return score.error_metrics(Source(spark, data_dir).fbo())
+
+
+def metrics_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE and MSE per run and step, with a total row per run."""
+    return score.metrics_by_step(Source(spark, data_dir).fbo())
+
+
+def smape_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin-averaged sMAPE per run."""
+    return score.smape_scores(Source(spark, data_dir).fbo())
+
+
+def mase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin-averaged error relative to the previous-value forecast per run."""
+    s = Source(spark, data_dir)
+    return score.mase_scores(s.fbo(), s.resampled())
+
+
+def estimation_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of under- and over-forecast targets per run."""
+    return score.estimation_shares(Source(spark, data_dir).fbo())
+
+
+def accuracy_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative errors among under- and over-forecast targets per run."""
+    return score.accuracy_shares(Source(spark, data_dir).fbo())
+
+
+def _y_params(s: Source) -> DataFrame:
+    return s.params().where(F.col("column") == "y")
+
+
+def loss_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean Huber loss in scaled units per run."""
+    s = Source(spark, data_dir)
+    return score.loss_metric(s.fbo(), _y_params(s))
+
+
+def custom_metric(spark: SparkSession, data_dir: str, loss=score.under_weighted_huber) -> DataFrame:
+    """Mean of a user-given per-row loss per run."""
+    s = Source(spark, data_dir)
+    return score.custom_metric(s.fbo(), _y_params(s), loss)
+
+
+def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All eight metrics of every run in one long table."""
+    s = Source(spark, data_dir)
+    return score.forecast_scorecard(s.fbo(), s.resampled(), s.registry)
+
+
+def forecast_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts aligned to target time, one array element per step."""
+    return score.forecast_wide(Source(spark, data_dir).fbo())
+
+
+def latest_forecasts(spark: SparkSession, data_dir: str, n_last: int = 1) -> DataFrame:
+    """Paths of the newest origins of each run side by side."""
+    return score.latest_forecasts(Source(spark, data_dir).t.external_forecasts, n_last)
+
+
+# -- catalogue and benchmark settings ------------------------------------------
+
+def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published benchmark scores with their labels split."""
+    return cat.read_scores(Source(spark, data_dir).t.published_scores)
+
+
+def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean published score per metric, method, use case and model."""
+    return cat.leaderboard(cat.read_scores(Source(spark, data_dir).t.published_scores))
+
+
+def series_collection(spark: SparkSession, data_dir: str, usecase: str = "human") -> DataFrame:
+    """Series of one use case with their numbers."""
+    return cat.series_collection(Source(spark, data_dir).registry, usecase)
+
+
+def first_n_series(spark: SparkSession, data_dir: str, usecase: str = "human", n: int = 10) -> DataFrame:
+    """The first ``n`` series of a use case by number."""
+    return cat.first_n_series(Source(spark, data_dir).registry, usecase, n)
+
+
+def period_catalog_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered series' seasonal period."""
+    return Source(spark, data_dir).periods()
+
+
+def series_settings(spark: SparkSession, data_dir: str, method: str = "onestep") -> DataFrame:
+    """Benchmark lag count, horizon and frequency per series."""
+    s = Source(spark, data_dir)
+    return cat.series_settings(s.periods(), s.resampled(), method)

@@ -30,10 +30,11 @@ CORE = "_core"
 
 
 def row_index(df: DataFrame, keys: list[str], order_col: str = "ds", idx_col: str = "idx",
-              bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+              bucket_us: int = DEFAULT_BUCKET_US, tiebreak: tuple[str, ...] = ()) -> DataFrame:
     """Add the 0-based position of each row within its key by ``order_col``.
 
-    ``order_col`` must be a timestamp unique within each key.
+    ``order_col`` is a timestamp; together with ``tiebreak`` it must be unique
+    within each key.
     """
     b = F.floor(to_micros(order_col) / F.lit(bucket_us)).cast("long")
     tagged = df.withColumn("_bucket", b)
@@ -41,7 +42,7 @@ def row_index(df: DataFrame, keys: list[str], order_col: str = "ds", idx_col: st
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(order_col, *tiebreak)
     return (tagged.join(offsets, [*keys, "_bucket"])
             .withColumn(idx_col, (F.col("_off") + F.row_number().over(inside) - 1).cast("long"))
             .drop("_bucket", "_off"))
@@ -118,3 +119,41 @@ def series_stats(df: DataFrame, keys: list[str], cols: dict[str, Column]) -> Dat
     """Per-key aggregates joined back to every row (one partial-aggregated shuffle)."""
     stats = df.groupBy(*keys).agg(*[v.alias(k) for k, v in cols.items()])
     return df.join(stats, keys)
+
+
+def order_statistics(df: DataFrame, keys: list[str], value_col: str,
+                     positions: dict[str, Column], sketch_points: int = 64) -> DataFrame:
+    """Exact order statistics per key without sorting a whole key in one task.
+
+    ``positions`` maps an output name to a 0-based position expression that may
+    use ``_n`` (the key's count of non-null values). Returns ``keys, _n`` and
+    one column per position holding the sorted value at that position.
+
+    An approximate-percentile sketch (partially aggregated) cuts each key into
+    about ``sketch_points`` value ranges; exact counts per range give each
+    range's offset, and only the range holding a wanted position is sorted.
+    Equal values always share a range, so ranks are exact.
+    """
+    vals = df.select(*keys, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+    probs = [i / sketch_points for i in range(1, sketch_points)]
+    stats = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", probs, 10_000).alias("_bounds"))
+    bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_v")))
+    tagged = vals.join(stats.select(*keys, "_bounds"), keys).withColumn("_b", bucket).drop("_bounds")
+    counts = tagged.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_bn"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0)))
+    out = stats.select(*keys, "_n")
+    for name, pos in positions.items():
+        want = (ranges.join(stats.select(*keys, "_n"), keys)
+                .withColumn("_k", pos.cast("long"))
+                .where((F.col("_off") <= F.col("_k")) & (F.col("_k") < F.col("_off") + F.col("_bn")))
+                .select(*keys, "_b", (F.col("_k") - F.col("_off")).alias("_r")))
+        inside = Window.partitionBy(*keys, "_b").orderBy("_v")
+        picked = (tagged.join(want, [*keys, "_b"])
+                  .withColumn("_rn", F.row_number().over(inside) - 1)
+                  .where(F.col("_rn") == F.col("_r"))
+                  .select(*keys, F.col("_v").alias(name)))
+        out = out.join(picked, keys, "left")
+    return out
