@@ -7,7 +7,7 @@ from tidecast.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    s = build_session("tidecast-tests", master="local[4]", shuffle_partitions=4)
+    s = build_session("tidecast-tests", master="local[4]", shuffle_partitions=4, driver_memory="8g")
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s

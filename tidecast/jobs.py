@@ -12,40 +12,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.operators import catalog as cat
+from tidecast.operators import features as feat
+from tidecast.operators import splits as sp
+from tidecast.operators import windows as win
 from tidecast.operators import prepare as prep
 from tidecast.operators import scaling as sc
 from tidecast.operators import scoring as score
-from tidecast.session import ensure_utc
+from tidecast.session import ensure_utc, stage
 from tidecast.sources import readings as rd
 from tidecast.sources.tables import Tables
 
 
 class Source:
-    """The raw tables of one folder and the cleaned views derived from them."""
+    """The raw tables of one folder and the cleaned views derived from them.
+
+    Clean readings, resampled series, prepared input and scaling parameters
+    are each computed once per job and staged (see :func:`stage`), so later
+    steps reuse them instead of re-deriving them from raw readings.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = ensure_utc(spark)
         self.t = Tables(spark, data_dir)
+        self._staged: dict = {}
+
+    def _once(self, key, build):
+        if key not in self._staged:
+            self._staged[key] = stage(build())
+        return self._staged[key]
 
     @property
     def registry(self) -> DataFrame:
         return self.t.series_registry
 
     def clean(self) -> DataFrame:
-        return rd.clean_readings(self.t.readings, self.registry)
+        return self._once("clean", lambda: rd.clean_readings(self.t.readings, self.registry))
 
     def resampled(self) -> DataFrame:
-        return prep.resample_series(self.clean(), self.registry)
+        return self._once("resampled", lambda: prep.resample_series(self.clean(), self.registry))
 
     def grid(self) -> DataFrame:
         return prep.grid_frame(self.resampled(), self.registry)
 
     def prepared(self, n_lags: int = 0) -> DataFrame:
-        return prep.prepare_series(self.clean(), self.registry, n_lags)
+        return self._once(("prepared", n_lags),
+                          lambda: prep.prepare_series(self.clean(), self.registry, n_lags))
 
     def params(self) -> DataFrame:
         """Scaling parameters fitted on the lag-free prepared series."""
-        return sc.scaling_params(self.prepared(0))
+        return self._once("params", lambda: sc.scaling_params(self.prepared(0)))
 
     def normalized(self, n_lags: int = 0) -> DataFrame:
         return sc.normalize(self.prepared(n_lags), self.params())
@@ -241,3 +256,112 @@ def series_settings(spark: SparkSession, data_dir: str, method: str = "onestep")
     """Benchmark lag count, horizon and frequency per series."""
     s = Source(spark, data_dir)
     return cat.series_settings(s.periods(), s.resampled(), method)
+
+
+# -- features -----------------------------------------------------------------
+
+def detect_seasonalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Automatically enabled seasonalities per series."""
+    return feat.detect_seasonalities(Source(spark, data_dir).prepared(0))
+
+
+def fourier_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sine and cosine terms of every enabled seasonality per row."""
+    p = Source(spark, data_dir).prepared(0)
+    return feat.fourier_features(p, feat.detect_seasonalities(p))
+
+
+def changepoint_features(spark: SparkSession, data_dir: str, n_changepoints: int = 10,
+                         changepoints_range: float = 0.9) -> DataFrame:
+    """Hinge terms and trend segment per row in scaled time."""
+    return feat.changepoint_features(Source(spark, data_dir).normalized(0), n_changepoints, changepoints_range)
+
+
+def attach_events(spark: SparkSession, data_dir: str, events: list[str] | None = None) -> DataFrame:
+    """Flags of registered calendar events per row."""
+    s = Source(spark, data_dir)
+    return feat.attach_events(s.prepared(0), s.registry, s.t.calendar_events, events)
+
+
+def event_windows(spark: SparkSession, data_dir: str, lower_window: int = -1, upper_window: int = 1) -> DataFrame:
+    """Event flags spread over neighbouring rows, one feature per offset."""
+    s = Source(spark, data_dir)
+    att = feat.attach_events(s.prepared(0), s.registry, s.t.calendar_events)
+    return feat.event_windows(att, lower_window, upper_window)
+
+
+def attach_future_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest covariate values per row and covariate name."""
+    s = Source(spark, data_dir)
+    return feat.attach_future_regressors(s.prepared(0), s.t.covariates)
+
+
+def rolling_mean_regressor(spark: SparkSession, data_dir: str, windows: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Trailing and centred moving averages per row."""
+    return feat.rolling_mean_regressor(Source(spark, data_dir).prepared(0), windows)
+
+
+# -- windows --------------------------------------------------------------------
+
+def lag_windows(spark: SparkSession, data_dir: str, n_lags: int = 10) -> DataFrame:
+    """The last scaled targets of each origin, oldest first."""
+    return win.lag_windows(Source(spark, data_dir).normalized(n_lags), n_lags)
+
+
+def horizon_windows(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forecasts: int = 5) -> DataFrame:
+    """The next scaled targets and their times after each origin."""
+    return (win.horizon_windows(Source(spark, data_dir).normalized(n_lags), n_lags, n_forecasts)
+            .drop("idx"))
+
+
+def supervised_samples(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forecasts: int = 5) -> DataFrame:
+    """One sample per origin: lags, targets and target times."""
+    return (win.supervised_samples(Source(spark, data_dir).normalized(n_lags), n_lags, n_forecasts)
+            .drop("target_ds"))
+
+
+def covariate_windows(spark: SparkSession, data_dir: str, n_lags: int = 10,
+                      only_last_value: bool = False) -> DataFrame:
+    """Past scaled values of every covariate per origin."""
+    s = Source(spark, data_dir)
+    prepared = s.prepared(n_lags)
+    att = win.scaled_covariates(feat.attach_future_regressors(prepared, s.t.covariates))
+    idx = sp.numbered(prepared).select("series_id", "ds", "idx")
+    return win.covariate_windows(att, idx, n_lags, only_last_value).drop("idx")
+
+
+# -- splits and frames -------------------------------------------------------------
+
+def history_tail(spark: SparkSession, data_dir: str, n_lags: int = 10, n_historic: int | str = 0) -> DataFrame:
+    """The rows a forecast needs as history."""
+    return sp.history_tail(Source(spark, data_dir).prepared(n_lags), n_lags, n_historic)
+
+
+def holdout_split(spark: SparkSession, data_dir: str, n_lags: int = 0, n_forecasts: int = 1,
+                  valid_p: float = 0.2) -> DataFrame:
+    """Training and holdout rows that share no targets."""
+    return sp.holdout_split(Source(spark, data_dir).prepared(n_lags), n_lags, n_forecasts, valid_p)
+
+
+def cv_folds(spark: SparkSession, data_dir: str, n_lags: int = 0, n_forecasts: int = 1, k: int = 5,
+             fold_pct: float = 0.1, fold_overlap_pct: float = 0.5) -> DataFrame:
+    """Expanding-window cross-validation folds."""
+    return sp.cv_folds(Source(spark, data_dir).prepared(n_lags), n_lags, n_forecasts, k, fold_pct, fold_overlap_pct)
+
+
+def cutoff_split(spark: SparkSession, data_dir: str, valid_p: float = 0.2) -> DataFrame:
+    """A single time cut per series."""
+    return sp.cutoff_split(Source(spark, data_dir).prepared(0), valid_p)
+
+
+def future_dates(spark: SparkSession, data_dir: str, periods: int = 1) -> DataFrame:
+    """The next grid points after each series' last time."""
+    s = Source(spark, data_dir)
+    return sp.future_dates(s.prepared(0), s.registry, periods)
+
+
+def future_frame(spark: SparkSession, data_dir: str, n_lags: int = 0, n_forecasts: int = 1, periods: int = 1,
+                 n_historic: int | str = 0) -> DataFrame:
+    """History tail followed by future rows with their known covariates."""
+    s = Source(spark, data_dir)
+    return sp.future_frame(s.prepared(n_lags), s.registry, s.t.covariates, n_lags, n_forecasts, periods, n_historic)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.grid import floor_to_grid, grid_point, is_on_grid, steps_between
 from tidecast.plans.ordered import CORE, chunk_window, nearest_observed, row_index, with_halo
+from tidecast.session import stage
 
 KEY = ["series_id"]
 
@@ -132,6 +133,24 @@ def validate_series(clean: DataFrame, registry: DataFrame) -> DataFrame:
                       status.alias("status"))
 
 
+def closable_series(resampled: DataFrame, registry: DataFrame) -> DataFrame:
+    """Series whose inner gaps between observed values are all short enough to close.
+
+    A run of more than 30 missing grid points between two observed values
+    always leaves a null after imputation, so such series can be dropped before
+    their (possibly huge, mostly empty) grid is ever built.
+    """
+    max_inner = ROLLING_BEFORE + ROLLING_AFTER + 1
+    obs = resampled.where(F.col("y").isNotNull()).select("series_id", "ds")
+    idx = with_halo(row_index(obs, KEY), "idx", before=1)
+    prev = F.lag("ds", 1).over(chunk_window(KEY))
+    gaps = (idx.join(series_freqs(registry), "series_id")
+            .withColumn("_gap", steps_between(prev, F.col("ds"), F.col("freq")) - 1)
+            .where(F.col(CORE)))
+    return (gaps.groupBy("series_id").agg(F.max("_gap").alias("_g"))
+            .where(F.coalesce(F.col("_g"), F.lit(0)) <= max_inner).select("series_id"))
+
+
 def prepare_frame(clean: DataFrame, registry: DataFrame, n_lags: int = 0) -> tuple[DataFrame, DataFrame]:
     """Model input and the report of left-out series.
 
@@ -143,14 +162,18 @@ def prepare_frame(clean: DataFrame, registry: DataFrame, n_lags: int = 0) -> tup
     """
     status = validate_series(clean, registry).select("series_id", "status")
     resampled = resample_series(clean, registry)
+    ok = status.where(F.col("status") == "ok").select("series_id")
     if n_lags == 0:
         rows = drop_missing_target(resampled).withColumn("imputed", F.lit(False))
-        holes = rows.where(F.lit(False)).select("series_id").distinct()
+        holes = rows.where(F.lit(False)).select("series_id")
     else:
-        filled = impute_frame(grid_frame(resampled, registry))
+        closable = stage(closable_series(resampled, registry))
+        ok = ok.join(closable, "series_id", "left_semi")
+        filled = stage(impute_frame(grid_frame(resampled.join(ok, "series_id", "left_semi"), registry)))
         rows = filled.select("series_id", "ds", F.col("y_filled").alias("y"), "imputed")
-        holes = filled.where(F.col("y_filled").isNull()).select("series_id").distinct()
-    ok = status.where(F.col("status") == "ok").select("series_id")
+        holes = (filled.where(F.col("y_filled").isNull()).select("series_id")
+                 .unionByName(resampled.select("series_id").join(closable, "series_id", "left_anti"))
+                 .distinct())
     keep = ok.join(holes, "series_id", "left_anti")
     prepared = rows.join(keep, "series_id", "left_semi")
     left_out = (status.join(holes.withColumn("_hole", F.lit(True)), "series_id", "left")

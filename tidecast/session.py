@@ -9,7 +9,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
@@ -46,7 +47,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def build_session(app_name: str = "tidecast", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Session with the settings the library is tuned for.
 
     Adaptive execution coalesces small shuffles and splits skewed join
@@ -64,4 +65,23 @@ def build_session(app_name: str = "tidecast", master: str | None = None,
          .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        b = b.config("spark.driver.memory", driver_memory)
     return b.getOrCreate()
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialize an intermediate result that several later steps reuse.
+
+    With a checkpoint folder configured the result is checkpointed there,
+    which also cuts its lineage, so a lost executor never forces a recompute
+    from raw input. Without one it is persisted in executor memory and disk,
+    recomputable from its lineage if an executor is lost.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        checkpoint_root(spark)
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
