@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tidecast.operators import catalog as cat
 from tidecast.operators import features as feat
+from tidecast.operators import models as mdl
+from tidecast.operators import predict as pred
 from tidecast.operators import splits as sp
 from tidecast.operators import windows as win
 from tidecast.operators import prepare as prep
@@ -365,3 +367,163 @@ def future_frame(spark: SparkSession, data_dir: str, n_lags: int = 0, n_forecast
     """History tail followed by future rows with their known covariates."""
     s = Source(spark, data_dir)
     return sp.future_frame(s.prepared(n_lags), s.registry, s.t.covariates, n_lags, n_forecasts, periods, n_historic)
+
+
+# -- model fits -------------------------------------------------------------------
+
+def fit_linear_trend(spark: SparkSession, data_dir: str, growth: str = "linear") -> DataFrame:
+    """Level and slope per series by least squares."""
+    return mdl.fit_linear_trend(Source(spark, data_dir).normalized(0), growth)
+
+
+def fit_piecewise_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous piecewise-linear trend per series."""
+    return mdl.fit_piecewise_trend(Source(spark, data_dir).normalized(0))
+
+
+def fit_discontinuous_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Own level and slope per trend segment."""
+    norm = Source(spark, data_dir).normalized(0)
+    return mdl.fit_discontinuous_trend(feat.changepoint_features(norm), norm)
+
+
+def _seasons(s: Source) -> DataFrame:
+    return s._once("seasons", lambda: feat.detect_seasonalities(s.prepared(0)))
+
+
+def fit_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fourier weights with a linear trend per series."""
+    s = Source(spark, data_dir)
+    return mdl.fit_seasonality(s.normalized(0), _seasons(s))
+
+
+def fit_event_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One weight per event and window offset, with a linear trend."""
+    s = Source(spark, data_dir)
+    att = feat.attach_events(s.prepared(0), s.registry, s.t.calendar_events)
+    return mdl.fit_with_features(s.normalized(0), feat.event_windows(att), "feature", "value")
+
+
+def _scaled_regressors(s: Source) -> DataFrame:
+    return win.scaled_covariates(feat.attach_future_regressors(s.prepared(0), s.t.covariates))
+
+
+def fit_future_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One weight per covariate at target time, with a linear trend."""
+    s = Source(spark, data_dir)
+    out = mdl.fit_with_features(s.normalized(0), _scaled_regressors(s), "name", "value", drop_incomplete=True)
+    return out.select("series_id", F.col("feature").alias("name"), "weight")
+
+
+def fit_autoregression(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forecasts: int = 1) -> DataFrame:
+    """Direct multi-step AR weights per series, step and lag."""
+    samples = win.supervised_samples(Source(spark, data_dir).normalized(n_lags), n_lags, n_forecasts)
+    return mdl.fit_autoregression(samples, n_lags, n_forecasts)
+
+
+def fit_lagged_regressors(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forecasts: int = 1,
+                          only_last_value: bool = False) -> DataFrame:
+    """Per-step weights on target lags and past covariate windows."""
+    s = Source(spark, data_dir)
+    samples = win.supervised_samples(s.normalized(n_lags), n_lags, n_forecasts)
+    prepared = s.prepared(n_lags)
+    att = win.scaled_covariates(feat.attach_future_regressors(prepared, s.t.covariates))
+    idx = sp.numbered(prepared).select("series_id", "ds", "idx")
+    cw = win.covariate_windows(att, idx, n_lags, only_last_value)
+    return mdl.fit_lagged_regressors(samples, cw, n_lags)
+
+
+def fit_multiplicative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonality as a fraction of a piecewise-linear trend."""
+    s = Source(spark, data_dir)
+    return mdl.fit_multiplicative(mdl.decomposable_design(s.normalized(0), _seasons(s)))
+
+
+def _robust(spark: SparkSession, data_dir: str, loss: str) -> DataFrame:
+    s = Source(spark, data_dir)
+    design = mdl.decomposable_design(s.normalized(0), _seasons(s))
+    fits = stage(mdl.robust_fit(design, ["series_id"], loss))
+    coefs = mdl.coefficient_rows(fits, mdl.names_of(design))
+    lossrow = fits.select("series_id", F.lit("fit").alias("component"), F.lit("loss").alias("name"),
+                          F.col("loss").alias("value"))
+    return coefs.unionByName(lossrow)
+
+
+def fit_robust(spark: SparkSession, data_dir: str, loss: str = "huber") -> DataFrame:
+    """Trend and seasonality under Huber, absolute or squared loss."""
+    return _robust(spark, data_dir, loss)
+
+
+def fit_custom_loss(spark: SparkSession, data_dir: str, loss: str = "under_weighted_huber") -> DataFrame:
+    """Trend and seasonality under a user-registered loss (default: Huber, under-forecasts x1.25)."""
+    return _robust(spark, data_dir, loss)
+
+
+def _model(s: Source, loss: str = "huber") -> tuple[DataFrame, DataFrame]:
+    key = ("model", loss)
+    if key not in s._staged:
+        model, report = mdl.fit_decomposable(s.normalized(0), _seasons(s), s.params(), loss)
+        s._staged[key] = (stage(model), report)
+    return s._staged[key]
+
+
+def fit_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decomposable model of every series with default settings, as a long table."""
+    return _model(Source(spark, data_dir))[0]
+
+
+def forecast_future(spark: SparkSession, data_dir: str, periods: int = 1) -> DataFrame:
+    """Next ``periods`` grid points of every fitted series, in original units."""
+    s = Source(spark, data_dir)
+    model = _model(s)[0]
+    dates = sp.future_dates(s.prepared(0), s.registry, periods)
+    f = pred.forecast(dates.select("series_id", "ds"), model)
+    return dates.join(f, ["series_id", "ds"]).select("series_id", "step", "ds", "yhat", "trend")
+
+
+def _eval_dates(s: Source, periods: int = 30) -> DataFrame:
+    grid = s.grid().select("series_id", "ds")
+    fut = sp.future_dates(s.prepared(0), s.registry, periods).select("series_id", "ds")
+    return grid.unionByName(fut).distinct()
+
+
+def predict_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted trend on the grid and 30 future points."""
+    s = Source(spark, data_dir)
+    return pred.predict_trend(_eval_dates(s), _model(s)[0])
+
+
+def predict_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fitted seasonality on the grid and 30 future points."""
+    s = Source(spark, data_dir)
+    return pred.predict_seasonal(_eval_dates(s), _model(s)[0])
+
+
+def predict_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend and seasonal parts of every fitted value and next forecast."""
+    s = Source(spark, data_dir)
+    frame = sp.future_frame(s.prepared(0), s.registry, s.t.covariates, n_historic="all")
+    return pred.predict_components(frame.select("series_id", "ds"), _model(s)[0])
+
+
+def trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date and slope change of every trend changepoint."""
+    return pred.trend_changes(_model(Source(spark, data_dir))[0])
+
+
+def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One period of every fitted seasonality."""
+    return pred.seasonal_profile(_model(Source(spark, data_dir))[0])
+
+
+def lag_importance(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forecasts: int = 1) -> DataFrame:
+    """Share of total absolute AR weight per lag."""
+    return mdl.lag_importance(fit_autoregression(spark, data_dir, n_lags, n_forecasts))
+
+
+def effect_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event and covariate weights, events also in target units."""
+    s = Source(spark, data_dir)
+    ev = fit_event_effects(spark, data_dir)
+    rg = fit_future_regressors(spark, data_dir).withColumnRenamed("name", "feature")
+    return mdl.effect_weights(ev, rg, _y_params(s))
