@@ -20,7 +20,10 @@ from tidecast.operators import windows as win
 from tidecast.operators import prepare as prep
 from tidecast.operators import scaling as sc
 from tidecast.operators import scoring as score
-from tidecast.session import ensure_utc, stage
+from tidecast.session import ensure_utc, scratch_path, stage
+from tidecast.sources.tables import table_path
+from tidecast.streaming import hourly as hr
+from tidecast.streaming import ingest as sing
 from tidecast.sources import readings as rd
 from tidecast.sources.tables import Tables
 
@@ -527,3 +530,36 @@ def effect_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = fit_event_effects(spark, data_dir)
     rg = fit_future_regressors(spark, data_dir).withColumnRenamed("name", "feature")
     return mdl.effect_weights(ev, rg, _y_params(s))
+
+
+# -- streaming ------------------------------------------------------------------
+
+def _has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings kept current by the ingestion stream.
+
+    With a checkpoint folder configured, the readings are consumed by the
+    streaming job into a fresh store below it and the merged table is read
+    back; otherwise the identical batch rule is applied to the whole table.
+    """
+    s = Source(spark, data_dir)
+    if not _has_checkpoint_dir(spark):
+        return s.clean().select(*rd.CLEAN_COLUMNS)
+    store = scratch_path(spark, "ingest-store")
+    q = sing.start_ingest_stream(spark, table_path(data_dir, "readings"), s.registry, store, store + "-checkpoint")
+    q.awaitTermination()
+    return sing.read_clean(spark, store).select(*rd.CLEAN_COLUMNS)
+
+
+def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly count, mean, min and max of on-time valid readings per series."""
+    s = Source(spark, data_dir)
+    if not _has_checkpoint_dir(spark):
+        return hr.hourly_activity(s.t.readings, s.registry)
+    store = scratch_path(spark, "hourly-store")
+    q = hr.start_hourly_stream(spark, table_path(data_dir, "readings"), s.registry, store, store + "-checkpoint")
+    q.awaitTermination()
+    return hr.read_hourly(spark, store)
