@@ -20,6 +20,7 @@ from tidecast.operators import windows as win
 from tidecast.operators import prepare as prep
 from tidecast.operators import scaling as sc
 from tidecast.operators import scoring as score
+from tidecast.operators import selection as sel
 from tidecast.session import ensure_utc, scratch_path, stage
 from tidecast.sources.tables import table_path
 from tidecast.streaming import hourly as hr
@@ -563,3 +564,36 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     q = hr.start_hourly_stream(spark, table_path(data_dir, "readings"), s.registry, store, store + "-checkpoint")
     q.awaitTermination()
     return hr.read_hourly(spark, store)
+
+
+# -- evaluation and model selection -------------------------------------------------
+
+def evaluate_holdout(spark: SparkSession, data_dir: str, valid_p: float = 0.2) -> DataFrame:
+    """Training and holdout error of the default model per series."""
+    return sel.evaluate_holdout(Source(spark, data_dir).prepared(0), valid_p)
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and validation MAE per series and fold, with the average per series."""
+    return sel.cross_validate(Source(spark, data_dir).prepared(0))
+
+
+def refit_model(spark: SparkSession, data_dir: str, cut: str = "2023-01-01") -> DataFrame:
+    """Models fitted on readings that arrived before ``cut``, refitted on all rows."""
+    s = Source(spark, data_dir)
+    early = rd.clean_readings(s.t.readings.where(F.col("ingested_at") < F.lit(cut).cast("timestamp_ntz")),
+                              s.registry)
+    prepared_early = stage(prep.prepare_series(early, s.registry, 0))
+    model, _ = mdl.fit_decomposable(sc.normalize(prepared_early, sc.scaling_params(prepared_early)),
+                                    feat.detect_seasonalities(prepared_early), sc.scaling_params(prepared_early))
+    return sel.refit(stage(model), s.prepared(0))
+
+
+def search_hyperparameters(spark: SparkSession, data_dir: str, num_samples: int = 10) -> DataFrame:
+    """Sampled settings of the decomposable model scored on a 20% holdout per series."""
+    return sel.search_hyperparameters(Source(spark, data_dir).prepared(0), num_samples)
+
+
+def select_trials(spark: SparkSession, data_dir: str, num_samples: int = 10) -> DataFrame:
+    """Search trials ranked per series, the better half kept, the best named."""
+    return sel.select_trials(search_hyperparameters(spark, data_dir, num_samples))
