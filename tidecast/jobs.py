@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.operators import backtest as bt
 from tidecast.operators import catalog as cat
 from tidecast.operators import features as feat
 from tidecast.operators import models as mdl
@@ -61,7 +62,8 @@ class Source:
         return prep.grid_frame(self.resampled(), self.registry)
 
     def prepared(self, n_lags: int = 0) -> DataFrame:
-        return self._once(("prepared", n_lags),
+        # The missing-data policy only distinguishes models with and without lags.
+        return self._once(("prepared", n_lags > 0),
                           lambda: prep.prepare_series(self.clean(), self.registry, n_lags))
 
     def params(self) -> DataFrame:
@@ -597,3 +599,26 @@ def search_hyperparameters(spark: SparkSession, data_dir: str, num_samples: int
 def select_trials(spark: SparkSession, data_dir: str, num_samples: int = 10) -> DataFrame:
     """Search trials ranked per series, the better half kept, the best named."""
     return sel.select_trials(search_hyperparameters(spark, data_dir, num_samples))
+
+
+# -- benchmark ----------------------------------------------------------------------
+
+def backtest_series(spark: SparkSession, data_dir: str, model: str = "NP", method: str = "onestep") -> DataFrame:
+    """Holdout backtest of one model per series with the six benchmark metrics."""
+    s = Source(spark, data_dir)
+    settings = cat.series_settings(s.periods(), s.resampled(), method)
+    return bt.backtest_series(s.prepared, settings, model, method)
+
+
+def benchmark_models(spark: SparkSession, data_dir: str, usecase: str = "human", method: str = "onestep",
+                     n_datasets: int | None = None) -> DataFrame:
+    """Backtests of the five benchmark models over the first series of a use case."""
+    s = Source(spark, data_dir)
+    first = cat.first_n_series(s.registry, usecase, n_datasets if n_datasets else 1 << 30)
+    settings = cat.series_settings(s.periods(), s.resampled(), method).join(first, "series_id", "left_semi")
+    settings = stage(settings)
+    parts = [bt.backtest_series(s.prepared, settings, m, method) for m in bt.MODELS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(F.lit(usecase).alias("usecase"), "method", "series_id", "model", "metric", "value", "status")
