@@ -1,0 +1,57 @@
+import datetime as dt
+
+import numpy as np
+import pytest
+
+from tidecast.functions import autodiff as ad
+from tidecast.operators import networks as nn
+
+
+@pytest.mark.parametrize("arch,kw", [("mlp", {}), ("lstm", {"d_hidden": 3}), ("nbeats", {"width": 4, "blocks": 2}),
+                                     ("deepar", {"hidden_size": 3, "rnn_layers": 2}), ("tft", {"hidden_size": 4})])
+def test_gradients_match_finite_differences(arch, kw):
+    rng = np.random.default_rng(1)
+    net = nn.make_net(arch, 5, 2, **kw)
+    # Shift the zero-initialised biases off ReLU kinks, where central differences are not derivatives.
+    params = [p + rng.normal(scale=0.1, size=p.shape) for p in net.init(rng)]
+    X, Y = rng.normal(size=(7, 5)), rng.normal(size=(7, 2))
+    _, grads = nn.loss_and_grads(net, params, X, Y, 7)
+    eps = 1e-6
+    for p, g in zip(params, grads):
+        for idx in list(np.ndindex(p.shape))[:4]:
+            old = p[idx]
+            p[idx] = old + eps
+            up = nn.loss_and_grads(net, params, X, Y, 7)[0]
+            p[idx] = old - eps
+            down = nn.loss_and_grads(net, params, X, Y, 7)[0]
+            p[idx] = old
+            assert abs((up - down) / (2 * eps) - g[idx]) < 1e-5 * max(1.0, abs(g[idx]))
+
+
+def test_partition_sums_equal_full_batch():
+    rng = np.random.default_rng(2)
+    net = nn.make_net("lstm", 4, 1, d_hidden=3)
+    params = net.init(rng)
+    X, Y = rng.normal(size=(20, 4)), rng.normal(size=(20, 1))
+    _, full = nn.loss_and_grads(net, params, X, Y, 20)
+    _, a = nn.loss_and_grads(net, params, X[:8], Y[:8], 20)
+    _, b = nn.loss_and_grads(net, params, X[8:], Y[8:], 20)
+    assert all(np.allclose(f, x + y) for f, x, y in zip(full, a, b))
+
+
+def test_grouped_and_distributed_training_agree(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for key in ("a", "b"):
+        y = np.sin(np.arange(60) / 3.0) + rng.normal(scale=0.05, size=60)
+        for i in range(4, 59):
+            rows.append((key, dt.datetime(2020, 1, 1) + dt.timedelta(days=i), [float(v) for v in y[i - 4:i]],
+                         [float(y[i])], "train", True))
+    df = spark.createDataFrame(rows, "series_id string, origin_ds timestamp_ntz, lags array<double>, "
+                                     "targets array<double>, role string, predict boolean").repartition(3)
+    net = nn.make_net("mlp", 4, 1)
+    a = {(r.series_id, r.origin_ds): r.yhat[0] for r in nn.fit_and_forecast(df, net, 15, nn.Adam(0.01)).collect()}
+    b = {(r.series_id, r.origin_ds): r.yhat[0]
+         for r in nn.fit_and_forecast(df, net, 15, nn.Adam(0.01), small_rows=0).collect()}
+    assert a.keys() == b.keys()
+    assert max(abs(a[k] - b[k]) for k in a) < 1e-8

@@ -1,0 +1,149 @@
+"""Reverse-mode gradients for the small networks trained inside Spark tasks.
+
+Only what the forecasting networks need: dense algebra, a few activations,
+reductions and slicing over NumPy arrays. A forward pass builds a graph of
+:class:`Node` objects; :func:`grad` walks it backwards.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+class Node:
+    __slots__ = ("v", "parents", "back", "g")
+
+    def __init__(self, v, parents=(), back=()):
+        self.v = np.asarray(v, dtype=float)
+        self.parents = parents
+        self.back = back
+        self.g = None
+
+    # arithmetic -------------------------------------------------------
+    def __add__(self, o):
+        o = lift(o)
+        return Node(self.v + o.v, (self, o), (lambda g: _unb(g, self.v.shape), lambda g: _unb(g, o.v.shape)))
+
+    __radd__ = __add__
+
+    def __sub__(self, o):
+        o = lift(o)
+        return Node(self.v - o.v, (self, o), (lambda g: _unb(g, self.v.shape), lambda g: -_unb(g, o.v.shape)))
+
+    def __rsub__(self, o):
+        return lift(o) - self
+
+    def __mul__(self, o):
+        o = lift(o)
+        return Node(self.v * o.v, (self, o),
+                    (lambda g: _unb(g * o.v, self.v.shape), lambda g: _unb(g * self.v, o.v.shape)))
+
+    __rmul__ = __mul__
+
+    def __neg__(self):
+        return self * -1.0
+
+    def __matmul__(self, o):
+        o = lift(o)
+        return Node(self.v @ o.v, (self, o), (lambda g: g @ o.v.T, lambda g: self.v.T @ g))
+
+    def __getitem__(self, idx):
+        def back(g):
+            out = np.zeros_like(self.v)
+            out[idx] = g  # basic slicing only: no index repeats
+            return out
+        return Node(self.v[idx], (self,), (back,))
+
+
+def lift(x) -> Node:
+    return x if isinstance(x, Node) else Node(x)
+
+
+def _unb(g: np.ndarray, shape: tuple) -> np.ndarray:
+    """Sum a broadcast gradient back to ``shape``."""
+    while g.ndim > len(shape):
+        g = g.sum(axis=0)
+    for i, s in enumerate(shape):
+        if s == 1 and g.shape[i] != 1:
+            g = g.sum(axis=i, keepdims=True)
+    return g
+
+
+def relu(x: Node) -> Node:
+    m = x.v > 0
+    return Node(x.v * m, (x,), (lambda g: g * m,))
+
+
+def tanh(x: Node) -> Node:
+    t = np.tanh(x.v)
+    return Node(t, (x,), (lambda g: g * (1 - t * t),))
+
+
+def sigmoid(x: Node) -> Node:
+    s = 1 / (1 + np.exp(-np.clip(x.v, -60, 60)))
+    return Node(s, (x,), (lambda g: g * s * (1 - s),))
+
+
+def exp(x: Node) -> Node:
+    e = np.exp(np.clip(x.v, -60, 60))
+    return Node(e, (x,), (lambda g: g * e,))
+
+
+def absolute(x: Node) -> Node:
+    s = np.sign(x.v)
+    return Node(np.abs(x.v), (x,), (lambda g: g * s,))
+
+
+def total(x: Node) -> Node:
+    return Node(x.v.sum(), (x,), (lambda g: np.broadcast_to(g, x.v.shape).copy(),))
+
+
+def mean(x: Node) -> Node:
+    return total(x) * (1.0 / max(x.v.size, 1))
+
+
+def sum_axis(x: Node, axis: int) -> Node:
+    return Node(x.v.sum(axis=axis, keepdims=True), (x,), (lambda g: np.broadcast_to(g, x.v.shape).copy(),))
+
+
+def concat(xs: list[Node], axis: int = -1) -> Node:
+    sizes = np.cumsum([x.v.shape[axis] for x in xs])[:-1]
+
+    def piece(i):
+        return lambda g: np.split(g, sizes, axis=axis)[i]
+    return Node(np.concatenate([x.v for x in xs], axis=axis), tuple(xs), tuple(piece(i) for i in range(len(xs))))
+
+
+def softmax_rows(x: Node) -> Node:
+    z = x.v - x.v.max(axis=-1, keepdims=True)
+    e = np.exp(z)
+    s = e / e.sum(axis=-1, keepdims=True)
+    return Node(s, (x,), (lambda g: s * (g - (g * s).sum(axis=-1, keepdims=True)),))
+
+
+def grad(out: Node, params: list[Node]) -> list[np.ndarray]:
+    """Gradients of the scalar ``out`` with respect to ``params``."""
+    order, seen = [], set()
+    stack = [(out, False)]
+    while stack:
+        n, done = stack.pop()
+        if done:
+            order.append(n)
+            continue
+        if id(n) in seen:
+            continue
+        seen.add(id(n))
+        stack.append((n, True))
+        for p in n.parents:
+            if id(p) not in seen:
+                stack.append((p, False))
+    for n in order:
+        n.g = None
+    out.g = np.ones_like(out.v)
+    for n in reversed(order):
+        if n.g is None:
+            continue
+        for p, b in zip(n.parents, n.back):
+            d = b(n.g)
+            p.g = d if p.g is None else p.g + d
+    return [p.g if p.g is not None else np.zeros_like(p.v) for p in params]

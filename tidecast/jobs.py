@@ -15,6 +15,7 @@ from tidecast.operators import backtest as bt
 from tidecast.operators import catalog as cat
 from tidecast.operators import features as feat
 from tidecast.operators import models as mdl
+from tidecast.operators import networks as nn
 from tidecast.operators import predict as pred
 from tidecast.operators import splits as sp
 from tidecast.operators import windows as win
@@ -622,3 +623,96 @@ def benchmark_models(spark: SparkSession, data_dir: str, usecase: str = "human",
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(F.lit(usecase).alias("usecase"), "method", "series_id", "model", "metric", "value", "status")
+
+
+# -- neural forecasters --------------------------------------------------------------
+
+def _last_windows(norm: DataFrame, n_lags: int) -> DataFrame:
+    """The lag window ending at each series' last row."""
+    lw = win.lag_windows(norm, n_lags)
+    last = lw.groupBy("series_id").agg(F.max("idx").alias("idx"))
+    return lw.join(last, ["series_id", "idx"]).select("series_id", "origin_ds", "lags")
+
+
+def _unscale(s: Source, scaled: DataFrame, params: DataFrame) -> DataFrame:
+    w = sc.params_wide(params).select("series_id", "y_shift", "y_scale")
+    return (scaled.join(w, "series_id")
+            .select("series_id", "origin_ds", F.posexplode("yhat").alias("_h", "_v"), "y_shift", "y_scale")
+            .select("series_id", "origin_ds", (F.col("_h") + 1).cast("int").alias("step"),
+                    (F.col("_v") * F.col("y_scale") + F.col("y_shift")).alias("yhat")))
+
+
+def _every_origin(spark: SparkSession, data_dir: str, arch: str, n_lags: int, n_forecasts: int,
+                  epochs: int, lr: float, **cfg) -> DataFrame:
+    s = Source(spark, data_dir)
+    norm = s.normalized(n_lags)
+    samples = win.supervised_samples(norm, n_lags, n_forecasts)
+    train = samples.select("series_id", "origin_ds", "lags", "targets", F.lit("train").alias("role"),
+                           F.lit(True).alias("predict"))
+    last = _last_windows(norm, n_lags).join(samples.select("series_id", "origin_ds"), ["series_id", "origin_ds"],
+                                            "left_anti")
+    last = last.select("series_id", "origin_ds", "lags", F.lit(None).cast("array<double>").alias("targets"),
+                       F.lit("last").alias("role"), F.lit(True).alias("predict"))
+    net = nn.make_net(arch, n_lags, n_forecasts, **cfg)
+    scaled = nn.fit_and_forecast(train.unionByName(last), net, epochs, nn.Adam(lr))
+    out = _unscale(s, scaled, s.params()).join(train.select("series_id").distinct(), "series_id", "left_semi")
+    known = samples.select("series_id", "origin_ds", F.posexplode("target_ds").alias("_h", "ds")).select(
+        "series_id", "origin_ds", (F.col("_h") + 1).cast("int").alias("step"), "ds")
+    freq = s.registry.select("series_id", "freq")
+    out = out.join(known, ["series_id", "origin_ds", "step"], "left").join(freq, "series_id")
+    from tidecast.functions.grid import grid_point
+    ds = F.coalesce(F.col("ds"), grid_point("origin_ds", F.col("step"), "freq"))
+    return out.select("series_id", "origin_ds", "step", ds.alias("ds"), "yhat")
+
+
+def forecast_mlp(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forecasts: int = 1) -> DataFrame:
+    """Non-linear autoregression with one ReLU hidden layer, forecasts from every origin."""
+    return _every_origin(spark, data_dir, "mlp", n_lags, n_forecasts, epochs=300, lr=0.01)
+
+
+def forecast_lstm(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forecasts: int = 1) -> DataFrame:
+    """Recurrent network across the lag window, forecasts from every origin."""
+    return _every_origin(spark, data_dir, "lstm", n_lags, n_forecasts, epochs=60, lr=0.02, d_hidden=10)
+
+
+def _from_last_row(spark: SparkSession, data_dir: str, arch: str, epochs: int, lr: float, weight_decay: float = 0.0,
+                   n_lags: int = 60, n_forecasts: int = 20, valid_p: float = 0.2, **cfg) -> DataFrame:
+    """Train on the part before the cut, forecast ``n_forecasts`` steps after the last row."""
+    s = Source(spark, data_dir)
+    prepared = s.prepared(n_lags)
+    split = sp.cutoff_split(prepared, valid_p)
+    sizes = split.groupBy("series_id").agg(F.count(F.lit(1)).alias("N"))
+    keep = sizes.where(F.col("N") >= n_lags + n_forecasts).select("series_id")
+    split = split.join(keep, "series_id", "left_semi")
+    train_rows = split.where(F.col("role") == "train").select("series_id", "ds").join(prepared, ["series_id", "ds"])
+    params = stage(sc.scaling_params(train_rows))
+    norm = sc.normalize(prepared.join(keep, "series_id", "left_semi"), params)
+    samples = win.supervised_samples(norm, n_lags, n_forecasts)
+    cut = split.groupBy("series_id").agg(F.count_if(F.col("role") == "train").alias("_cut"))
+    idx = split.select("series_id", F.col("ds").alias("origin_ds"), "idx")
+    role = F.when(F.col("idx") + n_forecasts < F.col("_cut"), F.lit("train")).otherwise(F.lit("spare"))
+    windows = (samples.join(idx, ["series_id", "origin_ds"]).join(cut, "series_id")
+               .select("series_id", "origin_ds", "lags", "targets", role.alias("role"), F.lit(False).alias("predict")))
+    last = _last_windows(norm, n_lags).select("series_id", "origin_ds", "lags",
+                                              F.lit(None).cast("array<double>").alias("targets"),
+                                              F.lit("last").alias("role"), F.lit(True).alias("predict"))
+    net = nn.make_net(arch, n_lags, n_forecasts, **cfg)
+    scaled = nn.fit_and_forecast(windows.unionByName(last), net, epochs, nn.Adam(lr, weight_decay=weight_decay))
+    out = _unscale(s, scaled, params)
+    fut = sp.future_dates(s.prepared(0), s.registry, n_forecasts)
+    return out.join(fut, ["series_id", "step"]).select("series_id", "step", "ds", "yhat")
+
+
+def forecast_basis_stack(spark: SparkSession, data_dir: str, loss: str = "huber") -> DataFrame:
+    """Residual stack of backcast/forecast blocks, 20 steps after each series' last row."""
+    return _from_last_row(spark, data_dir, "nbeats", epochs=100, lr=0.03, weight_decay=0.01, loss=loss)
+
+
+def forecast_gaussian_rnn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurrent network with a Gaussian likelihood; its mean 20 steps ahead."""
+    return _from_last_row(spark, data_dir, "deepar", epochs=4, lr=0.01, hidden_size=32, rnn_layers=2)
+
+
+def forecast_quantile_attention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attention network under the pinball loss; its median 20 steps ahead."""
+    return _from_last_row(spark, data_dir, "tft", epochs=20, lr=0.01, hidden_size=32)

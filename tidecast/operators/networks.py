@@ -1,0 +1,362 @@
+"""Compact neural forecasters trained per series on supervised windows.
+
+Five architectures, each a small NumPy network trained by full-batch Adam on
+one series' windows (scaled lags in, scaled targets out):
+
+* ``mlp`` — ReLU hidden layers of width ``L + H``, output layer without bias.
+* ``lstm`` — one recurrent layer run across the lags, linear head of ``H``.
+* ``nbeats`` — a residual stack of generic blocks, each emitting a backcast
+  (subtracted from its input) and a forecast (added to the output)
+  (Oreshkin et al. 2020). Simplified: generic blocks only, no trend or
+  seasonality bases.
+* ``deepar`` — stacked recurrent layers with a Gaussian likelihood; the point
+  forecast is the predicted mean (Salinas et al. 2020). Simplified: the ``H``
+  means and scales come directly from the last state instead of by ancestral
+  sampling, and dropout is off so training is deterministic.
+* ``tft`` — embeddings, one attention head over the encoder steps with the last
+  step as query, a gated residual and a median (quantile 0.5) head trained with
+  the pinball loss (Lim et al. 2021). Simplified: no variable selection or
+  static covariates.
+
+Training is full-batch, so the gradient of a series is a plain sum over its
+windows. Series with at most ``SMALL_SERIES_ROWS`` windows train inside one
+grouped Arrow call; longer ones run the same Adam steps with gradients summed
+across partitions by Spark (:func:`train_distributed`), which gives the same
+result. Initial weights come from a hash of the series key, so results do not
+depend on partitioning.
+"""
+
+from __future__ import annotations
+
+import math
+import zlib
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidecast.functions import autodiff as ad
+from tidecast.session import stage
+
+SMALL_SERIES_ROWS = 200_000
+HUBER_DELTA = 1.0
+
+
+# -- architectures ---------------------------------------------------------------
+
+def _dense(rng, n_in, n_out, bias=True):
+    w = rng.normal(scale=1.0 / math.sqrt(max(n_in, 1)), size=(n_in, n_out))
+    return [w, np.zeros((1, n_out))] if bias else [w]
+
+
+def _lstm_params(rng, n_in, hidden):
+    return [rng.normal(scale=1.0 / math.sqrt(n_in + hidden), size=(n_in, 4 * hidden)),
+            rng.normal(scale=1.0 / math.sqrt(n_in + hidden), size=(hidden, 4 * hidden)),
+            np.concatenate([np.zeros(hidden), np.ones(hidden), np.zeros(2 * hidden)])[None, :]]
+
+
+def _lstm_run(p, seq, hidden):
+    """Run one LSTM layer over a list of ``(n, k)`` inputs; returns the list of states."""
+    wx, wh, b = p
+    n = seq[0].v.shape[0]
+    h = ad.Node(np.zeros((n, hidden)))
+    c = ad.Node(np.zeros((n, hidden)))
+    out = []
+    for x in seq:
+        z = x @ wx + h @ wh + b
+        i = ad.sigmoid(z[:, 0:hidden])
+        f = ad.sigmoid(z[:, hidden:2 * hidden])
+        o = ad.sigmoid(z[:, 2 * hidden:3 * hidden])
+        g = ad.tanh(z[:, 3 * hidden:4 * hidden])
+        c = f * c + i * g
+        h = o * ad.tanh(c)
+        out.append(h)
+    return out
+
+
+class Net:
+    """An architecture: parameter shapes, forward pass, loss and point forecast."""
+
+    loss_name = "huber"
+
+    def __init__(self, n_lags: int, n_forecasts: int, **cfg):
+        self.L, self.H, self.cfg = n_lags, n_forecasts, cfg
+
+    def init(self, rng) -> list[np.ndarray]:
+        raise NotImplementedError
+
+    def forward(self, p: list[ad.Node], X: np.ndarray):
+        raise NotImplementedError
+
+    def loss(self, out, Y: np.ndarray) -> ad.Node:
+        e = out - Y
+        if self.loss_name == "mse":
+            return ad.mean(e * e)
+        if self.loss_name == "mae":
+            return ad.mean(ad.absolute(e))
+        a = ad.absolute(e)
+        small = (a.v <= HUBER_DELTA).astype(float)
+        return ad.mean(e * e * (0.5 * small) + (a - 0.5 * HUBER_DELTA) * (HUBER_DELTA * (1 - small)))
+
+    def point(self, out) -> np.ndarray:
+        return out.v
+
+
+class MLP(Net):
+    def init(self, rng):
+        d, layers = self.cfg.get("d_hidden") or self.L + self.H, self.cfg.get("num_hidden_layers", 1)
+        p, n_in = [], self.L
+        for _ in range(layers):
+            p += _dense(rng, n_in, d)
+            n_in = d
+        return p + _dense(rng, n_in, self.H, bias=False)
+
+    def forward(self, p, X):
+        h = ad.Node(X)
+        layers = self.cfg.get("num_hidden_layers", 1)
+        for i in range(layers):
+            h = ad.relu(h @ p[2 * i] + p[2 * i + 1])
+        return h @ p[-1]
+
+
+class LSTM(Net):
+    def init(self, rng):
+        hid = self.cfg.get("d_hidden", 10)
+        return _lstm_params(rng, 1, hid) + _dense(rng, hid, self.H)
+
+    def forward(self, p, X):
+        hid = self.cfg.get("d_hidden", 10)
+        seq = [ad.Node(X[:, j:j + 1]) for j in range(X.shape[1])]
+        h = _lstm_run(p[:3], seq, hid)[-1]
+        return h @ p[3] + p[4]
+
+
+class NBeats(Net):
+    def init(self, rng):
+        w, blocks = self.cfg.get("width", 32), self.cfg.get("blocks", 3)
+        p = []
+        for _ in range(blocks):
+            p += _dense(rng, self.L, w) + _dense(rng, w, w) + _dense(rng, w, self.L) + _dense(rng, w, self.H)
+        return p
+
+    def forward(self, p, X):
+        x, fc = ad.Node(X), None
+        for b in range(self.cfg.get("blocks", 3)):
+            q = p[8 * b: 8 * b + 8]
+            h = ad.relu(ad.relu(x @ q[0] + q[1]) @ q[2] + q[3])
+            x = x - (h @ q[4] + q[5])
+            f = h @ q[6] + q[7]
+            fc = f if fc is None else fc + f
+        return fc
+
+
+class DeepAR(Net):
+    loss_name = "gaussian"
+
+    def init(self, rng):
+        hid, layers = self.cfg.get("hidden_size", 32), self.cfg.get("rnn_layers", 2)
+        p, n_in = [], 1
+        for _ in range(layers):
+            p += _lstm_params(rng, n_in, hid)
+            n_in = hid
+        return p + _dense(rng, hid, self.H) + _dense(rng, hid, self.H)
+
+    def forward(self, p, X):
+        hid, layers = self.cfg.get("hidden_size", 32), self.cfg.get("rnn_layers", 2)
+        seq = [ad.Node(X[:, j:j + 1]) for j in range(X.shape[1])]
+        for k in range(layers):
+            seq = _lstm_run(p[3 * k: 3 * k + 3], seq, hid)
+        h = seq[-1]
+        mu = h @ p[3 * layers] + p[3 * layers + 1]
+        log_sigma = h @ p[3 * layers + 2] + p[3 * layers + 3]
+        return mu, log_sigma
+
+    def loss(self, out, Y):
+        mu, ls = out
+        z = (ad.lift(Y) - mu) * ad.exp(-ls)
+        return ad.mean(ls + z * z * 0.5)
+
+    def point(self, out):
+        return out[0].v
+
+
+class TFT(Net):
+    loss_name = "pinball"
+
+    def init(self, rng):
+        d = self.cfg.get("hidden_size", 32)
+        return (_dense(rng, 1, d) + _dense(rng, d, d, bias=False) + _dense(rng, d, d, bias=False)
+                + _dense(rng, d, d, bias=False) + _dense(rng, d, d) + _dense(rng, d, self.H))
+
+    def forward(self, p, X):
+        d = self.cfg.get("hidden_size", 32)
+        n, L = X.shape
+        emb = [ad.tanh(ad.Node(X[:, j:j + 1]) @ p[0] + p[1]) for j in range(L)]
+        q = emb[-1] @ p[2]
+        scores = ad.concat([ad.sum_axis(q * (e @ p[3]), 1) for e in emb], axis=1) * (1.0 / math.sqrt(d))
+        a = ad.softmax_rows(scores)
+        ctx = None
+        for j, e in enumerate(emb):
+            term = (e @ p[4]) * a[:, j:j + 1]
+            ctx = term if ctx is None else ctx + term
+        gate = ad.sigmoid(ctx @ p[5] + p[6])
+        h = emb[-1] + gate * ctx
+        return h @ p[7] + p[8]
+
+    def loss(self, out, Y):
+        e = ad.lift(Y) - out
+        return ad.mean(ad.absolute(e) * 0.5)
+
+
+ARCHITECTURES = {"mlp": MLP, "lstm": LSTM, "nbeats": NBeats, "deepar": DeepAR, "tft": TFT}
+
+
+def make_net(name: str, n_lags: int, n_forecasts: int, loss: str | None = None, **cfg) -> Net:
+    net = ARCHITECTURES[name](n_lags, n_forecasts, **cfg)
+    if loss and name in ("mlp", "lstm", "nbeats"):
+        net.loss_name = loss
+    return net
+
+
+# -- training --------------------------------------------------------------------
+
+def key_seed(key: str, seed: int = 0) -> int:
+    return (zlib.crc32(str(key).encode()) ^ seed) & 0x7FFFFFFF
+
+
+def loss_and_grads(net: Net, params: list[np.ndarray], X: np.ndarray, Y: np.ndarray, n_total: int):
+    """Loss summed over these windows and its gradient (sums, so partitions can be added)."""
+    nodes = [ad.Node(p) for p in params]
+    loss = net.loss(net.forward(nodes, X), Y) * (len(X) / max(n_total, 1))
+    return float(loss.v), ad.grad(loss, nodes)
+
+
+class Adam:
+    def __init__(self, lr=0.01, b1=0.9, b2=0.999, eps=1e-8, weight_decay=0.0):
+        self.lr, self.b1, self.b2, self.eps, self.wd = lr, b1, b2, eps, weight_decay
+
+    def step(self, params, grads, m, v, t):
+        out = []
+        for i, (p, g) in enumerate(zip(params, grads)):
+            g = g + self.wd * p
+            m[i] = self.b1 * m[i] + (1 - self.b1) * g
+            v[i] = self.b2 * v[i] + (1 - self.b2) * g * g
+            mh = m[i] / (1 - self.b1 ** t)
+            vh = v[i] / (1 - self.b2 ** t)
+            out.append(p - self.lr * mh / (np.sqrt(vh) + self.eps))
+        return out
+
+
+def train(net: Net, X: np.ndarray, Y: np.ndarray, key: str, epochs: int, opt: Adam) -> list[np.ndarray]:
+    params = net.init(np.random.default_rng(key_seed(key)))
+    m = [np.zeros_like(p) for p in params]
+    v = [np.zeros_like(p) for p in params]
+    for t in range(1, epochs + 1):
+        _, g = loss_and_grads(net, params, X, Y, len(X))
+        g = [np.clip(x, -10, 10) for x in g]
+        params = opt.step(params, g, m, v, t)
+    return params
+
+
+def fit_and_forecast(windows: DataFrame, net: Net, epochs: int, opt: Adam,
+                     small_rows: int = SMALL_SERIES_ROWS) -> DataFrame:
+    """Train per series on windows with ``role = 'train'``; forecast every window with ``predict``.
+
+    ``windows`` holds ``series_id, origin_ds, lags array<double>, targets array<double>,
+    role string, predict boolean``; role 'spare' marks windows with targets
+    outside the training part, used only when a series has no training window. Returns ``series_id, origin_ds, yhat array<double>``
+    in scaled units.
+    """
+    sizes = (windows.where(F.col("role").isin("train", "spare")).groupBy("series_id")
+             .agg(F.count(F.lit(1)).alias("_n")))
+    small = sizes.where(F.col("_n") <= small_rows).select("series_id")
+    large = sizes.where(F.col("_n") > small_rows).select("series_id")
+    schema = "series_id string, origin_ds timestamp_ntz, yhat array<double>"
+
+    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        tr = pdf[pdf["role"] == "train"]
+        if tr.empty:  # too short for a clean training part: learn from every window
+            tr = pdf[pdf["role"] == "spare"]
+        X = np.stack(tr["lags"].to_numpy()).astype(float)
+        Y = np.stack(tr["targets"].to_numpy()).astype(float)
+        params = train(net, X, Y, pdf["series_id"].iloc[0], epochs, opt)
+        pr = pdf[pdf["predict"]]
+        if pr.empty:
+            return pd.DataFrame(columns=["series_id", "origin_ds", "yhat"])
+        out = net.point(net.forward([ad.Node(p) for p in params], np.stack(pr["lags"].to_numpy()).astype(float)))
+        return pd.DataFrame({"series_id": pr["series_id"].to_numpy(), "origin_ds": pr["origin_ds"].to_numpy(),
+                             "yhat": [list(map(float, r)) for r in out]})
+
+    cols = ["series_id", "origin_ds", "lags", "targets", "role", "predict"]
+    out = windows.join(small, "series_id", "left_semi").select(*cols).groupBy("series_id").applyInPandas(
+        per_series, schema)
+    big = windows.join(large, "series_id", "left_semi")
+    if not big.isEmpty():
+        out = out.unionByName(train_distributed(big, net, epochs, opt))
+    return out
+
+
+def _flat(params):
+    return np.concatenate([p.ravel() for p in params])
+
+
+def _unflat(vec, like):
+    out, i = [], 0
+    for p in like:
+        out.append(np.asarray(vec[i:i + p.size]).reshape(p.shape))
+        i += p.size
+    return out
+
+
+def train_distributed(windows: DataFrame, net: Net, epochs: int, opt: Adam) -> DataFrame:
+    """The same full-batch Adam steps with per-partition gradient sums added by Spark."""
+    spark = windows.sparkSession
+    like = net.init(np.random.default_rng(0))
+    rows = stage(windows.select("series_id", "origin_ds", "lags", "targets", "role", "predict"))
+    train_rows = rows.where(F.col("role") == "train")
+    counts = train_rows.groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
+    keys = [r.series_id for r in counts.select("series_id").collect()]  # only the few long series
+    state = spark.createDataFrame(
+        [(k, _flat(net.init(np.random.default_rng(key_seed(k)))).tolist()) for k in keys],
+        "series_id string, w array<double>")
+    m = {k: [np.zeros_like(p) for p in like] for k in keys}
+    v = {k: [np.zeros_like(p) for p in like] for k in keys}
+    gschema = T.StructType([T.StructField("series_id", T.StringType()),
+                            T.StructField("g", T.ArrayType(T.DoubleType()))])
+    for t in range(1, epochs + 1):
+        def partial(batches):
+            acc = {}
+            for pdf in batches:
+                for key, g in pdf.groupby("series_id"):
+                    params = _unflat(np.asarray(g["w"].iloc[0]), like)
+                    X = np.stack(g["lags"].to_numpy()).astype(float)
+                    Y = np.stack(g["targets"].to_numpy()).astype(float)
+                    _, gr = loss_and_grads(net, params, X, Y, int(g["n"].iloc[0]))
+                    acc[key] = acc.get(key, 0) + _flat(gr)
+            yield pd.DataFrame({"series_id": list(acc), "g": [a.tolist() for a in acc.values()]})
+
+        joined = train_rows.join(state, "series_id").join(counts, "series_id")
+        grads = (joined.mapInPandas(partial, gschema)
+                 .select("series_id", F.posexplode("g").alias("i", "v"))
+                 .groupBy("series_id", "i").agg(F.sum("v").alias("v"))
+                 .groupBy("series_id").agg(F.sort_array(F.collect_list(F.struct("i", "v"))).alias("g")))
+        g_by_key = {r.series_id: np.array([e.v for e in r.g]) for r in grads.collect()}
+        new = []
+        for r in state.collect():
+            params = _unflat(np.asarray(r.w), like)
+            g = [np.clip(x, -10, 10) for x in _unflat(g_by_key[r.series_id], like)]
+            new.append((r.series_id, _flat(opt.step(params, g, m[r.series_id], v[r.series_id], t)).tolist()))
+        state = spark.createDataFrame(new, "series_id string, w array<double>")
+    schema = "series_id string, origin_ds timestamp_ntz, yhat array<double>"
+
+    def score(batches):
+        for pdf in batches:
+            for key, g in pdf.groupby("series_id"):
+                params = _unflat(np.asarray(g["w"].iloc[0]), like)
+                out = net.point(net.forward([ad.Node(p) for p in params], np.stack(g["lags"].to_numpy()).astype(float)))
+                yield pd.DataFrame({"series_id": g["series_id"].to_numpy(), "origin_ds": g["origin_ds"].to_numpy(),
+                                    "yhat": [list(map(float, r)) for r in out]})
+
+    return rows.where(F.col("predict")).join(state, "series_id").mapInPandas(score, schema)
