@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidecast.operators import backtest as bt
 from tidecast.operators import catalog as cat
 from tidecast.operators import features as feat
+from tidecast.operators import holidays as hol
 from tidecast.operators import models as mdl
 from tidecast.operators import networks as nn
 from tidecast.operators import predict as pred
@@ -716,3 +717,24 @@ def forecast_gaussian_rnn(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_quantile_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attention network under the pinball loss; its median 20 steps ahead."""
     return _from_last_row(spark, data_dir, "tft", epochs=20, lr=0.01, hidden_size=32)
+
+
+# -- holidays -------------------------------------------------------------------------
+
+def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named public holidays per registered country for every year the readings touch."""
+    s = Source(spark, data_dir)
+    years = hol.series_country_years(s.clean(), s.registry).select("country", "year").distinct()
+    return hol.holiday_calendar(years)
+
+
+def attach_holidays(spark: SparkSession, data_dir: str, lower_window: int = 0, upper_window: int = 0) -> DataFrame:
+    """Holiday flags of each prepared row of series with a country, per window offset."""
+    s = Source(spark, data_dir)
+    return hol.attach_holidays(s.prepared(0), s.registry, lower_window, upper_window)
+
+
+def holiday_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holiday names per series over the years of its training rows."""
+    s = Source(spark, data_dir)
+    return hol.holiday_vocabulary(s.prepared(0), s.registry)
