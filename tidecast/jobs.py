@@ -738,3 +738,44 @@ def holiday_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holiday names per series over the years of its training rows."""
     s = Source(spark, data_dir)
     return hol.holiday_vocabulary(s.prepared(0), s.registry)
+
+
+# -- penalised fits, histories and sequence windows --------------------------------------
+
+def fit_sparse(spark: SparkSession, data_dir: str, trend_reg: float = 1.0, seasonality_reg: float = 1.0) -> DataFrame:
+    """Surviving trend and seasonality weights under L1 penalties."""
+    s = Source(spark, data_dir)
+    return mdl.fit_sparse(s.normalized(0), _seasons(s), trend_reg, seasonality_reg)
+
+
+def fit_history(spark: SparkSession, data_dir: str, valid_p: float = 0.2) -> DataFrame:
+    """Training and holdout metrics for every iteration of the robust fit."""
+    s = Source(spark, data_dir)
+    prepared = s.prepared(0)
+    split = sp.holdout_split(prepared, 0, 1, valid_p)
+    train = split.where(F.col("role") == "train").select("series_id", "ds").join(prepared, ["series_id", "ds"])
+    params = sc.scaling_params(train)
+    norm = sc.normalize(prepared, params)
+    design = mdl.decomposable_design(norm, feat.detect_seasonalities(train))
+    roles = split.select("series_id", "ds", "role")
+    return mdl.fit_history(design.join(roles, ["series_id", "ds"]))
+
+
+def sequence_samples(spark: SparkSession, data_dir: str, n_lags: int = 60, n_forecasts: int = 20,
+                     valid_p: float = 0.2) -> DataFrame:
+    """Encoder and decoder windows per origin with the series' training-part target scaling."""
+    s = Source(spark, data_dir)
+    prepared = s.prepared(n_lags)
+    split = sp.cutoff_split(prepared, valid_p)
+    train = split.where(F.col("role") == "train").select("series_id", "ds").join(prepared, ["series_id", "ds"])
+    params = sc.scaling_params(train)
+    norm = sc.normalize(prepared, params)
+    samples = win.supervised_samples(norm, n_lags, n_forecasts)
+    first_target = F.element_at("target_ds", 1)
+    roles = split.select("series_id", F.col("ds").alias("_t"), "role", "idx")
+    w = sc.params_wide(params).select("series_id", "y_shift", "y_scale")
+    return (samples.join(roles, (samples["series_id"] == roles["series_id"]) & (first_target == roles["_t"]))
+            .drop(roles["series_id"]).join(w, "series_id")
+            .select("series_id", "origin_ds", "role", F.col("lags").alias("encoder"),
+                    F.col("targets").alias("decoder"), F.col("target_ds").alias("decoder_ds"),
+                    (F.col("idx") - n_lags).alias("time_idx"), "y_shift", "y_scale"))

@@ -391,3 +391,68 @@ def effect_weights(events: DataFrame, regressors: DataFrame, y_params: DataFrame
         "series_id", F.lit("regressor").alias("kind"), F.col("feature").alias("name"), "weight",
         F.lit(None).cast("double").alias("weight_y"))
     return ev.unionByName(rg)
+
+
+def fit_sparse(normalized: DataFrame, seasons: DataFrame, trend_reg: float = 1.0, seasonality_reg: float = 1.0,
+               n_changepoints: int = 10, changepoints_range: float = 0.9) -> DataFrame:
+    """Trend and seasonality under L1 penalties; only surviving (non-zero) weights are returned.
+
+    Changepoint deltas are penalised with ``trend_reg`` and Fourier weights with
+    ``seasonality_reg`` (both scaled like the decomposable model's penalties);
+    the level and slope are free. Solved by coordinate descent on each series'
+    Gram sums, so long series never gather in one task.
+    """
+    from tidecast.plans.gram import sparse_fit
+    design = decomposable_design(normalized, seasons, n_changepoints, changepoints_range)
+
+    def penalty_of(names):
+        out = []
+        for comp, name in names:
+            if comp == "trend":
+                out.append(0.001 * trend_reg if name.startswith("delta_") else 0.0)
+            else:
+                out.append(0.01 * seasonality_reg)
+        return out
+
+    fits = sparse_fit(design, KEY, penalty_of)
+    rows = coefficient_rows(fits, names_of(design))
+    return rows.where(F.col("value") != 0)
+
+
+def irls_history(X: np.ndarray, y: np.ndarray, Xv: np.ndarray, yv: np.ndarray, loss: str = "huber",
+                 iters: int = 30) -> list[tuple[int, str, str, float]]:
+    """Per iteration of the robust fit: training and holdout loss, MAE and RMSE (scaled units)."""
+    lf, wf = LOSSES[loss]
+    b, _ = solve_min_norm(X.T @ X, X.T @ y)
+    out = []
+    for it in range(iters + 1):
+        for split, A, t in (("train", X, y), ("valid", Xv, yv)):
+            if len(t):
+                e = A @ b - t
+                out += [(it, split, "Loss", float(np.mean(lf(e)))), (it, split, "MAE", float(np.mean(np.abs(e)))),
+                        (it, split, "RMSE", float(np.sqrt(np.mean(e * e))))]
+        out.append((it, "train", "RegLoss", 0.0))
+        w = wf(X @ b - y)
+        Xw = X * w[:, None]
+        b, _ = solve_min_norm(Xw.T @ X, Xw.T @ y)
+    return out
+
+
+def fit_history(design: DataFrame, loss: str = "huber", iters: int = 30) -> DataFrame:
+    """``series_id, iteration, split, metric, value`` of the robust fit, with a holdout.
+
+    ``design`` carries a ``role`` column ('train' or 'valid'). Each series'
+    history is computed in one grouped call; the group holds one series' design
+    rows.
+    """
+    schema = "series_id string, iteration int, split string, metric string, value double"
+
+    def hist(pdf: pd.DataFrame) -> pd.DataFrame:
+        tr, va = pdf[pdf["role"] == "train"], pdf[pdf["role"] == "valid"]
+        X = np.stack(tr["x"].to_numpy()).astype(float)
+        Xv = np.stack(va["x"].to_numpy()).astype(float) if len(va) else np.zeros((0, X.shape[1]))
+        rows = irls_history(X, tr["y"].to_numpy(float), Xv, va["y"].to_numpy(float), loss, iters)
+        return pd.DataFrame([(pdf["series_id"].iloc[0], *r) for r in rows],
+                            columns=["series_id", "iteration", "split", "metric", "value"])
+
+    return design.select("series_id", "x", "y", "role").groupBy("series_id").applyInPandas(hist, schema)
