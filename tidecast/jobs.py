@@ -618,11 +618,7 @@ def benchmark_models(spark: SparkSession, data_dir: str, usecase: str = "human",
     s = Source(spark, data_dir)
     first = cat.first_n_series(s.registry, usecase, n_datasets if n_datasets else 1 << 30)
     settings = cat.series_settings(s.periods(), s.resampled(), method).join(first, "series_id", "left_semi")
-    settings = stage(settings)
-    parts = [bt.backtest_series(s.prepared, settings, m, method) for m in bt.MODELS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = bt.backtest_models(s.prepared, stage(settings), bt.MODELS, method)
     return out.select(F.lit(usecase).alias("usecase"), "method", "series_id", "model", "metric", "value", "status")
 
 

@@ -233,6 +233,25 @@ def loss_and_grads(net: Net, params: list[np.ndarray], X: np.ndarray, Y: np.ndar
     return float(loss.v), ad.grad(loss, nodes)
 
 
+CHUNK_ROWS = 256  # windows per forward/backward pass; bounds the memory of the graph
+
+
+def chunked_loss_and_grads(net: Net, params: list[np.ndarray], X: np.ndarray, Y: np.ndarray, n_total: int):
+    """The full-batch loss and gradient, accumulated over chunks of windows."""
+    loss, grads = 0.0, [np.zeros_like(p) for p in params]
+    for i in range(0, len(X), CHUNK_ROWS):
+        lv, g = loss_and_grads(net, params, X[i:i + CHUNK_ROWS], Y[i:i + CHUNK_ROWS], n_total)
+        loss += lv
+        grads = [a + b for a, b in zip(grads, g)]
+    return loss, grads
+
+
+def predict_chunked(net: Net, params: list[np.ndarray], X: np.ndarray) -> np.ndarray:
+    nodes = [ad.Node(p) for p in params]
+    outs = [net.point(net.forward(nodes, X[i:i + CHUNK_ROWS])) for i in range(0, len(X), CHUNK_ROWS)]
+    return np.concatenate(outs, axis=0) if outs else np.zeros((0, net.H))
+
+
 class Adam:
     def __init__(self, lr=0.01, b1=0.9, b2=0.999, eps=1e-8, weight_decay=0.0):
         self.lr, self.b1, self.b2, self.eps, self.wd = lr, b1, b2, eps, weight_decay
@@ -254,7 +273,7 @@ def train(net: Net, X: np.ndarray, Y: np.ndarray, key: str, epochs: int, opt: Ad
     m = [np.zeros_like(p) for p in params]
     v = [np.zeros_like(p) for p in params]
     for t in range(1, epochs + 1):
-        _, g = loss_and_grads(net, params, X, Y, len(X))
+        _, g = chunked_loss_and_grads(net, params, X, Y, len(X))
         g = [np.clip(x, -10, 10) for x in g]
         params = opt.step(params, g, m, v, t)
     return params
@@ -285,7 +304,7 @@ def fit_and_forecast(windows: DataFrame, net: Net, epochs: int, opt: Adam,
         pr = pdf[pdf["predict"]]
         if pr.empty:
             return pd.DataFrame(columns=["series_id", "origin_ds", "yhat"])
-        out = net.point(net.forward([ad.Node(p) for p in params], np.stack(pr["lags"].to_numpy()).astype(float)))
+        out = predict_chunked(net, params, np.stack(pr["lags"].to_numpy()).astype(float))
         return pd.DataFrame({"series_id": pr["series_id"].to_numpy(), "origin_ds": pr["origin_ds"].to_numpy(),
                              "yhat": [list(map(float, r)) for r in out]})
 
@@ -333,7 +352,7 @@ def train_distributed(windows: DataFrame, net: Net, epochs: int, opt: Adam) -> D
                     params = _unflat(np.asarray(g["w"].iloc[0]), like)
                     X = np.stack(g["lags"].to_numpy()).astype(float)
                     Y = np.stack(g["targets"].to_numpy()).astype(float)
-                    _, gr = loss_and_grads(net, params, X, Y, int(g["n"].iloc[0]))
+                    _, gr = chunked_loss_and_grads(net, params, X, Y, int(g["n"].iloc[0]))
                     acc[key] = acc.get(key, 0) + _flat(gr)
             yield pd.DataFrame({"series_id": list(acc), "g": [a.tolist() for a in acc.values()]})
 
@@ -355,7 +374,7 @@ def train_distributed(windows: DataFrame, net: Net, epochs: int, opt: Adam) -> D
         for pdf in batches:
             for key, g in pdf.groupby("series_id"):
                 params = _unflat(np.asarray(g["w"].iloc[0]), like)
-                out = net.point(net.forward([ad.Node(p) for p in params], np.stack(g["lags"].to_numpy()).astype(float)))
+                out = predict_chunked(net, params, np.stack(g["lags"].to_numpy()).astype(float))
                 yield pd.DataFrame({"series_id": g["series_id"].to_numpy(), "origin_ds": g["origin_ds"].to_numpy(),
                                     "yhat": [list(map(float, r)) for r in out]})
 
