@@ -48,29 +48,16 @@ def parse_ds_text(text: Column | str) -> Column:
 
     Null when the text is null, blank, carries a zone, is not one of the
     accepted forms, or names no real calendar time (such as 30 February or
-    second 60). Eight digits are a compact date, never an epoch.
+    second 60). Eight digits are a compact date, never an epoch. The shape is
+    checked with a regular expression; Spark's strict datetime parser then
+    rejects impossible dates and times.
     """
     t = F.trim(text if isinstance(text, Column) else F.col(text))
-
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i).cast("int")
-
-    def checked(y, mo, d, h, mi, sec, frac) -> Column:
-        secs = F.concat(F.lpad(sec, 2, "0"), F.lit("."), F.rpad(frac, 6, "0")).cast("decimal(8,6)")
-        ok = (h.cast("int") <= 23) & (mi.cast("int") <= 59) & (sec.cast("int") <= 59)
-        return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h.cast("int"), mi.cast("int"), secs))
-
-    zero = F.lit("0")
-    dashed = checked(part(DATE_DASHED, 1), part(DATE_DASHED, 2), part(DATE_DASHED, 3),
-                     zero, zero, zero, F.lit(""))
-    compact = checked(part(DATE_COMPACT, 1), part(DATE_COMPACT, 2), part(DATE_COMPACT, 3),
-                      zero, zero, zero, F.lit(""))
-    dt = checked(part(DATE_TIME, 1), part(DATE_TIME, 2), part(DATE_TIME, 3),
-                 F.regexp_extract(t, DATE_TIME, 4), F.regexp_extract(t, DATE_TIME, 5),
-                 F.regexp_extract(t, DATE_TIME, 6), F.regexp_extract(t, DATE_TIME, 7))
-    return (F.when(t.rlike(DATE_DASHED), dashed)
-            .when(t.rlike(DATE_COMPACT), compact)
-            .when(t.rlike(DATE_TIME), dt))
+    parsed = (F.when(t.rlike(DATE_DASHED), F.try_to_timestamp(t, F.lit("yyyy-MM-dd")))
+              .when(t.rlike(DATE_COMPACT), F.try_to_timestamp(t, F.lit("yyyyMMdd")))
+              .when(t.rlike(DATE_TIME), F.try_to_timestamp(F.translate(t, "T", " "),
+                                                           F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]"))))
+    return parsed.cast("timestamp_ntz")
 
 
 def is_zoned_text(text: Column | str) -> Column:
