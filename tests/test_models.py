@@ -87,3 +87,17 @@ def test_multiplicative_fixed_point():
     y = (1 + 2 * t) * (1 + Xs @ np.array([0.2, -0.1])) + rng.normal(scale=0.01, size=n)
     bt, bs = mdl.multiplicative_fixed_point(Xt, Xs, y)
     assert np.allclose(bt, [1, 2], atol=0.02) and np.allclose(bs, [0.2, -0.1], atol=0.02)
+
+
+def test_multiplicative_paths_agree(spark):
+    df = _planted(spark, n=200)
+    params = sc.scaling_params(df)
+    norm = sc.normalize(df, params)
+    seasons = spark.createDataFrame([(k, "weekly", 7.0, 2) for k in ("p", "q")],
+                                    "series_id string, name string, period_days double, fourier_order int")
+    design = mdl.decomposable_design(norm, seasons, 3)
+    a = {(r.series_id, r.component, r.name): r.value for r in mdl.fit_multiplicative(design).collect()}
+    b = {(r.series_id, r.component, r.name): r.value
+         for r in mdl.fit_multiplicative(design, small_rows=0).collect()}
+    assert a.keys() == b.keys()
+    assert max(abs(a[k] - b[k]) for k in a) < 1e-4

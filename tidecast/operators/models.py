@@ -333,12 +333,7 @@ def multiplicative_fixed_point(X_trend: np.ndarray, X_season: np.ndarray, y: np.
     return bt, bs
 
 
-def fit_multiplicative(design: DataFrame, n_trend_col: str = "n_trend") -> DataFrame:
-    """``series_id, component, name, value`` of ``trend (1 + seasonality)``.
-
-    Solved per series in one grouped call; the group holds one series' design
-    rows, whose count is bounded by the caller's choice of input.
-    """
+def _grouped_multiplicative(design: DataFrame, n_trend_col: str) -> DataFrame:
     schema = T.StructType([T.StructField("series_id", T.StringType()),
                            T.StructField("coef", T.ArrayType(T.DoubleType()))])
 
@@ -349,7 +344,42 @@ def fit_multiplicative(design: DataFrame, n_trend_col: str = "n_trend") -> DataF
         bt, bs = multiplicative_fixed_point(X[:, :k], X[:, k:], y)
         return pd.DataFrame([{"series_id": pdf["series_id"].iloc[0], "coef": np.concatenate([bt, bs]).tolist()}])
 
-    fits = design.select("series_id", "x", "y", n_trend_col).groupBy("series_id").applyInPandas(fit, schema)
+    return design.select("series_id", "x", "y", n_trend_col).groupBy("series_id").applyInPandas(fit, schema)
+
+
+def _distributed_multiplicative(design: DataFrame, n_trend_col: str, iters: int = 50) -> DataFrame:
+    """The same alternation for long series, each half-step a distributed Gram fit."""
+    rows = stage(design.select("series_id", "x", "y", n_trend_col)
+                 .withColumn("xt", F.slice("x", 1, F.col(n_trend_col)))
+                 .withColumn("xs", F.slice("x", F.col(n_trend_col) + 1, F.size("x") - F.col(n_trend_col))))
+    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda u, v: u * v), F.lit(0.0), lambda acc, z: acc + z)
+    bt = stage(gram_fit(rows.select("series_id", F.col("xt").alias("x"), "y"), KEY).select(
+        "series_id", F.col("coef").alias("bt")))
+    bs = None
+    for _ in range(iters):
+        r = rows.join(bt, "series_id").withColumn("_tr", dot(F.col("xt"), F.col("bt")))
+        z = r.select("series_id", F.transform("xs", lambda v: v * F.col("_tr")).alias("x"),
+                     (F.col("y") - F.col("_tr")).alias("y"))
+        bs = stage(gram_fit(z, KEY).select("series_id", F.col("coef").alias("bs")))
+        r = rows.join(bs, "series_id").withColumn("_m", 1.0 + dot(F.col("xs"), F.col("bs")))
+        a = r.select("series_id", F.transform("xt", lambda v: v * F.col("_m")).alias("x"), "y")
+        bt = stage(gram_fit(a, KEY).select("series_id", F.col("coef").alias("bt")))
+    return bt.join(bs, "series_id").select("series_id", F.concat("bt", "bs").alias("coef"))
+
+
+def fit_multiplicative(design: DataFrame, n_trend_col: str = "n_trend",
+                       small_rows: int = SMALL_SERIES_ROWS) -> DataFrame:
+    """``series_id, component, name, value`` of ``trend (1 + seasonality)``.
+
+    Series up to ``small_rows`` rows alternate the two least-squares problems
+    inside one grouped call; longer series alternate distributed Gram fits.
+    """
+    sizes = design.groupBy("series_id").agg(F.count(F.lit(1)).alias("_rows"))
+    small = design.join(sizes.where(F.col("_rows") <= small_rows), "series_id", "left_semi")
+    fits = _grouped_multiplicative(small, n_trend_col)
+    big = design.join(sizes.where(F.col("_rows") > small_rows), "series_id", "left_semi")
+    if not big.isEmpty():
+        fits = fits.unionByName(_distributed_multiplicative(big, n_trend_col))
     return coefficient_rows(fits, names_of(design))
 
 
