@@ -8,6 +8,8 @@ resampled series -> prepared model input -> features, fits and scores.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -554,7 +556,8 @@ def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     if not _has_checkpoint_dir(spark):
         return s.clean().select(*rd.CLEAN_COLUMNS)
     store = scratch_path(spark, "ingest-store")
-    q = sing.start_ingest_stream(spark, table_path(data_dir, "readings"), s.registry, store, store + "-checkpoint")
+    q = sing.start_ingest_stream(spark, data_dir, s.registry, store, store + "-checkpoint",
+                                 file_glob=os.path.basename(table_path(data_dir, "readings")))
     q.awaitTermination()
     return sing.read_clean(spark, store).select(*rd.CLEAN_COLUMNS)
 
@@ -565,7 +568,8 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     if not _has_checkpoint_dir(spark):
         return hr.hourly_activity(s.t.readings, s.registry)
     store = scratch_path(spark, "hourly-store")
-    q = hr.start_hourly_stream(spark, table_path(data_dir, "readings"), s.registry, store, store + "-checkpoint")
+    q = hr.start_hourly_stream(spark, data_dir, s.registry, store, store + "-checkpoint",
+                               file_glob=os.path.basename(table_path(data_dir, "readings")))
     q.awaitTermination()
     return hr.read_hourly(spark, store)
 
