@@ -101,3 +101,15 @@ def test_multiplicative_paths_agree(spark):
          for r in mdl.fit_multiplicative(design, small_rows=0).collect()}
     assert a.keys() == b.keys()
     assert max(abs(a[k] - b[k]) for k in a) < 1e-4
+
+
+def test_history_paths_agree(spark):
+    df = _planted(spark, n=120, spikes=(30,))
+    norm = _normalized(df)
+    design = mdl.decomposable_design(norm, None, 3).withColumn(
+        "role", F.when(F.col("t") < 0.8, "train").otherwise("valid"))
+    a = {(r.series_id, r.iteration, r.split, r.metric): r.value for r in mdl.fit_history(design, iters=3).collect()}
+    b = {(r.series_id, r.iteration, r.split, r.metric): r.value
+         for r in mdl.fit_history(design, iters=3, small_rows=0).collect()}
+    assert a.keys() == b.keys()
+    assert max(abs(a[k] - b[k]) for k in a) < 1e-8

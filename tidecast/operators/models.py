@@ -468,13 +468,7 @@ def irls_history(X: np.ndarray, y: np.ndarray, Xv: np.ndarray, yv: np.ndarray, l
     return out
 
 
-def fit_history(design: DataFrame, loss: str = "huber", iters: int = 30) -> DataFrame:
-    """``series_id, iteration, split, metric, value`` of the robust fit, with a holdout.
-
-    ``design`` carries a ``role`` column ('train' or 'valid'). Each series'
-    history is computed in one grouped call; the group holds one series' design
-    rows.
-    """
+def _grouped_history(design: DataFrame, loss: str, iters: int) -> DataFrame:
     schema = "series_id string, iteration int, split string, metric string, value double"
 
     def hist(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -486,3 +480,42 @@ def fit_history(design: DataFrame, loss: str = "huber", iters: int = 30) -> Data
                             columns=["series_id", "iteration", "split", "metric", "value"])
 
     return design.select("series_id", "x", "y", "role").groupBy("series_id").applyInPandas(hist, schema)
+
+
+def _distributed_history(design: DataFrame, loss: str, iters: int) -> DataFrame:
+    """The same iterations for long series: weighted Gram passes, metrics as aggregates."""
+    rows = stage(design.select("series_id", "x", "y", "role"))
+    train = rows.where(F.col("role") == "train")
+    fits = stage(gram_fit(train, KEY).select("series_id", "coef"))
+    out = []
+    for it in range(iters + 1):
+        p = predict(rows, fits, KEY).withColumn("_e", F.col("fitted") - F.col("y"))
+        m = p.groupBy("series_id", F.col("role").alias("split")).agg(
+            F.avg(_loss_column(loss, F.col("_e"))).alias("Loss"), F.avg(F.abs("_e")).alias("MAE"),
+            F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("RMSE"))
+        long = m.unpivot(["series_id", "split"], ["Loss", "MAE", "RMSE"], "metric", "value")
+        reg = fits.select("series_id", F.lit("train").alias("split"), F.lit("RegLoss").alias("metric"),
+                          F.lit(0.0).alias("value"))
+        out.append(stage(long.unionByName(reg).withColumn("iteration", F.lit(it))))
+        w = predict(train, fits, KEY).withColumn("w", _weight_column(loss, F.col("fitted") - F.col("y"))).drop("fitted")
+        fits = stage(gram_fit(w, KEY).select("series_id", "coef"))
+    res = out[0]
+    for o in out[1:]:
+        res = res.unionByName(o)
+    return res.select("series_id", F.col("iteration").cast("int"), "split", "metric", "value")
+
+
+def fit_history(design: DataFrame, loss: str = "huber", iters: int = 30,
+                small_rows: int = SMALL_SERIES_ROWS) -> DataFrame:
+    """``series_id, iteration, split, metric, value`` of the robust fit, with a holdout.
+
+    ``design`` carries a ``role`` column ('train' or 'valid'). Series up to
+    ``small_rows`` rows run in one grouped call; longer ones by distributed passes.
+    """
+    sizes = design.groupBy("series_id").agg(F.count(F.lit(1)).alias("_rows"))
+    out = _grouped_history(design.join(sizes.where(F.col("_rows") <= small_rows), "series_id", "left_semi"),
+                           loss, iters)
+    big = design.join(sizes.where(F.col("_rows") > small_rows), "series_id", "left_semi")
+    if not big.isEmpty():
+        out = out.unionByName(_distributed_history(big, loss, iters))
+    return out
