@@ -9,6 +9,7 @@ resampled series -> prepared model input -> features, fits and scores.
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,11 +47,13 @@ class Source:
         self.spark = ensure_utc(spark)
         self.t = Tables(spark, data_dir)
         self._staged: dict = {}
+        self._lock = threading.RLock()
 
     def _once(self, key, build):
-        if key not in self._staged:
-            self._staged[key] = stage(build())
-        return self._staged[key]
+        with self._lock:
+            if key not in self._staged:
+                self._staged[key] = stage(build())
+            return self._staged[key]
 
     @property
     def registry(self) -> DataFrame:
