@@ -5,23 +5,25 @@ under their own names; they are independent checks of the Spark plans in
 :mod:`tidecast.operators.prepare`.
 """
 
-# Grid point of the period holding ds, for the frequency codes in use.
-GRID_FLOOR = """
+def grid_floor(ds: str) -> str:
+    """Grid point of the period holding ``ds``, for the frequency codes in use."""
+    return f"""
 CASE freq
-  WHEN '5min' THEN make_timestamp((epoch_us(ds) // 300000000) * 300000000)
-  WHEN 'H' THEN make_timestamp((epoch_us(ds) // 3600000000) * 3600000000)
-  WHEN 'D' THEN make_timestamp((epoch_us(ds) // 86400000000) * 86400000000)
-  WHEN 'W' THEN CAST(CAST(ds AS DATE) - CAST(dayofweek(ds) AS INTEGER) AS TIMESTAMP)
-  WHEN 'MS' THEN CAST(date_trunc('month', ds) AS TIMESTAMP)
-  WHEN 'M' THEN CAST(last_day(ds) AS TIMESTAMP)
-  WHEN 'Q' THEN CAST(last_day(date_trunc('quarter', ds) + INTERVAL 2 MONTH) AS TIMESTAMP)
+  WHEN '5min' THEN make_timestamp((epoch_us({ds}) // 300000000) * 300000000)
+  WHEN 'H' THEN make_timestamp((epoch_us({ds}) // 3600000000) * 3600000000)
+  WHEN 'D' THEN make_timestamp((epoch_us({ds}) // 86400000000) * 86400000000)
+  WHEN 'W' THEN CAST(CAST({ds} AS DATE) - CAST(dayofweek({ds}) AS INTEGER) AS TIMESTAMP)
+  WHEN 'MS' THEN CAST(date_trunc('month', {ds}) AS TIMESTAMP)
+  WHEN 'M' THEN CAST(last_day({ds}) AS TIMESTAMP)
+  WHEN 'Q' THEN CAST(last_day(date_trunc('quarter', {ds}) + INTERVAL 2 MONTH) AS TIMESTAMP)
 END
 """
 
+
 RESAMPLED_SERIES = f"""
 SELECT series_id, g AS ds, avg(y) AS y, count(*) AS n_readings
 FROM (
-  SELECT c.series_id, c.y, {GRID_FLOOR.replace('ds', 'c.ds')} AS g
+  SELECT c.series_id, c.y, {grid_floor('c.ds')} AS g
   FROM clean c JOIN series_registry r USING (series_id)
   WHERE r.freq IS NOT NULL
 )
@@ -35,7 +37,7 @@ WITH s AS (
          count(*) AS n_rows,
          count(*) FILTER (WHERE c.y IS NULL) AS n_null_y,
          count(DISTINCT c.y) AS n_distinct_y,
-         count(*) FILTER (WHERE c.ds <> {GRID_FLOOR.replace('ds', 'c.ds')}) AS n_off_grid
+         count(*) FILTER (WHERE c.ds <> {grid_floor('c.ds')}) AS n_off_grid
   FROM clean c JOIN series_registry r USING (series_id)
   GROUP BY c.series_id
 )
