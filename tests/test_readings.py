@@ -36,3 +36,18 @@ def test_resample_validate_prepare_match_sql(spark, sf_dir):
     rows_equal(jobs.prepare_series(spark, sf_dir), con, psql.with_clean(psql.PREPARED_WITHOUT_LAGS))
     rows_equal(jobs.index_series(spark, sf_dir), con, psql.with_clean(psql.INDEXED_SERIES))
     rows_equal(jobs.naive_forecast(spark, sf_dir), con, psql.with_clean(psql.NAIVE_FORECAST))
+
+
+def test_scaling_and_splits_match_sql(spark, sf_dir):
+    con = duck(sf_dir)
+    rows_equal(jobs.scaling_params(spark, sf_dir), con, psql.with_clean(psql.SERIES_SCALING))
+    rows_equal(jobs.scaling_methods(spark, sf_dir), con, psql.with_clean(psql.SCALING_BY_METHOD))
+    rows_equal(jobs.cutoff_split(spark, sf_dir), con, psql.with_clean(psql.CUT_ROLES))
+    rows_equal(jobs.holdout_split(spark, sf_dir), con, psql.with_clean(psql.HOLDOUT_ROLES))
+
+
+def test_normalized_and_linear_trend_match_sql(spark, sf_dir):
+    from tidecast.operators import models_sql as msql
+    con = duck(sf_dir)
+    rows_equal(jobs.normalize_series(spark, sf_dir), con, psql.with_clean(psql.NORMALIZED_SERIES))
+    rows_equal(jobs.fit_linear_trend(spark, sf_dir), con, psql.with_clean(msql.LEVEL_AND_SLOPE), rel=1e-7, abs_tol=1e-7)

@@ -81,3 +81,64 @@ def with_clean(sql: str) -> str:
     if body[:4].upper() == "WITH":
         return f"WITH clean AS ({LATEST_CLEAN_READINGS}), {body[4:]}"
     return f"WITH clean AS ({LATEST_CLEAN_READINGS}) {body}"
+
+
+# Summary of each prepared series' target: sorted values for the 'higher' quantiles.
+TARGET_SUMMARY = f"""
+SELECT series_id, count(*) AS n, count(DISTINCT y) AS nd, min(y) AS lo, max(y) AS hi,
+       avg(y) AS mu, stddev_pop(y) AS sd, list_sort(list(y)) AS ys,
+       epoch_us(min(ds)) AS t0, epoch_us(max(ds)) - epoch_us(min(ds)) AS span
+FROM ({PREPARED_WITHOUT_LAGS}) GROUP BY series_id
+"""
+
+SERIES_SCALING = f"""
+WITH s AS ({TARGET_SUMMARY}),
+q AS (SELECT *, ys[CAST(ceil(0.95 * (n - 1)) AS BIGINT) + 1] AS q95 FROM s)
+SELECT series_id, 'ds' AS "column", 'time' AS method, CAST(t0 AS DOUBLE) AS shift,
+       CASE WHEN span = 0 THEN 1.0 ELSE CAST(span AS DOUBLE) END AS scale FROM q
+UNION ALL
+SELECT series_id, 'y', CASE WHEN nd = 2 THEN 'minmax' WHEN nd > 2 THEN 'soft' ELSE 'invalid' END,
+       CASE WHEN nd >= 2 THEN lo ELSE 0.0 END,
+       CASE WHEN nd = 2 THEN hi - lo WHEN nd > 2 THEN (CASE WHEN q95 - lo = 0 THEN hi - lo ELSE q95 - lo END)
+            ELSE 1.0 END
+FROM q
+"""
+
+SCALING_BY_METHOD = f"""
+WITH s AS ({TARGET_SUMMARY}),
+q AS (SELECT *, ys[CAST(ceil(0.95 * (n - 1)) AS BIGINT) + 1] AS q95,
+             ys[CAST(ceil(0.90 * (n - 1)) AS BIGINT) + 1] AS q90 FROM s),
+w AS (SELECT *, CASE WHEN q90 - lo = 0 THEN (hi - lo) / 1.25 ELSE q90 - lo END AS w1 FROM q)
+SELECT series_id, 'minmax' AS method, lo AS shift, hi - lo AS scale FROM w
+UNION ALL SELECT series_id, 'standardize', mu, sd FROM w
+UNION ALL SELECT series_id, 'soft', lo, CASE WHEN q95 - lo = 0 THEN hi - lo ELSE q95 - lo END FROM w
+UNION ALL SELECT series_id, 'soft1', lo - 0.125 * w1, 1.25 * w1 FROM w
+"""
+
+CUT_ROLES = f"""
+SELECT series_id, ds, idx, CASE WHEN idx < n - floor(0.2 * n) THEN 'train' ELSE 'valid' END AS role
+FROM (SELECT series_id, ds, row_number() OVER (PARTITION BY series_id ORDER BY ds) - 1 AS idx,
+             count(*) OVER (PARTITION BY series_id) AS n
+      FROM ({PREPARED_WITHOUT_LAGS}))
+"""
+
+HOLDOUT_ROLES = f"""
+WITH x AS (
+  SELECT series_id, ds, row_number() OVER (PARTITION BY series_id ORDER BY ds) - 1 AS idx,
+         count(*) OVER (PARTITION BY series_id) AS n
+  FROM ({PREPARED_WITHOUT_LAGS})
+),
+c AS (SELECT *, n - 0 - 2 + 2 AS s FROM x),
+v AS (SELECT *, greatest(1, floor(0.2 * s)) AS v FROM c),
+k AS (SELECT *, s - v + 0 + 1 - 1 AS cut FROM v WHERE s - v >= 1)
+SELECT series_id, ds, idx, 'train' AS role FROM k WHERE idx < cut
+UNION ALL
+SELECT series_id, ds, idx, 'valid' FROM k WHERE idx >= cut - 0
+"""
+
+NORMALIZED_SERIES = f"""
+WITH sc AS ({SERIES_SCALING}), p AS ({PREPARED_WITHOUT_LAGS})
+SELECT p.series_id, p.ds, (epoch_us(p.ds) - a.shift) / a.scale AS t, (p.y - b.shift) / b.scale AS y_scaled
+FROM p JOIN sc a ON a.series_id = p.series_id AND a."column" = 'ds'
+       JOIN sc b ON b.series_id = p.series_id AND b."column" = 'y'
+"""
