@@ -51,3 +51,9 @@ def test_normalized_and_linear_trend_match_sql(spark, sf_dir):
     con = duck(sf_dir)
     rows_equal(jobs.normalize_series(spark, sf_dir), con, psql.with_clean(psql.NORMALIZED_SERIES))
     rows_equal(jobs.fit_linear_trend(spark, sf_dir), con, psql.with_clean(msql.LEVEL_AND_SLOPE), rel=1e-7, abs_tol=1e-7)
+
+
+def test_folds_and_seasonalities_match_sql(spark, sf_dir):
+    con = duck(sf_dir)
+    rows_equal(jobs.cv_folds(spark, sf_dir), con, psql.with_clean(psql.FOLD_ROLES))
+    rows_equal(jobs.detect_seasonalities(spark, sf_dir), con, psql.with_clean(psql.ENABLED_SEASONALITIES))

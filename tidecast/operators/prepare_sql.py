@@ -142,3 +142,35 @@ SELECT p.series_id, p.ds, (epoch_us(p.ds) - a.shift) / a.scale AS t, (p.y - b.sh
 FROM p JOIN sc a ON a.series_id = p.series_id AND a."column" = 'ds'
        JOIN sc b ON b.series_id = p.series_id AND b."column" = 'y'
 """
+
+FOLD_ROLES = f"""
+WITH x AS (
+  SELECT series_id, ds, row_number() OVER (PARTITION BY series_id ORDER BY ds) - 1 AS idx,
+         count(*) OVER (PARTITION BY series_id) AS n
+  FROM ({PREPARED_WITHOUT_LAGS})
+),
+a AS (SELECT *, n AS s FROM x),
+b AS (SELECT *, greatest(1, floor(0.1 * s)) AS f FROM a),
+c AS (SELECT *, floor(0.5 * f) AS o FROM b),
+k AS (SELECT * FROM c WHERE o < f AND s - f - 4 * (f - o) >= f),
+g AS (SELECT k.*, CAST(j AS INTEGER) AS fold, n - (4 - j) * (f - o) AS e FROM k, range(0, 5) t(j)),
+h AS (SELECT *, e - f - 1 + 1 AS cut FROM g)
+SELECT series_id, fold, 'train' AS role, ds, idx FROM h WHERE idx < cut
+UNION ALL
+SELECT series_id, fold, 'valid', ds, idx FROM h WHERE idx >= cut AND idx < e
+"""
+
+ENABLED_SEASONALITIES = f"""
+WITH g AS (
+  SELECT series_id, ds, epoch_us(ds) - epoch_us(lag(ds) OVER (PARTITION BY series_id ORDER BY ds)) AS gap
+  FROM ({PREPARED_WITHOUT_LAGS})
+),
+s AS (
+  SELECT series_id, (epoch_us(max(ds)) - epoch_us(min(ds))) / 86400000000.0 AS span,
+         min(gap) FILTER (WHERE gap > 0) / 86400000000.0 AS spacing
+  FROM g GROUP BY series_id
+)
+SELECT series_id, 'yearly' AS name, 365.25 AS period_days, 6 AS fourier_order FROM s WHERE span >= 730
+UNION ALL SELECT series_id, 'weekly', 7.0, 3 FROM s WHERE span >= 14 AND spacing < 7
+UNION ALL SELECT series_id, 'daily', 1.0, 6 FROM s WHERE span >= 2 AND spacing < 1
+"""
