@@ -1,7 +1,8 @@
 """Ready-made jobs over a folder of the service's raw tables.
 
 Each function takes ``(spark, data_dir)`` plus optional parameters and returns
-a DataFrame; nothing is collected to the driver. They chain the operators of
+a DataFrame; no data rows are collected to the driver (only small configuration
+values such as event names or distinct lag settings). They chain the operators of
 the library the way a nightly pipeline would: raw readings -> clean readings ->
 resampled series -> prepared model input -> features, fits and scores.
 """
