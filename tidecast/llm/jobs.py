@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidecast.llm import bpe, language_id, quality_classifier, quality_rules, token_counts, warc
+from tidecast.llm import (bpe, decontamination, language_id, line_dedup, near_duplicates, quality_classifier, quality_rules,
+                          token_counts, warc)
 from tidecast.session import scratch_path
 
 
@@ -68,3 +69,18 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.judge_documents(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "left_share")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of lines of every document, and which of them repeat an earlier line of the corpus."""
+    return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that each document contains."""
+    return decontamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
