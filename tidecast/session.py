@@ -7,6 +7,8 @@ such values still consults the session time zone, so every job pins it to UTC.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -23,9 +25,9 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or stage intermediate tables write below it. The
-    setting must come from the cluster (or from a test); nothing here invents a
-    machine-local folder.
+    Jobs that cut lineage or stage intermediate tables write below it. On a
+    cluster the setting must be there, since executors share no local folders.
+    A session that runs in one process gets a temporary folder if it has none.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -33,6 +35,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidecast-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before "
