@@ -29,31 +29,42 @@ FUZZY_WORDS = 16
 
 _other = re.compile(r"[\W_]+")
 _digits = re.compile(r"\d")
-_word_bits = Memo(lambda w: xxhash.xxh64_digest(w), 400_000)
 
 
-def normalized(line: str) -> str:
-    """Lower-case words with single spaces between them, every digit a zero; empty if there is no word."""
-    return _digits.sub("0", _other.sub(" ", line.lower())).strip()
+def normalized(word: str) -> str:
+    """Lower case without punctuation, every digit a zero."""
+    return _digits.sub("0", _other.sub("", word.lower()))
 
 
-def fingerprints(lines: list[str]) -> np.ndarray:
-    """64-bit SimHash of the words of each line; every line must have one."""
-    words = [line.split(" ") for line in lines]
-    starts = np.cumsum([0, *map(len, words[:-1])])
+def _hash_of(word: str) -> bytes:
+    plain = normalized(word)
+    return xxhash.xxh64_digest(plain) if plain else b""
+
+
+_word_hashes = Memo(_hash_of, 400_000)
+
+
+def hashed_words(line: str) -> bytes:
+    """Eight bytes for every word of a line, after normalisation; none for mere punctuation."""
+    return b"".join(map(_word_hashes.__getitem__, line.split()))
+
+
+def fingerprints(lines: list[bytes]) -> np.ndarray:
+    """64-bit SimHash of each line of hashed words; every line must have one."""
+    size = np.fromiter(map(len, lines), np.int64, len(lines)) // 8
+    starts = np.cumsum(size) - size
     found = np.zeros(len(lines), np.int64)
-    # Lines in slices, since every word takes 64 counters for a while.
-    size = np.array([len(w) for w in words])
-    slices = np.flatnonzero(np.diff(starts // 50_000, prepend=-1)).tolist() + [len(lines)]
+    # Some lines at a time, since every word takes 64 counters for a while.
+    slices = np.flatnonzero(np.diff(starts // 20_000, prepend=-1)).tolist() + [len(lines)]
     for a, b in zip(slices, slices[1:]):
-        bits = np.unpackbits(np.frombuffer(b"".join(_word_bits[w] for line in words[a:b] for w in line), np.uint8)).reshape(-1, 64)
+        bits = np.unpackbits(np.frombuffer(b"".join(lines[a:b]), np.uint8)).reshape(-1, 64)
         ones = np.add.reduceat(bits, starts[a:b] - starts[a], axis=0, dtype=np.int32)
         found[a:b] = np.packbits(2 * ones > size[a:b, None], axis=1).view(np.int64)[:, 0]
     return found
 
 
 def _read_lines(docs: DataFrame) -> DataFrame:
-    """A row per line with a word: ``id``, ``pos``, the ``line``'s hash, its ``size`` and ``bits``."""
+    """A row per line with a word: ``id``, ``pos``, the ``line``'s hash, ``size`` in words (0 if few) and ``bits``."""
     kind = docs.schema["id"].dataType.simpleString()
     schema = f"id {kind}, pos int, line bigint, size int, bits bigint"
 
@@ -64,13 +75,13 @@ def _read_lines(docs: DataFrame) -> DataFrame:
                 rows, places, lines = [], [], []
                 for row, text in enumerate(part.column(1)):
                     for pos, line in enumerate(text.as_py().split("\n")):
-                        if plain := normalized(line):
-                            rows.append(row), places.append(pos), lines.append(plain)
+                        if words := hashed_words(line):
+                            rows.append(row), places.append(pos), lines.append(words)
                 if lines:
                     yield pa.RecordBatch.from_arrays(
                         [part.column(0).take(pa.array(rows)), pa.array(places, pa.int32()),
                          pa.array(np.array([xxhash.xxh3_64_intdigest(x) for x in lines], np.uint64).view(np.int64)),
-                         pa.array([len(x) if x.count(" ") >= FUZZY_WORDS - 1 else 0 for x in lines], pa.int32()),
+                         pa.array([len(x) // 8 if len(x) >= 8 * FUZZY_WORDS else 0 for x in lines], pa.int32()),
                          pa.array(fingerprints(lines))], ["id", "pos", "line", "size", "bits"])
 
     return docs.mapInArrow(read, schema)
@@ -110,7 +121,7 @@ def _similar_lines(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Pairs whose edit distance is at most a fifth of the words of the longer line."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = zip(*([normalized(t.as_py()).split(" ") for t in column] for column in batch.columns[2:]))
+            words = zip(*([list(filter(None, map(normalized, t.as_py().split()))) for t in column] for column in batch.columns[2:]))
             near = [edit_distance(x, y) <= (1 - SIMILARITY) * max(len(x), len(y)) for x, y in words]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(near, pa.bool_()))
 

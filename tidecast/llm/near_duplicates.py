@@ -35,9 +35,11 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)  # any large odd number
 
 def _mix(x: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit numbers."""
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
+    x = x * np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(32)
+    return x
 
 
 def windows(text: str | None) -> np.ndarray:
@@ -49,7 +51,7 @@ def windows(text: str | None) -> np.ndarray:
     size = min(WINDOW, len(h))
     found = np.zeros(len(h) - size + 1, np.uint64)
     for k in range(size):
-        found = _mix(found * _STEP + h[k : len(h) - size + 1 + k])
+        found = found * _STEP + h[k : len(h) - size + 1 + k]
     return np.sort(found)
 
 
@@ -67,22 +69,22 @@ def units_of_weight(found: np.ndarray) -> np.ndarray:
 
 def signature(units: np.ndarray, size: int) -> np.ndarray:
     """The dart of lowest rank at each of ``size`` coordinates."""
-    limit = size * (np.log(size) + 3) / len(units)
+    limit = size * (np.log(size) + 2) / len(units)
     while True:
         kept, ranks = [], []
         state, rank = units, np.zeros(len(units))
         while len(state):  # ranks of one region's darts: a Poisson process
             state = _mix(state + _STEP)
-            rank = rank - np.log(((state >> np.uint64(11)).astype(float) + 0.5) / 2**53)
-            below = rank < limit
+            rank = rank - np.log((state >> np.uint64(11)) * 2.0**-53 + 2.0**-54)
+            below = np.flatnonzero(rank < limit)
             state, rank = state[below], rank[below]
             kept.append(state), ranks.append(rank)
         darts, rank = np.concatenate(kept), np.concatenate(ranks)
-        order = np.argsort(-rank)
+        order = np.argsort(rank)[::-1]
         lowest = np.zeros(size, np.uint64)
         place = _mix(darts ^ _STEP) % np.uint64(size)
         lowest[place[order]] = darts[order]  # of equal places the last one, of lowest rank, stays
-        if len(np.unique(place)) == size:
+        if lowest.all():
             return lowest
         limit *= 2
 
