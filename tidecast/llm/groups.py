@@ -89,6 +89,9 @@ def group_similar(keys: DataFrame, plausible: Callable[[Column, Column], Column]
     known = saved(known.join(mixed, "key").select("key", "id", "component", "traits"))
     if refine:
         known = saved(known.drop("traits").join(saved(refine(known.select("id").distinct())), "id"))
-    right = known.select("key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("traits").alias("others"))
-    more = links(known.join(right, "key").where("component < other"))
+    # Two items may meet under many keys; they are paired under the smallest one only.
+    known = saved(known.join(saved(known.groupBy("id").agg(F.collect_set("key").alias("keys"))), "id"))
+    right = known.select("key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("traits").alias("others"), F.col("keys").alias("theirs"))
+    pairs = known.join(right, "key").where("component < other").where(plausible(F.col("traits"), F.col("others")))
+    more = links(pairs.where(F.col("key") == F.array_min(F.array_intersect("keys", "theirs"))))
     return labels if more.isEmpty() else connected_components(found.union(more))
