@@ -37,12 +37,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     need few passes.
     """
     both = saved(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
-    labels = saved(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
+    labels = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("b")).select("id", F.least("id", "b").alias("component"))
     while True:
-        heard = both.join(labels, F.col("b") == F.col("id")).select(F.col("a").alias("id"), "component")
-        lowest = saved(labels.select("id", "component", F.col("component").alias("old"))
-                       .unionByName(heard.withColumn("old", F.lit(None)), allowMissingColumns=True)
-                       .groupBy("id").agg(F.min("component").alias("component"), F.max("old").alias("old")))
+        heard = both.join(labels, F.col("b") == F.col("id")).select(F.col("a").alias("id"), "component", F.lit(None).alias("old"))
+        lowest = (labels.select("id", "component", F.col("component").alias("old")).union(heard)
+                  .groupBy("id").agg(F.min("component").alias("component"), F.max("old").alias("old")))
         target = lowest.select(F.col("id").alias("component"), F.col("component").alias("further"))
         moved = saved(lowest.join(target, "component", "left")
                       .select("id", F.coalesce("further", "component").alias("component"), "old"))
