@@ -43,6 +43,11 @@ def days_since_epoch(ts: Column | str) -> Column:
     return to_micros(ts).cast("double") / float(US_PER_DAY)
 
 
+def trimmed(text: Column | str) -> Column:
+    """The text without white space of any kind around it."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def parse_ds_text(text: Column | str) -> Column:
     """Parse an observation-time text into ``timestamp_ntz``.
 
@@ -52,7 +57,7 @@ def parse_ds_text(text: Column | str) -> Column:
     checked with a regular expression; Spark's strict datetime parser then
     rejects impossible dates and times.
     """
-    t = F.trim(text if isinstance(text, Column) else F.col(text))
+    t = trimmed(text)
     parsed = (F.when(t.rlike(DATE_DASHED), F.try_to_timestamp(t, F.lit("yyyy-MM-dd")))
               .when(t.rlike(DATE_COMPACT), F.try_to_timestamp(t, F.lit("yyyyMMdd")))
               .when(t.rlike(DATE_TIME), F.try_to_timestamp(F.translate(t, "T", " "),
@@ -62,7 +67,7 @@ def parse_ds_text(text: Column | str) -> Column:
 
 def is_zoned_text(text: Column | str) -> Column:
     """True when the text is an accepted date-time followed by a zone designator."""
-    t = F.trim(text if isinstance(text, Column) else F.col(text))
+    t = trimmed(text)
     return t.rlike(DATE_TIME_ZONED)
 
 

@@ -231,6 +231,28 @@ def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.forecast_scorecard(s.fbo(), s.resampled(), s.registry)
 
 
+def write_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Published scores, with those of the submitted forecast runs merged in.
+
+    With ``out_dir`` the table is also written there, divided by method and use case; a later run
+    replaces the parts that it has scores for.
+    """
+    s = Source(spark, data_dir)
+    merged = score.merged_scores(forecast_scorecard(spark, data_dir), s.t.external_forecasts, s.t.published_scores)
+    if out_dir:
+        merged = stage(merged)
+        parts = merged.withColumns({"method": F.split("label", "_", 3)[2], "usecase": F.regexp_extract("series_file", r"^(.*)_", 1)})
+        (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("method", "usecase").parquet(out_dir))
+    return merged
+
+
+def best_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts after the last reading of each series, from the run that did best so far."""
+    s = Source(spark, data_dir)
+    return score.best_forecasts(s.fbo(), s.resampled())
+
+
 def forecast_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts aligned to target time, one array element per step."""
     return score.forecast_wide(Source(spark, data_dir).fbo())
@@ -767,7 +789,10 @@ def fit_history(spark: SparkSession, data_dir: str, valid_p: float = 0.2) -> Dat
 
 def sequence_samples(spark: SparkSession, data_dir: str, n_lags: int = 60, n_forecasts: int = 20,
                      valid_p: float = 0.2) -> DataFrame:
-    """Encoder and decoder windows per origin with the series' training-part target scaling."""
+    """Encoder and decoder windows per origin with the series' training-part target scaling.
+
+    A window is for training only if its last target is.
+    """
     s = Source(spark, data_dir)
     prepared = s.prepared(n_lags)
     split = sp.cutoff_split(prepared, valid_p)
@@ -775,11 +800,11 @@ def sequence_samples(spark: SparkSession, data_dir: str, n_lags: int = 60, n_for
     params = sc.scaling_params(train)
     norm = sc.normalize(prepared, params)
     samples = win.supervised_samples(norm, n_lags, n_forecasts)
-    first_target = F.element_at("target_ds", 1)
+    last_target = F.element_at("target_ds", -1)
     roles = split.select("series_id", F.col("ds").alias("_t"), "role", "idx")
     w = sc.params_wide(params).select("series_id", "y_shift", "y_scale")
-    return (samples.join(roles, (samples["series_id"] == roles["series_id"]) & (first_target == roles["_t"]))
+    return (samples.join(roles, (samples["series_id"] == roles["series_id"]) & (last_target == roles["_t"]))
             .drop(roles["series_id"]).join(w, "series_id")
             .select("series_id", "origin_ds", "role", F.col("lags").alias("encoder"),
                     F.col("targets").alias("decoder"), F.col("target_ds").alias("decoder_ds"),
-                    (F.col("idx") - n_lags).alias("time_idx"), "y_shift", "y_scale"))
+                    (F.col("idx") - n_lags - n_forecasts + 1).alias("time_idx"), "y_shift", "y_scale"))

@@ -38,11 +38,11 @@ def leaderboard(read: DataFrame) -> DataFrame:
 
 
 def series_collection(registry: DataFrame, usecase: str = "human") -> DataFrame:
-    """Series named exactly ``<usecase>_<digits>``, with the number read from the name."""
-    pattern = "^" + re.escape(usecase) + "_([0-9]+)$"
+    """Series named exactly ``<usecase>_<digits>``, with the number read from the name (null beyond 64 bits)."""
+    pattern = "^" + re.escape(usecase) + "_([0-9]+)\\z"
     return (registry.where(F.col("series_id").rlike(pattern))
             .select("series_id",
-                    F.regexp_extract("series_id", pattern, 1).cast("decimal(38,0)").cast("long").alias("series_no"),
+                    F.regexp_extract("series_id", pattern, 1).try_cast("long").alias("series_no"),
                     "freq"))
 
 

@@ -68,7 +68,7 @@ def smape_scores(fbo: DataFrame) -> DataFrame:
     """200 * mean |y - yhat| / |y + yhat| per origin, averaged over defined origins."""
     per = _with_rows(fbo).groupBy(*ORIGIN).agg(
         F.count_if(F.col("y") + F.col("yhat") == 0).alias("_bad"),
-        F.avg(F.abs(F.col("y") - F.col("yhat")) / F.abs(F.col("y") + F.col("yhat"))).alias("_m"))
+        F.avg(F.try_divide(F.abs(F.col("y") - F.col("yhat")), F.abs(F.col("y") + F.col("yhat")))).alias("_m"))
     s = F.when(F.col("_bad") == 0, 200.0 * F.col("_m"))
     return per.withColumn("s", s).groupBy("run_id").agg(
         F.avg("s").alias("smape"), F.count(F.lit(1)).alias("n_origins"),
@@ -210,3 +210,45 @@ def latest_forecasts(forecasts: DataFrame, n_last: int = 1) -> DataFrame:
          .agg(F.collect_list(F.struct(F.col("_r").alias("k"), F.col("yhat").alias("v"))).alias("_m")))
     arr = F.transform(F.sequence(F.lit(1), F.lit(n_last)), lambda i: _pick(F.col("_m"), i))
     return g.select("run_id", "series_id", "ds", arr.alias("yhat"))
+
+
+def merged_scores(scorecard: DataFrame, forecasts: DataFrame, published: DataFrame) -> DataFrame:
+    """One score per ``label`` and ``series_file``: the newest run's, else the published one.
+
+    Of runs with the same label the one created last counts, ties by the largest id; of repeated
+    published scores the one with the largest id. ``origin`` says where a value comes from.
+    """
+    runs = forecasts.groupBy("run_id").agg(F.max("created_at").alias("created_at"), F.max("step").alias("steps"))
+    method = F.when(F.col("steps") == 1, "1step").otherwise("multistep")
+    new = (scorecard.where(F.col("metric").isin("smape", "mase", "mues", "moes", "muas", "moas") & F.col("value").isNotNull())
+           .join(runs, "run_id")
+           .groupBy(F.concat_ws("_", "metric", "model", method).alias("label"), F.concat("series_id", F.lit(".csv")).alias("series_file"))
+           .agg(F.max_by(F.struct("value"), F.struct("created_at", "run_id")).alias("new")))
+    old = published.groupBy("label", "series_file").agg(F.max_by(F.struct("value"), "score_id").alias("old"))
+    is_new = F.col("new").isNotNull()
+    return old.join(new, ["label", "series_file"], "full").select(
+        "label", "series_file", F.when(is_new, F.col("new.value")).otherwise(F.col("old.value")).alias("value"),
+        F.when(is_new, "new").otherwise("published").alias("origin"))
+
+
+def best_forecasts(fbo: DataFrame, resampled: DataFrame) -> DataFrame:
+    """The winning run's forecasts for times after each series' last actual value.
+
+    Runs of a series are compared by mean absolute error on the origins and steps that every
+    scored run of the series has; ties go to the smallest run id. Of forecasts for the same time
+    the one of the latest origin counts.
+    """
+    finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
+    rows = (fbo.groupBy("series_id", "run_id", "origin_ds", "step")
+            .agg(F.max_by(F.struct("fc_id", "model", "ds", "y", "yhat"), "fc_id").alias("r")).select("series_id", "run_id", "origin_ds", "step", "r.*"))
+    scored = rows.where(finite("y") & finite("yhat"))
+    n_runs = scored.select("series_id", "run_id").distinct().groupBy("series_id").agg(F.count("*").alias("n_runs"))
+    common = (scored.groupBy("series_id", "origin_ds", "step").agg(F.count("*").alias("n"))
+              .join(n_runs, "series_id").where("n = n_runs").select("series_id", "origin_ds", "step"))
+    winners = (scored.join(common, ["series_id", "origin_ds", "step"]).groupBy("series_id", "run_id")
+               .agg(F.avg(F.abs(F.col("yhat") - F.col("y"))).alias("mae"), F.count("*").alias("n_common"))
+               .groupBy("series_id").agg(F.min(F.struct("mae", "run_id", "n_common")).alias("w")).select("series_id", "w.*"))
+    last = resampled.where(F.col("y").isNotNull()).groupBy("series_id").agg(F.max("ds").alias("last_ds"))
+    ahead = rows.where(finite("yhat")).join(winners, ["series_id", "run_id"]).join(last, "series_id").where("ds > last_ds")
+    return (ahead.groupBy("series_id", "ds").agg(F.max_by(F.struct("run_id", "model", "origin_ds", "yhat", "mae", "n_common"), F.struct("origin_ds", "fc_id")).alias("f"))
+            .select("series_id", "ds", "f.*"))

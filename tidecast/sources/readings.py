@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.functions.timecols import finite_or_null, is_zoned_text, parse_ds_text
+from tidecast.functions.timecols import finite_or_null, is_zoned_text, parse_ds_text, trimmed
 
 CLEAN_COLUMNS = ["series_id", "ds", "y", "reading_id", "ingested_at"]
 QUARANTINE_COLUMNS = ["reading_id", "series_id", "ds_text", "reason"]
@@ -45,7 +45,7 @@ def _known_series(readings: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def _reason(ds: F.Column) -> F.Column:
-    t = F.trim(F.col("ds_text"))
+    t = trimmed("ds_text")
     return (F.when(F.col("series_id").isNull(), F.lit("null_series"))
             .when(~F.col("_known"), F.lit("unknown_series"))
             .when(F.col("ds_text").isNull() | (t == ""), F.lit("null_ds"))
