@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidecast.llm import (bpe, chat_format, decontamination, language_id, line_dedup, near_duplicates, quality_classifier,
-                          quality_rules, token_counts, warc)
+                          quality_rules, token_counts, warc, words)
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PIECES = os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -131,6 +131,18 @@ def test_near_duplicate_groups_equal_brute_force(spark, odd):
     assert got == group
 
 
+def test_words_are_hashed_alike_anywhere():
+    texts = [t for t in ODD if t is not None] + ["w" * (words.SPAN + 5) + " b\u3000w\x1fb\n" + "c " * words.SPAN + "b"]
+    known = {}
+    with np.errstate(over="ignore"):
+        for text in texts:
+            hashes, sizes = words.hash_words(text)
+            assert sizes.tolist() == [len(line.split()) for line in text.split("\n")]
+            for word, found in zip(text.split(), hashes.tolist(), strict=True):
+                assert known.setdefault(word, found) == found
+    assert len(set(known.values())) == len(known)
+
+
 def test_edit_distance():
     rng = random.Random(2)
     for _ in range(200):

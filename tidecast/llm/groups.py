@@ -14,13 +14,14 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidecast.session import checkpoint_root
+from tidecast.session import scratch_path
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """The rows written to the shared checkpoint folder, without the steps that made them."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """The rows written to a table in the shared scratch folder, without the steps that made them."""
+    path = scratch_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(pairs: DataFrame) -> DataFrame:
@@ -50,15 +51,15 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def shared_keys(keys: DataFrame) -> DataFrame:
-    """The rows of ``keys`` whose ``key`` occurs more than once, with the ``company`` of their item.
+def shared_keys(keys: DataFrame, traits: DataFrame) -> DataFrame:
+    """The rows of ``keys`` whose ``key`` occurs more than once, with the ``company`` and ``traits`` of their item.
 
     Company counts the items under all keys of an item. Of many copies of a text, each changed
     somewhere else, the original shares most keys with the others, so it has the most company.
     """
     popular = saved(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     shared = saved(keys.join(popular, "key"))
-    company = saved(shared.groupBy("id").agg(F.sum("n").alias("company")))
+    company = saved(shared.groupBy("id").agg(F.sum("n").alias("company")).join(traits, "id"))
     return saved(shared.drop("n").join(company, "id"))
 
 

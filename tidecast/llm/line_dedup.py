@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidecast.llm.groups import group_similar, saved, shared_keys, spread
-from tidecast.llm.memo import Memo
+from tidecast.llm.words import hash_words
 
 SIMILARITY = 0.8
 RADIUS = 3
@@ -27,38 +27,32 @@ BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]  # first bit and numb
 #: One word changed among fewer than this moves the fingerprint out of the radius.
 FUZZY_WORDS = 16
 
-_other = re.compile(r"[\W_]+")
-_digits = re.compile(r"\d")
-
-
-def normalized(word: str) -> str:
-    """Lower case without punctuation, every digit a zero."""
-    return _digits.sub("0", _other.sub("", word.lower()))
-
-
-def _hash_of(word: str) -> bytes:
-    plain = normalized(word)
-    return xxhash.xxh64_digest(plain) if plain else b""
+#: Characters whose lines are read at a time.
+AT_ONCE = 1_000_000
 
-
-_word_hashes = Memo(_hash_of, 400_000)
+_other = re.compile(r"[^\w\s]+|_+")
+_digits = re.compile(r"\d")
 
 
-def hashed_words(line: str) -> bytes:
-    """Eight bytes for every word of a line, after normalisation; none for mere punctuation."""
-    return b"".join(map(_word_hashes.__getitem__, line.split()))
+def normalized(text: str) -> str:
+    """Lower case without punctuation, every digit a zero; white space stays."""
+    return _digits.sub("0", _other.sub("", text.lower()))
 
 
-def fingerprints(lines: list[bytes]) -> np.ndarray:
-    """64-bit SimHash of each line of hashed words; every line must have one."""
-    size = np.fromiter(map(len, lines), np.int64, len(lines)) // 8
+def fingerprints(words: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """64-bit SimHash of lines of hashed words; ``size`` has the number of words of each, 1 at least."""
     starts = np.cumsum(size) - size
-    found = np.zeros(len(lines), np.int64)
+    found = np.zeros(len(size), np.int64)
     # Some lines at a time, since every word takes 64 counters for a while.
-    slices = np.flatnonzero(np.diff(starts // 20_000, prepend=-1)).tolist() + [len(lines)]
+    slices = np.flatnonzero(np.diff(starts // 20_000, prepend=-1)).tolist() + [len(size)]
     for a, b in zip(slices, slices[1:]):
-        bits = np.unpackbits(np.frombuffer(b"".join(lines[a:b]), np.uint8)).reshape(-1, 64)
-        ones = np.add.reduceat(bits, starts[a:b] - starts[a], axis=0, dtype=np.int32)
+        bits = np.unpackbits(words[starts[a] : starts[b - 1] + size[b - 1]].view(np.uint8)).view(np.uint64).reshape(-1, 8)
+        # Eight counters of a byte are added as one number, which holds for up to 255 words.
+        pieces = -(-size[a:b] // 255)
+        first = np.cumsum(pieces) - pieces
+        nth = np.arange(pieces.sum()) - np.repeat(first, pieces)
+        ones = np.add.reduceat(bits, np.repeat(starts[a:b] - starts[a], pieces) + 255 * nth, axis=0).view(np.uint8)
+        ones = np.add.reduceat(ones, first, axis=0, dtype=np.int64)
         found[a:b] = np.packbits(2 * ones > size[a:b, None], axis=1).view(np.int64)[:, 0]
     return found
 
@@ -68,21 +62,29 @@ def _read_lines(docs: DataFrame) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
     schema = f"id {kind}, pos int, line bigint, size int, bits bigint"
 
+    def describe(ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
+        words, size = hash_words(normalized("\n".join(texts)))
+        n_lines = np.array([text.count("\n") + 1 for text in texts])
+        rows = np.repeat(np.arange(len(texts)), n_lines)
+        places = np.arange(len(rows)) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
+        some = size > 0
+        size, ends, data = size[some], np.cumsum(size[some]).tolist(), memoryview(words).cast("B")
+        lines = [xxhash.xxh3_64_intdigest(data[8 * a : 8 * b]) for a, b in zip([0, *ends], ends)]
+        return pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(rows[some])), pa.array(places[some], pa.int32()), pa.array(np.array(lines, np.uint64).view(np.int64)),
+             pa.array(np.where(size >= FUZZY_WORDS, size, 0), pa.int32()), pa.array(fingerprints(words, size))],
+            ["id", "pos", "line", "size", "bits"])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                rows, places, lines = [], [], []
-                for row, text in enumerate(part.column(1)):
-                    for pos, line in enumerate(text.as_py().split("\n")):
-                        if words := hashed_words(line):
-                            rows.append(row), places.append(pos), lines.append(words)
-                if lines:
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(rows)), pa.array(places, pa.int32()),
-                         pa.array(np.array([xxhash.xxh3_64_intdigest(x) for x in lines], np.uint64).view(np.int64)),
-                         pa.array([len(x) // 8 if len(x) >= 8 * FUZZY_WORDS else 0 for x in lines], pa.int32()),
-                         pa.array(fingerprints(lines))], ["id", "pos", "line", "size", "bits"])
+        with np.errstate(over="ignore"):
+            for batch in batches:
+                first, texts, length = 0, [], 0
+                for row, text in enumerate(batch.column(1), 1):
+                    texts.append(text.as_py())
+                    length += len(texts[-1])
+                    if length > AT_ONCE or row == batch.num_rows:
+                        yield describe(batch.column(0).slice(first, row - first), texts)
+                        first, texts, length = row, [], 0
 
     return docs.mapInArrow(read, schema)
 
@@ -121,7 +123,7 @@ def _similar_lines(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Pairs whose edit distance is at most a fifth of the words of the longer line."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = zip(*([list(filter(None, map(normalized, t.as_py().split()))) for t in column] for column in batch.columns[2:]))
+            words = zip(*([normalized(t.as_py()).split() for t in column] for column in batch.columns[2:]))
             near = [edit_distance(x, y) <= (1 - SIMILARITY) * max(len(x), len(y)) for x, y in words]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(near, pa.bool_()))
 
@@ -142,8 +144,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = saved(_read_lines(rows))
     distinct = saved(lines.groupBy("line").agg(F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"),
                                                F.max("size").alias("size"), F.max("bits").alias("bits")))
-    keys = (distinct.where("size > 0").select(F.col("line").alias("id"), F.struct("size", "bits").alias("traits"),
-                                              F.explode(_block_keys(F.col("bits"))).alias("key")))
+    fuzzy = distinct.where("size > 0").select(F.col("line").alias("id"), F.struct("size", "bits").alias("traits"))
+    keys = fuzzy.select("id", F.explode(_block_keys(F.col("traits.bits"))).alias("key"))
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = saved(pairs)
@@ -152,7 +154,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         texts = saved(rows.join(places, "id").select("line", F.get(F.split("text", "\n"), "pos").alias("text")).dropDuplicates(["line"]))
         return _similar_lines(texts, pairs)
 
-    groups = group_similar(shared_keys(keys), _plausible, similar)
+    groups = group_similar(shared_keys(keys, fuzzy), _plausible, similar)
     grouped = saved(distinct.join(groups, distinct["line"] == groups["id"], "left")
                     .select("line", "first", "n", F.coalesce("component", "line").alias("group"), F.col("component").isNotNull().alias("fuzzy")))
     firsts = grouped.where("fuzzy").groupBy("group").agg(F.min("first").alias("stays"))

@@ -16,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidecast.llm.groups import group_similar, saved, shared_keys, spread
 from tidecast.llm.memo import Memo
+from tidecast.llm.words import hash_words, mix
 
 WINDOW = 5
 SIMILARITY = 0.8
@@ -28,26 +28,17 @@ SIMILARITY = 0.8
 BANDS, ROWS = 26, 6
 #: Coordinates of the longer signature for texts that need a closer look.
 CLOSER = 1024
+#: Darts thrown together, which bounds memory.
+DARTS_AT_ONCE = 500_000
 
-_hash_of_word = Memo(xxhash.xxh64_intdigest, 400_000)
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # any large odd number
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spreads the bits of 64-bit numbers."""
-    x = x * np.uint64(0xD6E8FEB86659FD93)
-    x ^= x >> np.uint64(32)
-    x *= np.uint64(0xD6E8FEB86659FD93)
-    x ^= x >> np.uint64(32)
-    return x
-
-
 def windows(text: str | None) -> np.ndarray:
     """Sorted hashes of all five-word windows; a shorter text is one window, one without words has none."""
-    words = (text or "").lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    h = np.fromiter(map(_hash_of_word.__getitem__, words), np.uint64, len(words))
+    h, _ = hash_words((text or "").lower())
+    if not len(h):
+        return h
     size = min(WINDOW, len(h))
     found = np.zeros(len(h) - size + 1, np.uint64)
     for k in range(size):
@@ -64,36 +55,41 @@ def units_of_weight(found: np.ndarray) -> np.ndarray:
     places = np.arange(len(found))
     nth = places - np.maximum.accumulate(np.where(first, places, 0)) + 1
     counted = nth & (nth - 1) == 0
-    return _mix(found[counted] + nth[counted].astype(np.uint64) * _STEP)
-
-
-def signature(units: np.ndarray, size: int) -> np.ndarray:
-    """The dart of lowest rank at each of ``size`` coordinates."""
-    limit = size * (np.log(size) + 2) / len(units)
-    while True:
-        kept, ranks = [], []
-        state, rank = units, np.zeros(len(units))
-        while len(state):  # ranks of one region's darts: a Poisson process
-            state = _mix(state + _STEP)
-            rank = rank - np.log((state >> np.uint64(11)) * 2.0**-53 + 2.0**-54)
-            below = np.flatnonzero(rank < limit)
-            state, rank = state[below], rank[below]
-            kept.append(state), ranks.append(rank)
-        darts, rank = np.concatenate(kept), np.concatenate(ranks)
-        order = np.argsort(rank)[::-1]
-        lowest = np.zeros(size, np.uint64)
-        place = _mix(darts ^ _STEP) % np.uint64(size)
-        lowest[place[order]] = darts[order]  # of equal places the last one, of lowest rank, stays
-        if lowest.all():
-            return lowest
-        limit *= 2
+    return mix(found[counted] + nth[counted].astype(np.uint64) * _STEP)
+
+
+def signatures(texts: list[np.ndarray], size: int) -> np.ndarray:
+    """The dart of lowest rank at each of ``size`` coordinates; a row for every text's units, of which there must be some."""
+    lowest = np.zeros((len(texts), size), np.uint64)
+    length = np.fromiter(map(len, texts), np.int64, len(texts))
+    limit = size * (np.log(size) + 2) / np.maximum(length, 1)
+    left = np.arange(len(texts))
+    while len(left):
+        darts_before = np.cumsum(length[left] + 10 * size)
+        for part in np.split(left, np.flatnonzero(np.diff(darts_before // DARTS_AT_ONCE)) + 1):
+            kept, ranks, owners = [], [], []
+            state, owner = np.concatenate([texts[k] for k in part]), np.repeat(part, length[part])
+            rank = np.zeros(len(state))
+            while len(state):  # ranks of one region's darts: a Poisson process
+                state = mix(state + _STEP)
+                rank = rank - np.log((state >> np.uint64(11)) * 2.0**-53 + 2.0**-54)
+                below = np.flatnonzero(rank < limit[owner])
+                state, rank, owner = state[below], rank[below], owner[below]
+                kept.append(state), ranks.append(rank), owners.append(owner)
+            order = np.argsort(np.concatenate(ranks))[::-1]
+            darts = np.concatenate(kept)[order]
+            # Of equal places the last one, of lowest rank, stays.
+            lowest[np.concatenate(owners)[order], mix(darts ^ _STEP) % np.uint64(size)] = darts
+        left = left[(lowest[left] == 0).any(axis=1)]
+        limit[left] *= 2
+    return lowest
 
 
 def band_keys(kept: np.ndarray) -> np.ndarray:
     """A key for each band of a signature."""
     parts, key = kept.reshape(BANDS, ROWS), np.arange(BANDS, dtype=np.uint64)
     for k in range(ROWS):
-        key = _mix(key * _STEP + parts[:, k])
+        key = mix(key * _STEP + parts[:, k])
     return key.view(np.int64)
 
 
@@ -145,7 +141,7 @@ def _closer_traits(texts: DataFrame) -> DataFrame:
                 units = [units_of_weight(windows(t.as_py())) for t in batch.column(1)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(map(len, units), pa.int32()),
-                     pa.array([low_bits(signature(u, CLOSER)) for u in units], pa.list_(pa.int64()))], ["id", "size", "bits"])
+                     pa.array([low_bits(x) for x in signatures(units, CLOSER)], pa.list_(pa.int64()))], ["id", "size", "bits"])
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.select("id", "text").mapInArrow(sign, f"id {kind}, size int, bits array<bigint>").select("id", F.struct("size", "bits").alias("traits"))
@@ -167,7 +163,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         with np.errstate(over="ignore"):
             for batch in batches:
                 units = [units_of_weight(windows(t.as_py())) for t in batch.column(2)]
-                kept = [signature(u, BANDS * ROWS) if len(u) else none for u in units]
+                thrown = iter(signatures([u for u in units if len(u)], BANDS * ROWS))
+                kept = [next(thrown) if len(u) else none for u in units]
                 keys, bits = ([f(k) if len(k) else none for k in kept] for f in (band_keys, low_bits))
                 longs = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(keys, longs),
@@ -177,8 +174,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     signed = saved(rows.select("id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest"), "text").mapInArrow(sign, schema))
     # Equal texts are one item, known by its smallest id.
     items = saved(signed.groupBy("digest").agg(F.min(F.struct("id", "keys", "size", "bits")).alias("i")).select("digest", "i.*"))
-    keys = items.select("id", F.explode("keys").alias("key"), F.struct("size", "bits").alias("traits"))
-    keys = shared_keys(keys)
+    keys = shared_keys(items.select("id", F.explode("keys").alias("key")), items.select("id", F.struct("size", "bits").alias("traits")))
     texts = saved(rows.join(keys.select("id").distinct(), "id", "left_semi"))
     groups = group_similar(keys, _plausible, lambda pairs: _similar_texts(texts, pairs),
                            lambda ids: _closer_traits(texts.join(ids, "id")))
