@@ -1,11 +1,12 @@
 """Groups of similar items, found through shared keys without comparing everything.
 
 Similar items share at least one of their keys with high probability, so only items under a
-common key can belong together. Under a popular key that would still be a quadratic number of
-pairs. Most of them are needless: if two items both resemble a third, they are in one group
-whether or not they resemble each other. So all items under a key are first compared with the
-most central one; only pairs that are still in different groups after that are compared one
-by one. No link is lost, and no task sees a whole group at once.
+common key can belong together. The few items under a rare key are paired directly. Under a
+popular key that would be a quadratic number of pairs, most of them needless: if two items both
+resemble a third, they are in one group whether or not they resemble each other. So all items
+under such a key are first compared with the most central one; only pairs that are still in
+different groups after that are compared one by one. No link is lost, and no task sees a whole
+group at once.
 """
 
 from __future__ import annotations
@@ -52,35 +53,38 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def shared_keys(keys: DataFrame, traits: DataFrame) -> DataFrame:
-    """The rows of ``keys`` whose ``key`` occurs more than once, with the ``company`` and ``traits`` of their item.
-
-    Company counts the items under all keys of an item. Of many copies of a text, each changed
-    somewhere else, the original shares most keys with the others, so it has the most company.
-    """
+    """The rows of ``keys`` whose ``key`` occurs more than once, ``n`` times, with the ``traits`` of their item."""
     popular = saved(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    shared = saved(keys.join(popular, "key"))
-    company = saved(shared.groupBy("id").agg(F.sum("n").alias("company")).join(traits, "id"))
-    return saved(shared.drop("n").join(company, "id"))
+    return saved(keys.join(popular, "key").join(traits, "id"))
 
 
 def group_similar(keys: DataFrame, plausible: Callable[[Column, Column], Column], similar: Callable[[DataFrame], DataFrame],
-                  refine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                  refine: Callable[[DataFrame], DataFrame] | None = None, few: int = 4) -> DataFrame:
     """Connected groups of items that share a key and are similar.
 
-    ``keys`` is a result of `shared_keys`, with the ``traits`` of each item. ``plausible`` says from
-    the traits of two items, within the join that pairs them, whether they can be similar.
-    ``similar`` takes the pairs ``a`` and ``b`` that are left and returns those that are. Before
-    pairs are compared one by one, ``refine`` may replace the traits of the items that still
-    matter (column ``id``) by more telling ones. Returns ``id`` and ``component``, the smallest id
-    of the group, for every item that has a link; others stand alone.
+    ``keys`` is a result of `shared_keys`. ``plausible`` says from the traits of two items, within
+    the join that pairs them, whether they can be similar. ``similar`` takes the pairs ``a`` and
+    ``b`` that are left and returns those that are. Up to ``few`` items under a key are paired
+    directly, which changes the cost but not the groups. Before pairs under popular keys are
+    compared one by one, ``refine`` may replace the traits of the items that still matter (column
+    ``id``) by more telling ones. Returns ``id`` and ``component``, the smallest id of the group,
+    for every item that has a link; others stand alone.
     """
     def links(pairs: DataFrame) -> DataFrame:
         pairs = pairs.where(plausible(F.col("traits"), F.col("others"))).select(F.col("id").alias("a"), "b").distinct()
         return saved(similar(pairs).select("a", "b"))
 
+    rare = keys.where(F.col("n") <= few).select("key", "id", "traits")
+    direct = rare.join(rare.select("key", F.col("id").alias("b"), F.col("traits").alias("others")), "key").where("id < b")
+    # Of many copies of a text, each changed somewhere else, the original shares most keys with
+    # the others, so it has the most company: items under all its keys.
+    keys = keys.where(F.col("n") > few)
+    company = saved(keys.groupBy("id").agg(F.sum("n").alias("company")))
+    keys = saved(keys.drop("n").join(company, "id"))
     central = saved(keys.groupBy("key").agg(F.max_by(F.struct("id", "traits"), F.struct("company", "id")).alias("c"))
                     .select("key", F.col("c.id").alias("b"), F.col("c.traits").alias("others")))
-    found = links(keys.join(central, "key").where("id <> b"))
+    starred = keys.join(central, "key").where("id <> b")
+    found = links(direct.unionByName(starred.select(direct.columns)))
     labels = connected_components(found)
 
     known = saved(keys.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))

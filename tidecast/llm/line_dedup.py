@@ -154,7 +154,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         texts = saved(rows.join(places, "id").select("line", F.get(F.split("text", "\n"), "pos").alias("text")).dropDuplicates(["line"]))
         return _similar_lines(texts, pairs)
 
-    groups = group_similar(shared_keys(keys, fuzzy), _plausible, similar)
+    groups = group_similar(shared_keys(keys, fuzzy), _plausible, similar, few=64)
     grouped = saved(distinct.join(groups, distinct["line"] == groups["id"], "left")
                     .select("line", "first", "n", F.coalesce("component", "line").alias("group"), F.col("component").isNotNull().alias("fuzzy")))
     firsts = grouped.where("fuzzy").groupBy("group").agg(F.min("first").alias("stays"))
