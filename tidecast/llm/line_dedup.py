@@ -3,8 +3,9 @@
 Lines are normalised (lower case, digits alike, no punctuation), so many repeats are equal and
 collapse at once. The others get a SimHash of their words: lines that differ little have
 fingerprints that differ in few bits. If at most three of 64 bits differ, at least two of five
-blocks are equal, so lines that share any two blocks are candidates; their edit similarity
-decides. Of each connected group the first occurrence stays.
+blocks are equal, so lines that share any two blocks are candidates. Most pairs that differ in a
+few bits more share two blocks as well and are candidates too; edit similarity decides. Of each
+connected group the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidecast.llm.groups import group_similar, saved, shared_keys, spread
-from tidecast.llm.words import hash_words
+from tidecast.llm.words import hash_words, mix
 
 SIMILARITY = 0.8
-RADIUS = 3
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]  # first bit and number of bits
-#: One word changed among fewer than this moves the fingerprint out of the radius.
+#: Fingerprints of unrelated lines that share two blocks seldom differ in so few bits.
+DISTANCE = 10
+#: One word changed among fewer than this changes too much of the fingerprint.
 FUZZY_WORDS = 16
 
 #: Characters whose lines are read at a time.
@@ -39,14 +41,30 @@ def normalized(text: str) -> str:
     return _digits.sub("0", _other.sub("", text.lower()))
 
 
+def _repeats_apart(words: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Another hash for every further occurrence of a word in its line, up to 65,536 lines at a time."""
+    order = np.argsort(np.repeat(np.arange(len(size), dtype=np.uint64), size) << np.uint64(48) | words >> np.uint64(16))
+    ordered, line = words[order], np.repeat(np.arange(len(size)), size)
+    places = np.arange(len(words))
+    new = np.r_[True, (ordered[1:] != ordered[:-1]) | (line[1:] != line[:-1])]
+    nth = places - np.maximum.accumulate(np.where(new, places, 0))
+    again = nth > 0
+    ordered[again] = mix(ordered[again] + nth[again].astype(np.uint64))
+    return ordered
+
+
 def fingerprints(words: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """64-bit SimHash of lines of hashed words; ``size`` has the number of words of each, 1 at least."""
+    """64-bit SimHash of lines of hashed words; ``size`` has the number of words of each, 1 at least.
+
+    Occurrences of a word count apart, or else frequent words would make all lines of a language alike.
+    """
     starts = np.cumsum(size) - size
     found = np.zeros(len(size), np.int64)
     # Some lines at a time, since every word takes 64 counters for a while.
     slices = np.flatnonzero(np.diff(starts // 20_000, prepend=-1)).tolist() + [len(size)]
     for a, b in zip(slices, slices[1:]):
-        bits = np.unpackbits(words[starts[a] : starts[b - 1] + size[b - 1]].view(np.uint8)).view(np.uint64).reshape(-1, 8)
+        apart = _repeats_apart(words[starts[a] : starts[b - 1] + size[b - 1]], size[a:b])
+        bits = np.unpackbits(apart.view(np.uint8)).view(np.uint64).reshape(-1, 8)
         # Eight counters of a byte are added as one number, which holds for up to 255 words.
         pieces = -(-size[a:b] // 255)
         first = np.cumsum(pieces) - pieces
@@ -96,12 +114,16 @@ def _block_keys(bits: Column) -> Column:
 
 
 def _plausible(a: Column, b: Column) -> Column:
-    return ((F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= RADIUS)
+    return ((F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= DISTANCE)
             & (F.least(a["size"], b["size"]) >= SIMILARITY * F.greatest(a["size"], b["size"])))
 
 
 def edit_distance(a: list[str], b: list[str]) -> int:
     """Fewest words to insert, delete or replace; a column of the table at a time, as bits of two numbers."""
+    same = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    a, b = a[same:], b[same:]
+    same = next((k for k, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
+    a, b = a[: len(a) - same], b[: len(b) - same]
     if not a or not b:
         return len(a) + len(b)
     places: dict[str, int] = {}
@@ -119,11 +141,20 @@ def edit_distance(a: list[str], b: list[str]) -> int:
     return distance
 
 
+def _normal_lines(texts: DataFrame) -> DataFrame:
+    """The columns ``line`` and ``text``, with normalised texts."""
+    def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([normalized(t.as_py()) for t in batch.column(1)], pa.string())], ["line", "text"])
+
+    return texts.mapInArrow(normalize, "line bigint, text string")
+
+
 def _similar_lines(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Pairs whose edit distance is at most a fifth of the words of the longer line."""
+    """Pairs whose normalised ``texts`` have an edit distance of at most a fifth of the words of the longer one."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = zip(*([normalized(t.as_py()).split() for t in column] for column in batch.columns[2:]))
+            words = zip(*([t.as_py().split() for t in column] for column in batch.columns[2:]))
             near = [edit_distance(x, y) <= (1 - SIMILARITY) * max(len(x), len(y)) for x, y in words]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(near, pa.bool_()))
 
@@ -151,7 +182,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         pairs = saved(pairs)
         wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
         places = saved(distinct.join(wanted, "line").select("line", "first.id", "first.pos"))
-        texts = saved(rows.join(places, "id").select("line", F.get(F.split("text", "\n"), "pos").alias("text")).dropDuplicates(["line"]))
+        found = rows.join(places, "id").select("line", F.get(F.split("text", "\n"), "pos").alias("text")).dropDuplicates(["line"])
+        texts = saved(_normal_lines(found))
         return _similar_lines(texts, pairs)
 
     groups = group_similar(shared_keys(keys, fuzzy), _plausible, similar, few=64)
