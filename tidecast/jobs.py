@@ -22,6 +22,7 @@ from tidecast.operators import holidays as hol
 from tidecast.operators import models as mdl
 from tidecast.operators import networks as nn
 from tidecast.operators import predict as pred
+from tidecast.operators import recovery as rec
 from tidecast.operators import splits as sp
 from tidecast.operators import windows as win
 from tidecast.operators import prepare as prep
@@ -745,25 +746,31 @@ def forecast_quantile_attention(spark: SparkSession, data_dir: str) -> DataFrame
     return _from_last_row(spark, data_dir, "tft", epochs=20, lr=0.01, hidden_size=32)
 
 
+def weight_recovery_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far lag weights fitted to simulated series are from the weights that made them."""
+    t = Source(spark, data_dir).t
+    return rec.weight_recovery_error(t.ar_readings, t.series_true_ar_weights)
+
+
 # -- holidays -------------------------------------------------------------------------
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named public holidays per registered country for every year the readings touch."""
     s = Source(spark, data_dir)
     years = hol.series_country_years(s.clean(), s.registry).select("country", "year").distinct()
-    return hol.holiday_calendar(years)
+    return hol.holiday_calendar(years, s.t.holiday_rules)
 
 
 def attach_holidays(spark: SparkSession, data_dir: str, lower_window: int = 0, upper_window: int = 0) -> DataFrame:
     """Holiday flags of each prepared row of series with a country, per window offset."""
     s = Source(spark, data_dir)
-    return hol.attach_holidays(s.prepared(0), s.registry, lower_window, upper_window)
+    return hol.attach_holidays(s.prepared(0), s.registry, s.t.holiday_rules, lower_window, upper_window)
 
 
 def holiday_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holiday names per series over the years of its training rows."""
     s = Source(spark, data_dir)
-    return hol.holiday_vocabulary(s.prepared(0), s.registry)
+    return hol.holiday_vocabulary(s.prepared(0), s.registry, s.t.holiday_rules)
 
 
 # -- penalised fits, histories and sequence windows --------------------------------------

@@ -1,123 +1,17 @@
-"""Public holiday calendars as data, expanded for any years with Spark.
-
-Holidays are written as rule rows of five kinds — fixed date, n-th weekday
-of a month, offset from Western Easter, date of the tabular Islamic calendar,
-and listed dates — and expanded for ``(country, year)`` pairs with column
-arithmetic, so a calendar for any span of years is one small Spark job.
-Countries whose calendars need lunisolar dates (ID, MY, VN, TH, CN, KR) have no
-date source here; they are reported as unsupported rather than given a partial
-calendar.
+"""Public holiday calendars, expanded from a table of rules for any years.
+
+A rule names a holiday of a country by a fixed date, the n-th weekday of a month, the distance
+from Western Easter, a date of the tabular Islamic calendar, or a listed date. Calendars are
+column arithmetic on rules joined to years, so new countries and holidays are new rows only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.operators import features as feat
 
-# Fixed-date holidays: (country, holiday, month, day, first year, last year).
-FIXED = [
-    ("BR", "New Year's Day", 1, 1, None, None),
-    ("BR", "Tiradentes", 4, 21, None, None),
-    ("BR", "Worker's Day", 5, 1, None, None),
-    ("BR", "Independence Day", 9, 7, None, None),
-    ("BR", "Our Lady of the Apparition", 10, 12, None, None),
-    ("BR", "All Souls' Day", 11, 2, None, None),
-    ("BR", "Republic Proclamation Day", 11, 15, None, None),
-    ("BR", "Christmas", 12, 25, None, None),
-    ("IN", "New Year's Day", 1, 1, None, None),
-    ("IN", "Republic Day", 1, 26, None, None),
-    ("IN", "Independence Day", 8, 15, None, None),
-    ("IN", "Fest of St. Theresa of Calcutta", 9, 5, None, None),
-    ("IN", "Feast of the Blessed Virgin", 9, 8, None, None),
-    ("IN", "Gandhi Jayanti", 10, 2, None, None),
-    ("IN", "All Saints Day", 11, 1, None, None),
-    ("IN", "All Souls Day", 11, 2, None, None),
-    ("IN", "Christmas Day", 12, 25, None, None),
-    ("IN", "Boxing Day", 12, 26, None, None),
-    ("IN", "Feast of Holy Family", 12, 30, None, None),
-    ("TU", "New Year's Day", 1, 1, None, None),
-    ("TU", "National Sovereignty and Children's Day", 4, 23, None, None),
-    ("TU", "Labor Day", 5, 1, None, None),
-    ("TU", "Commemoration of Atatürk, Youth and Sports Day", 5, 19, None, None),
-    ("TU", "Democracy and National Unity Day", 7, 15, None, None),
-    ("TU", "Victory Day", 8, 30, None, None),
-    ("TU", "Republic Day", 10, 29, None, None),
-    ("PK", "Kashmir Solidarity Day", 2, 5, None, None),
-    ("PK", "Pakistan Day", 3, 23, None, None),
-    ("PK", "Labor Day", 5, 1, None, None),
-    ("PK", "Independence Day", 8, 14, None, None),
-    ("PK", "Defence Day", 9, 6, None, None),
-    ("PK", "Death Anniversary of Quaid-e-Azam", 9, 11, None, None),
-    ("PK", "Iqbal Day", 11, 9, None, None),
-    ("PK", "Christmas Day", 12, 25, None, None),
-    ("US", "New Year's Day", 1, 1, None, None),
-    ("US", "Juneteenth National Independence Day", 6, 19, 2021, None),
-    ("US", "Independence Day", 7, 4, None, None),
-    ("US", "Veterans Day", 11, 11, None, None),
-    ("US", "Christmas Day", 12, 25, None, None),
-]
-
-# US federal holidays on fixed dates move to the nearest weekday when they fall
-# on a weekend (Saturday to Friday, Sunday to Monday), named "<holiday> (Observed)".
-OBSERVED_COUNTRIES = ("US",)
-
-# N-th weekday of a month: (country, holiday, month, weekday 1=Sunday..7=Saturday,
-# n with -1 for the last, first year).
-NTH_WEEKDAY = [
-    ("US", "Martin Luther King Jr. Day", 1, 2, 3, 1986),
-    ("US", "Washington's Birthday", 2, 2, 3, None),
-    ("US", "Memorial Day", 5, 2, -1, None),
-    ("US", "Labor Day", 9, 2, 1, None),
-    ("US", "Columbus Day", 10, 2, 2, None),
-    ("US", "Thanksgiving", 11, 5, 4, None),
-]
-
-# Days relative to Western Easter Sunday: (country, holiday, offset in days).
-EASTER = [
-    ("IN", "Palm Sunday", -7),
-    ("IN", "Maundy Thursday", -3),
-    ("IN", "Good Friday", -2),
-    ("IN", "Easter Sunday", 0),
-    ("IN", "Feast of Pentecost", 49),
-]
-
-# Dates of the tabular Islamic calendar: (country, holiday, month, day, shift in days).
-ISLAMIC = [
-    ("IN", "Day of Ashura", 1, 10, 0),
-    ("IN", "Mawlid", 3, 12, 0),
-    ("IN", "Eid al-Fitr", 10, 1, 0),
-    ("IN", "Eid al-Fitr", 10, 2, 0),
-    ("IN", "Feast of the Sacrifice", 12, 10, 0),
-    ("TU", "Eid al-Fitr", 10, 1, -1),
-    ("TU", "Feast of the Sacrifice", 12, 10, 0),
-    ("PK", "Day of Ashura", 1, 10, 0),
-    ("PK", "Day of Ashura", 1, 11, 0),
-    ("PK", "Mawlid", 3, 12, 0),
-    ("PK", "Shab e Mairaj", 7, 27, 0),
-    ("PK", "Eid al-Fitr", 10, 1, 0),
-    ("PK", "Eid al-Fitr", 10, 2, 0),
-    ("PK", "Eid al-Fitr", 10, 3, 0),
-    ("PK", "Feast of the Sacrifice", 12, 10, 0),
-    ("PK", "Feast of the Sacrifice", 12, 11, 0),
-    ("PK", "Feast of the Sacrifice", 12, 12, 0),
-]
-
-# Listed dates of Diwali and Holi in India, 2010 to 2030: (year, Diwali, Holi).
-INDIA_LISTED = [
-    (2010, "12-05", "02-28"), (2011, "10-26", "03-19"), (2012, "11-13", "03-08"), (2013, "11-03", "03-26"),
-    (2014, "10-23", "03-17"), (2015, "11-11", "03-06"), (2016, "10-30", "03-24"), (2017, "10-19", "03-13"),
-    (2018, "11-07", "03-02"), (2019, "10-27", "03-21"), (2020, "11-14", "03-09"), (2021, "11-04", "03-28"),
-    (2022, "10-24", "03-18"), (2023, "10-12", "03-07"), (2024, "11-01", "03-25"), (2025, "10-21", "03-14"),
-    (2026, "11-08", "03-03"), (2027, "10-29", "03-22"), (2028, "10-17", "03-11"), (2029, "11-05", "02-28"),
-    (2030, "10-26", "03-19"),
-]
-
-LUNISOLAR_COUNTRIES = ("ID", "MY", "VN", "TH", "CN", "KR")
-SUPPORTED = ("BR", "IN", "TU", "PK", "US")
-ALIASES = {"TR": "TU"}
-
 
 def _easter(year: Column) -> Column:
     """Western Easter Sunday of ``year`` (anonymous Gregorian computus)."""
@@ -138,65 +32,52 @@ def _easter(year: Column) -> Column:
     return F.make_date(year.cast("int"), month.cast("int"), day.cast("int"))
 
 
-def _islamic_to_date(iy: Column, month: Column, day: Column) -> Column:
-    """Gregorian date of a tabular Islamic date (days since 1970-01-01 by the arithmetic rule)."""
-    unix_day = (day + F.ceil(29.5 * (month - 1)) + 354 * (iy - 1) + F.floor((3 + 11 * iy) / 30) - 492149)
+def _islamic_to_date(year: Column, month: Column, day: Column) -> Column:
+    """Gregorian date of a tabular Islamic date."""
+    unix_day = day + F.ceil(29.5 * (month - 1)) + 354 * (year - 1) + F.floor((3 + 11 * year) / 30) - 492149
     return F.date_add(F.lit("1970-01-01").cast("date"), unix_day.cast("int"))
 
 
-def _nth_weekday(year: Column, month: Column, weekday: Column, n: Column) -> Column:
-    first = F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
-    first_hit = F.date_add(first, ((weekday - F.dayofweek(first) + 7) % 7).cast("int"))
+def _islamic_dates(year: Column, month: Column, day: Column) -> Column:
+    """All dates in the Gregorian ``year`` of a day of the Islamic calendar: none, one or two."""
+    near = F.floor((year - 622) * 33 / 32).cast("int")
+    dates = F.transform(F.sequence(near - 1, near + 2), lambda y: F.when(
+        _islamic_to_date(y, month, day) < F.when(month < 12, _islamic_to_date(y, month + 1, F.lit(1))).otherwise(
+            _islamic_to_date(y + 1, F.lit(1), F.lit(1))), _islamic_to_date(y, month, day)))
+    return F.filter(dates, lambda d: F.year(d) == year)
+
+
+def _fixed_date(first: Column, day: Column) -> Column:
+    """The ``day`` of the month that starts at ``first``; null if the month lacks it."""
+    return F.when(day <= F.dayofmonth(F.last_day(first)), F.date_add(first, day - 1))
+
+
+def _nth_weekday(first: Column, weekday: Column, nth: Column) -> Column:
+    """The ``nth`` ``weekday`` (1 is Monday) of the month that starts at ``first``, -1 for the last; null if there is none."""
+    day = F.pmod(weekday - 1 - F.weekday(first), F.lit(7)) + 1 + 7 * (nth - 1)
     last = F.last_day(first)
-    last_hit = F.date_sub(last, ((F.dayofweek(last) - weekday + 7) % 7).cast("int"))
-    return F.when(n > 0, F.date_add(first_hit, ((n - 1) * 7).cast("int"))).otherwise(last_hit)
-
-
-def holiday_calendar(country_years: DataFrame) -> DataFrame:
-    """``country, ds, holiday`` for every supported ``(country, year)`` pair given."""
-    spark: SparkSession = country_years.sparkSession
-    cy = (country_years.select(F.coalesce(*[F.when(F.col("country") == k, F.lit(v)) for k, v in ALIASES.items()],
-                                          F.col("country")).alias("country"), F.col("year").cast("int").alias("year"))
-          .where(F.col("country").isin(*SUPPORTED)).distinct())
-    y = F.col("year")
-    fixed = (spark.createDataFrame(FIXED, "country string, holiday string, month int, day int, y0 int, y1 int")
-             .join(cy, "country")
-             .where((F.col("y0").isNull() | (y >= F.col("y0"))) & (F.col("y1").isNull() | (y <= F.col("y1"))))
-             .select("country", "holiday", F.make_date(y, F.col("month"), F.col("day")).alias("d")))
-    dow = F.dayofweek("d")
-    observed = (fixed.where(F.col("country").isin(*OBSERVED_COUNTRIES) & dow.isin(1, 7))
-                .select("country", F.concat(F.col("holiday"), F.lit(" (Observed)")).alias("holiday"),
-                        F.when(dow == 7, F.date_sub("d", 1)).otherwise(F.date_add("d", 1)).alias("d")))
-    nth = (spark.createDataFrame(NTH_WEEKDAY, "country string, holiday string, month int, weekday int, n int, y0 int")
-           .join(cy, "country").where(F.col("y0").isNull() | (y >= F.col("y0")))
-           .select("country", "holiday", _nth_weekday(y, F.col("month"), F.col("weekday"), F.col("n")).alias("d")))
-    easter = (spark.createDataFrame(EASTER, "country string, holiday string, offset int").join(cy, "country")
-              .select("country", "holiday", F.date_add(_easter(y), F.col("offset")).alias("d")))
-    # Every Islamic year that can overlap the Gregorian year; keep the dates inside it.
-    iy0 = F.floor((y - 622) * 33 / 32).cast("int")
-    islamic = (spark.createDataFrame(ISLAMIC, "country string, holiday string, month int, day int, shift int")
-               .join(cy, "country")
-               .select("country", "holiday", "year", "month", "day", "shift",
-                       F.explode(F.sequence(iy0 - 1, iy0 + 2)).alias("iy"))
-               .select("country", "holiday", "year",
-                       F.date_add(_islamic_to_date(F.col("iy"), F.col("month"), F.col("day")), F.col("shift")).alias("d"))
-               .where(F.year("d") == F.col("year")).drop("year"))
-    listed_rows = [("IN", "Diwali", f"{yr}-{dw}") for yr, dw, _ in INDIA_LISTED] + \
-                  [("IN", "Holi", f"{yr}-{ho}") for yr, _, ho in INDIA_LISTED]
-    listed = (spark.createDataFrame(listed_rows, "country string, holiday string, d string")
-              .withColumn("d", F.col("d").cast("date")).withColumn("year", F.year("d"))
-              .join(cy, ["country", "year"], "left_semi").drop("year"))
-    out = fixed.unionByName(observed).unionByName(nth).unionByName(easter).unionByName(islamic).unionByName(listed)
-    return out.select("country", F.col("d").cast("timestamp_ntz").alias("ds"), "holiday").distinct()
-
-
-def unsupported_countries(registry: DataFrame) -> DataFrame:
-    """Registered countries without a calendar here, with the reason."""
-    c = registry.select("country").where(F.col("country").isNotNull()).distinct()
-    code = F.coalesce(*[F.when(F.col("country") == k, F.lit(v)) for k, v in ALIASES.items()], F.col("country"))
-    return (c.where(~code.isin(*SUPPORTED))
-            .select("country", F.when(code.isin(*LUNISOLAR_COUNTRIES), F.lit("needs lunisolar dates"))
-                    .otherwise(F.lit("unknown country")).alias("reason")))
+    return F.when(nth > 0, _fixed_date(first, day)).otherwise(
+        F.date_sub(last, F.pmod(F.weekday(last) - (weekday - 1), F.lit(7))))
+
+
+def holiday_calendar(country_years: DataFrame, rules: DataFrame) -> DataFrame:
+    """``country, ds, holiday`` for every ``(country, year)`` pair given.
+
+    A rule's first and last year bound the year of its date before the ``shift``.
+    """
+    wanted = country_years.select("country", F.col("year").cast("int").alias("wanted")).distinct()
+    # A shift can carry a date over the turn of the year.
+    dated = rules.join(wanted, "country").withColumn("year", F.explode(F.sequence(F.col("wanted") - 1, F.col("wanted") + 1)))
+    year, kind, first = F.col("year"), F.col("kind"), F.make_date("year", "month", F.lit(1))
+    dates = (F.when(kind == "fixed", F.array(_fixed_date(first, F.col("day"))))
+             .when(kind == "weekday", F.array(_nth_weekday(first, F.col("weekday"), F.col("nth"))))
+             .when(kind == "easter", F.array(_easter(year)))
+             .when(kind == "islamic", _islamic_dates(year, F.col("month"), F.col("day")))
+             .when((kind == "listed") & (F.year("on_date") == year), F.array("on_date")))
+    holds = (year >= F.coalesce("first_year", year)) & (year <= F.coalesce("last_year", year))
+    return (dated.where(holds).select("country", "holiday", "wanted", "shift", F.explode(dates).alias("d"))
+            .withColumn("d", F.date_add("d", F.coalesce("shift", F.lit(0)))).where(F.year("d") == F.col("wanted"))
+            .select("country", F.col("d").cast("timestamp_ntz").alias("ds"), "holiday").distinct())
 
 
 def series_country_years(rows: DataFrame, registry: DataFrame) -> DataFrame:
@@ -205,30 +86,21 @@ def series_country_years(rows: DataFrame, registry: DataFrame) -> DataFrame:
             .join(registry.where(F.col("country").isNotNull()).select("series_id", "country"), "series_id"))
 
 
-def holiday_vocabulary(rows: DataFrame, registry: DataFrame) -> DataFrame:
+def holiday_vocabulary(rows: DataFrame, registry: DataFrame, rules: DataFrame) -> DataFrame:
     """``series_id, country, holiday``: names in its country's calendar over the years of its rows."""
-    scy = series_country_years(rows, registry)
-    cal = holiday_calendar(scy.select("country", "year").distinct())
-    code = F.coalesce(*[F.when(F.col("country") == k, F.lit(v)) for k, v in ALIASES.items()], F.col("country"))
-    return (scy.withColumn("country", code)
-            .join(cal.withColumn("year", F.year("ds")), ["country", "year"])
-            .select("series_id", "country", "holiday").distinct())
+    years = series_country_years(rows, registry)
+    calendar = holiday_calendar(years, rules).withColumn("year", F.year("ds"))
+    return years.join(calendar, ["country", "year"]).select("series_id", "country", "holiday").distinct()
 
 
-def attach_holidays(rows: DataFrame, registry: DataFrame, lower_window: int = 0, upper_window: int = 0) -> DataFrame:
+def attach_holidays(rows: DataFrame, registry: DataFrame, rules: DataFrame, lower_window: int = 0, upper_window: int = 0) -> DataFrame:
     """``series_id, ds, feature, offset, value``: holiday flags of each row, spread over neighbouring rows.
 
     A holiday fires on rows at midnight of its date (as the model's holiday
     features do); offsets count rows, not days.
     """
-    vocab = holiday_vocabulary(rows, registry)
-    scy = series_country_years(rows, registry)
-    cal = holiday_calendar(scy.select("country", "year").distinct())
-    code = F.coalesce(*[F.when(F.col("country") == k, F.lit(v)) for k, v in ALIASES.items()], F.col("country"))
-    base = (rows.select("series_id", "ds").join(vocab.select("series_id", "holiday"), "series_id")
-            .join(registry.select("series_id", code.alias("country")), "series_id"))
-    hits = cal.select("country", "ds", "holiday", F.lit(1.0).alias("_hit"))
-    flags = (base.join(hits, ["country", "ds", "holiday"], "left")
-             .select("series_id", "ds", F.col("holiday").alias("event"),
-                     F.coalesce(F.col("_hit"), F.lit(0.0)).alias("flag")))
+    calendar = holiday_calendar(series_country_years(rows, registry), rules).withColumn("_hit", F.lit(1.0))
+    flags = (rows.select("series_id", "ds").join(holiday_vocabulary(rows, registry, rules), "series_id")
+             .join(calendar, ["country", "ds", "holiday"], "left")
+             .select("series_id", "ds", F.col("holiday").alias("event"), F.coalesce("_hit", F.lit(0.0)).alias("flag")))
     return feat.event_windows(flags, lower_window, upper_window)

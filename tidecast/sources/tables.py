@@ -23,6 +23,10 @@ EXTERNAL_FORECASTS = ("fc_id bigint, run_id string, model string, series_id stri
                       "origin_ds timestamp_ntz, step int, ds timestamp_ntz, yhat double, "
                       "created_at timestamp_ntz")
 PUBLISHED_SCORES = "score_id bigint, label string, series_file string, value double"
+HOLIDAY_RULES = ("rule_id bigint, country string, holiday string, kind string, month int, day int, weekday int, "
+                 "nth int, shift int, on_date date, first_year int, last_year int")
+AR_READINGS = "ar_id bigint, series_id string, pos bigint, y double"
+SERIES_TRUE_AR_WEIGHTS = "weight_id bigint, series_id string, lag int, weight double"
 
 SCHEMAS = {
     "readings": READINGS,
@@ -32,6 +36,9 @@ SCHEMAS = {
     "covariates": COVARIATES,
     "external_forecasts": EXTERNAL_FORECASTS,
     "published_scores": PUBLISHED_SCORES,
+    "holiday_rules": HOLIDAY_RULES,
+    "ar_readings": AR_READINGS,
+    "series_true_ar_weights": SERIES_TRUE_AR_WEIGHTS,
 }
 
 
