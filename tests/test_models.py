@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tidecast.operators import models as mdl
 from tidecast.operators import predict as pred
 from tidecast.operators import scaling as sc
+from tidecast.session import stage
 
 T0 = dt.datetime(2019, 1, 6)
 
@@ -103,6 +104,27 @@ def test_multiplicative_paths_agree(spark):
     assert max(abs(a[k] - b[k]) for k in a) < 1e-4
 
 
+def test_multiplicative_fits_are_fixed_points(spark, small_dir):
+    from tidecast import jobs
+    source = jobs.Source(spark, small_dir)
+    design = stage(mdl.decomposable_design(source.normalized(0), jobs._seasons(source)))
+    names = design.groupBy("series_id").agg(F.first("names").alias("names"), F.first("n_trend").alias("k")).collect()
+    weights = {(r.series_id, r.component, r.name): r.value for r in mdl.fit_multiplicative(design).collect()}
+    rows = design.select("series_id", "x", "y").toPandas().groupby("series_id")
+    assert len(names) > 20
+    for r in names:
+        g = rows.get_group(r.series_id)
+        X, y = np.stack(g["x"].to_numpy()), g["y"].to_numpy()
+        if len(y) < X.shape[1]:
+            continue  # the error may have no minimum at finite weights
+        b = np.array([weights[r.series_id, n.component, n.name] for n in r.names])
+        trend, season = X[:, : r.k] @ b[: r.k], 1 + X[:, r.k :] @ b[r.k :]
+        for part, rest in ((X[:, : r.k] * season[:, None], 0), (X[:, r.k :] * trend[:, None], trend)):
+            if part.shape[1]:
+                best = rest + part @ np.linalg.lstsq(part, y - rest, rcond=1e-7)[0]
+                assert np.abs(best - trend * season).max() < 1e-4, r.series_id
+
+
 def test_history_paths_agree(spark):
     df = _planted(spark, n=120, spikes=(30,))
     norm = _normalized(df)

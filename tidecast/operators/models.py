@@ -313,24 +313,36 @@ def robust_fit(design: DataFrame, keys: list[str], loss: str = "huber",
 
 
 def multiplicative_fixed_point(X_trend: np.ndarray, X_season: np.ndarray, y: np.ndarray,
-                               iters: int = 200, tol: float = 1e-12) -> tuple[np.ndarray, np.ndarray]:
-    """Alternate the two least-squares problems of ``y = trend (1 + S)`` to a fixed point."""
-    bt, _ = solve_min_norm(X_trend.T @ X_trend, X_trend.T @ y)
-    bs = np.zeros(X_season.shape[1])
-    prev = None
+                               iters: int = 5000, tol: float = 1e-8) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of ``y = trend (1 + S)`` where each part is the least-squares fit given the other.
+
+    Damped Gauss-Newton steps on both parts at once, until an undamped step would move the
+    fitted values by less than ``tol`` or no step lowers the squared error. With more weights
+    than rows the error may have no minimum at finite weights; then the last step counts.
+    """
+    k = X_trend.shape[1]
+    b = np.r_[solve_min_norm(X_trend.T @ X_trend, X_trend.T @ y)[0], np.zeros(X_season.shape[1])]
+    damping = 1e-3
     for _ in range(iters):
-        tr = X_trend @ bt
-        if X_season.shape[1]:
-            Z = X_season * tr[:, None]
-            bs, _ = solve_min_norm(Z.T @ Z, Z.T @ (y - tr))
-        m = 1.0 + X_season @ bs
-        A = X_trend * m[:, None]
-        bt, _ = solve_min_norm(A.T @ A, A.T @ y)
-        fitted = (X_trend @ bt) * (1.0 + X_season @ bs)
-        if prev is not None and np.max(np.abs(fitted - prev)) < tol:
+        trend, factor = X_trend @ b[:k], 1.0 + X_season @ b[k:]
+        miss = y - trend * factor
+        slopes = np.hstack([X_trend * factor[:, None], X_season * trend[:, None]])
+        size = np.sqrt((slopes * slopes).sum(axis=0))
+        size[size == 0] = 1.0
+        left, s, right = np.linalg.svd(slopes / size, full_matrices=False)
+        moves = left.T @ miss
+        if np.linalg.norm(moves[s > 1e-9 * s.max(initial=0.0)]) < tol:
+            break
+        while damping < 1e12:
+            trial = b + right.T @ (s / (s * s + damping) * moves) / size
+            error = y - (X_trend @ trial[:k]) * (1.0 + X_season @ trial[k:])
+            if error @ error < miss @ miss:
+                break
+            damping *= 4
+        else:
             break
-        prev = fitted
-    return bt, bs
+        b, damping = trial, max(damping / 5, 1e-15)
+    return b[:k], b[k:]
 
 
 def _grouped_multiplicative(design: DataFrame, n_trend_col: str) -> DataFrame:
@@ -371,8 +383,8 @@ def fit_multiplicative(design: DataFrame, n_trend_col: str = "n_trend",
                        small_rows: int = SMALL_SERIES_ROWS) -> DataFrame:
     """``series_id, component, name, value`` of ``trend (1 + seasonality)``.
 
-    Series up to ``small_rows`` rows alternate the two least-squares problems
-    inside one grouped call; longer series alternate distributed Gram fits.
+    Series up to ``small_rows`` rows are solved inside one grouped call; longer
+    series alternate distributed Gram fits of the two parts.
     """
     sizes = design.groupBy("series_id").agg(F.count(F.lit(1)).alias("_rows"))
     small = design.join(sizes.where(F.col("_rows") <= small_rows), "series_id", "left_semi")
