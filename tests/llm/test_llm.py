@@ -165,6 +165,32 @@ def test_first_of_repeated_lines_stays(spark):
         1: f"One, two!\n{long}\n\nmine", 2: "other", 3: None, 4: ""}
 
 
+def edited(words, n, seed):
+    """The words with ``n`` edits, spread evenly so that no long run of them stays."""
+    rng, found = random.Random(seed), list(words)
+    for k in reversed(range(n)):
+        at = (2 * k + 1) * len(words) // (2 * n)
+        found[at : at + 1] = rng.choice([["edited"], [], ["edited", found[at]]]) if len(words) % 5 else ["edited"]
+    return found
+
+
+def similar_lines(spark, sizes):
+    """Seeds of the line pairs that repeat, by the operator and by comparing every pair."""
+    pairs = {}
+    for seed, n in enumerate(sizes):
+        a = sentence(1000 + seed, n).translate(str.maketrans("0123456789", "bcdfghjkmp")).split()
+        pairs[seed] = a, edited(a, n // 5 + seed % 2, seed)
+    docs = [(2 * k + i, " ".join(line)) for k, both in pairs.items() for i, line in enumerate(both)]
+    repeated = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    near = {k for k, (a, b) in pairs.items() if 5 * line_dedup.edit_distance(a, b) <= max(len(a), len(b))}
+    return {r.doc_id // 2 for r in repeated if r.repeated}, near
+
+
+def test_all_similar_long_lines_are_found(spark):
+    found, near = similar_lines(spark, [n for n in range(20, 160) for _ in range(2)])
+    assert found == near and len(near) >= 140
+
+
 def test_passages_are_found_at_any_place(spark):
     items = [(i, sentence(100 + i, 14 + i)) for i in range(12)] + [(20, None), (21, "too short")]
     docs = [(i, sentence(200 + i, 30 + i) + " " + items[i][1].title() + ", " + sentence(300 + i, 40)) for i in range(12)]

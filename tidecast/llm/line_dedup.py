@@ -1,18 +1,17 @@
 """Removal of lines that repeat, exactly or nearly, across a corpus.
 
 Lines are normalised (lower case, digits alike, no punctuation), so many repeats are equal and
-collapse at once. The others get a SimHash of their words: lines that differ little have
-fingerprints that differ in few bits. If at most three of 64 bits differ, at least two of five
-blocks are equal, so lines that share any two blocks are candidates. Most pairs that differ in a
-few bits more share two blocks as well and are candidates too; edit similarity decides. Of each
-connected group the first occurrence stays.
+collapse at once. Others repeat a line if at most one word in five was inserted, deleted or
+replaced. One such edit destroys two word pairs at most, so of a line's word pairs only a known
+number can be missing in a similar line. If each line is known by its rarest word pairs, one
+more than that number, similar lines always have one of them in common. The lines that do are
+candidates; edit distance decides. Of each connected group the first occurrence stays.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +21,18 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tidecast.llm.groups import group_similar, saved, shared_keys, spread
 from tidecast.llm.words import hash_words, mix
 
-SIMILARITY = 0.8
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]  # first bit and number of bits
-#: Fingerprints of unrelated lines that share two blocks seldom differ in so few bits.
-DISTANCE = 10
-#: One word changed among fewer than this changes too much of the fingerprint.
+#: Similar lines have at most one edit for so many words of the longer one.
+WORDS_PER_EDIT = 5
+#: Lines of fewer words repeat only if they are equal.
 FUZZY_WORDS = 16
+#: One document in so many is read to learn which word pairs are common, and how many of those are kept.
+#: This decides how many lines meet without being similar, not which similar ones are found.
+SAMPLE, COMMON = 8, 1 << 18
 
 #: Characters whose lines are read at a time.
 AT_ONCE = 1_000_000
 
+_STEP = np.uint64(0x9E3779B97F4A7C15)  # any large odd number
 _other = re.compile(r"[^\w\s]+|_+")
 _digits = re.compile(r"\d")
 
@@ -41,44 +42,80 @@ def normalized(text: str) -> str:
     return _digits.sub("0", _other.sub("", text.lower()))
 
 
-def _repeats_apart(words: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Another hash for every further occurrence of a word in its line, up to 65,536 lines at a time."""
-    order = np.argsort(np.repeat(np.arange(len(size), dtype=np.uint64), size) << np.uint64(48) | words >> np.uint64(16))
-    ordered, line = words[order], np.repeat(np.arange(len(size)), size)
-    places = np.arange(len(words))
-    new = np.r_[True, (ordered[1:] != ordered[:-1]) | (line[1:] != line[:-1])]
-    nth = places - np.maximum.accumulate(np.where(new, places, 0))
-    again = nth > 0
-    ordered[again] = mix(ordered[again] + nth[again].astype(np.uint64))
-    return ordered
+def word_pairs(words: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every two neighbouring words of a line, and the line's number; ``size`` has the words of each line."""
+    line = np.repeat(np.arange(len(size)), size)
+    inside = np.flatnonzero(line[1:] == line[:-1])
+    return mix(words[inside] * _STEP + words[inside + 1]), line[inside]
 
 
-def fingerprints(words: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """64-bit SimHash of lines of hashed words; ``size`` has the number of words of each, 1 at least.
+def rarest_pairs(words: np.ndarray, size: np.ndarray, common: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """So many of each line's rarest word pairs that every similar line has one of them too.
 
-    Occurrences of a word count apart, or else frequent words would make all lines of a language alike.
+    ``common`` has the sorted hashes of common pairs and ``times`` how common each is. Returns
+    hashes and line numbers, sorted by line.
     """
-    starts = np.cumsum(size) - size
-    found = np.zeros(len(size), np.int64)
-    # Some lines at a time, since every word takes 64 counters for a while.
-    slices = np.flatnonzero(np.diff(starts // 20_000, prepend=-1)).tolist() + [len(size)]
-    for a, b in zip(slices, slices[1:]):
-        apart = _repeats_apart(words[starts[a] : starts[b - 1] + size[b - 1]], size[a:b])
-        bits = np.unpackbits(apart.view(np.uint8)).view(np.uint64).reshape(-1, 8)
-        # Eight counters of a byte are added as one number, which holds for up to 255 words.
-        pieces = -(-size[a:b] // 255)
-        first = np.cumsum(pieces) - pieces
-        nth = np.arange(pieces.sum()) - np.repeat(first, pieces)
-        ones = np.add.reduceat(bits, np.repeat(starts[a:b] - starts[a], pieces) + 255 * nth, axis=0).view(np.uint8)
-        ones = np.add.reduceat(ones, first, axis=0, dtype=np.int64)
-        found[a:b] = np.packbits(2 * ones > size[a:b, None], axis=1).view(np.int64)[:, 0]
-    return found
+    pairs, line = word_pairs(words, size)
+    rank = np.zeros(len(pairs), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, pairs), len(common) - 1)
+        rank = np.where(common[at] == pairs, times[at], 0)
+    order = np.lexsort((pairs, rank, line))
+    pairs, line = pairs[order], line[order]
+    # A longer partner may have one edit more than this line's own length allows. It is an
+    # insertion then, which destroys a single pair.
+    lost = 2 * (size // WORDS_PER_EDIT) + (size % WORDS_PER_EDIT == WORDS_PER_EDIT - 1)
+    nth = np.arange(len(pairs)) - np.searchsorted(line, line)
+    kept = nth <= lost[line]
+    kept[1:] &= (pairs[1:] != pairs[:-1]) | (line[1:] != line[:-1])
+    return pairs[kept], line[kept]
+
+
+def odd_words(words: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """256 bits for each line: a word flips one of them, so an edit changes two at most."""
+    place = words >> np.uint64(56)
+    flips = np.zeros((len(words), 4), np.uint64)
+    flips[np.arange(len(words)), place >> np.uint64(6)] = np.uint64(1) << (place & np.uint64(63))
+    return np.bitwise_xor.reduceat(flips, np.cumsum(size) - size, axis=0).view(np.int64)
+
+
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
+    """The first column and the texts of the second, some at a time."""
+    for batch in batches:
+        first, texts, length = 0, [], 0
+        for row, text in enumerate(batch.column(1), 1):
+            texts.append(text.as_py())
+            length += len(texts[-1])
+            if length > AT_ONCE or row == batch.num_rows:
+                yield batch.column(0).slice(first, row - first), texts
+                first, texts, length = row, [], 0
+
+
+def _common_pairs(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of word pairs that are common in a sample of ``docs``, and their number there."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with np.errstate(over="ignore"):
+            for _, texts in _in_parts(batches):
+                pairs, n = np.unique(word_pairs(*hash_words(normalized("\n".join(texts))))[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
+
+    some = docs.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0)
+    counts = some.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).where("n > 1")
+    found = counts.orderBy(F.desc("n"), "pair").limit(COMMON).toArrow()
+    pairs, n = found["pair"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(pairs)
+    return pairs[order], n[order]
 
 
 def _read_lines(docs: DataFrame) -> DataFrame:
-    """A row per line with a word: ``id``, ``pos``, the ``line``'s hash, ``size`` in words (0 if few) and ``bits``."""
+    """A row per line with a word: ``id``, ``pos`` and the ``line``'s hash.
+
+    Lines that may be similar to others also have their ``size`` in words, the ``keys`` under which
+    they meet, and ``bits`` that tell many dissimilar ones apart.
+    """
     kind = docs.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, pos int, line bigint, size int, bits bigint"
+    schema = f"id {kind}, pos int, line bigint, size int, keys array<bigint>, bits array<bigint>"
+    common, times = _common_pairs(docs)
 
     def describe(ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
         words, size = hash_words(normalized("\n".join(texts)))
@@ -88,34 +125,32 @@ def _read_lines(docs: DataFrame) -> DataFrame:
         some = size > 0
         size, ends, data = size[some], np.cumsum(size[some]).tolist(), memoryview(words).cast("B")
         lines = [xxhash.xxh3_64_intdigest(data[8 * a : 8 * b]) for a, b in zip([0, *ends], ends)]
+        fuzzy = size >= FUZZY_WORDS
+        words, sizes = words[np.repeat(fuzzy, size)], size[fuzzy]
+        pairs, line = rarest_pairs(words, sizes, common, times)
+        bits = odd_words(words, sizes).reshape(-1) if len(sizes) else np.zeros(0, np.int64)
+        n_keys, n_bits = np.zeros(len(size), np.int64), np.where(fuzzy, 4, 0)
+        n_keys[fuzzy] = np.bincount(line, minlength=len(sizes))
+        lists = lambda n, values: pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n)], pa.int32()), pa.array(values))
         return pa.RecordBatch.from_arrays(
             [ids.take(pa.array(rows[some])), pa.array(places[some], pa.int32()), pa.array(np.array(lines, np.uint64).view(np.int64)),
-             pa.array(np.where(size >= FUZZY_WORDS, size, 0), pa.int32()), pa.array(fingerprints(words, size))],
-            ["id", "pos", "line", "size", "bits"])
+             pa.array(np.where(fuzzy, size, 0), pa.int32()), lists(n_keys, pairs.view(np.int64)), lists(n_bits, bits)],
+            ["id", "pos", "line", "size", "keys", "bits"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
-            for batch in batches:
-                first, texts, length = 0, [], 0
-                for row, text in enumerate(batch.column(1), 1):
-                    texts.append(text.as_py())
-                    length += len(texts[-1])
-                    if length > AT_ONCE or row == batch.num_rows:
-                        yield describe(batch.column(0).slice(first, row - first), texts)
-                        first, texts, length = row, [], 0
+            for ids, texts in _in_parts(batches):
+                yield describe(ids, texts)
 
     return docs.mapInArrow(read, schema)
 
 
-def _block_keys(bits: Column) -> Column:
-    """One key for every pair of blocks."""
-    part = lambda k: F.shiftrightunsigned(bits, BLOCKS[k][0]).bitwiseAND(F.lit((1 << BLOCKS[k][1]) - 1))
-    return F.array(*(F.shiftleft(part(i), 13).bitwiseOR(part(j)) + (n << 26) for n, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))))
-
-
 def _plausible(a: Column, b: Column) -> Column:
-    return ((F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= DISTANCE)
-            & (F.least(a["size"], b["size"]) >= SIMILARITY * F.greatest(a["size"], b["size"])))
+    """Whether lines can be similar: every edit changes their length by one at most, and two of their bits."""
+    edits = F.floor(F.greatest(a["size"], b["size"]) / WORDS_PER_EDIT)
+    differ = sum((F.bit_count(a[f"bits{k}"].bitwiseXOR(b[f"bits{k}"])) for k in range(4)), F.lit(0))
+    longer = F.abs(a["size"] - b["size"])
+    return (longer <= edits) & (differ <= 2 * edits - longer)
 
 
 def edit_distance(a: list[str], b: list[str]) -> int:
@@ -155,7 +190,7 @@ def _similar_lines(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = zip(*([t.as_py().split() for t in column] for column in batch.columns[2:]))
-            near = [edit_distance(x, y) <= (1 - SIMILARITY) * max(len(x), len(y)) for x, y in words]
+            near = [WORDS_PER_EDIT * edit_distance(x, y) <= max(len(x), len(y)) for x, y in words]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     left, right = (texts.select(F.col("line").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
@@ -174,9 +209,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
     lines = saved(_read_lines(rows))
     distinct = saved(lines.groupBy("line").agg(F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"),
-                                               F.max("size").alias("size"), F.max("bits").alias("bits")))
-    fuzzy = distinct.where("size > 0").select(F.col("line").alias("id"), F.struct("size", "bits").alias("traits"))
-    keys = fuzzy.select("id", F.explode(_block_keys(F.col("traits.bits"))).alias("key"))
+                                               F.first(F.struct("size", "keys", "bits")).alias("f"))
+                     .select("line", "first", "n", "f.*"))
+    fuzzy = distinct.where("size > 0").select(F.col("line").alias("id"), F.struct("size", *(F.col("bits")[k].alias(f"bits{k}") for k in range(4))).alias("traits"))
+    keys = distinct.select(F.col("line").alias("id"), F.explode("keys").alias("key"))
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = saved(pairs)
