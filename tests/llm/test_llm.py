@@ -191,6 +191,11 @@ def test_all_similar_long_lines_are_found(spark):
     assert found == near and len(near) >= 140
 
 
+def test_all_similar_short_lines_are_found(spark):
+    found, near = similar_lines(spark, [n for n in range(3, 20) for _ in range(8)])
+    assert found == near and len(near) >= 60
+
+
 def test_passages_are_found_at_any_place(spark):
     items = [(i, sentence(100 + i, 14 + i)) for i in range(12)] + [(20, None), (21, "too short")]
     docs = [(i, sentence(200 + i, 30 + i) + " " + items[i][1].title() + ", " + sentence(300 + i, 40)) for i in range(12)]

@@ -23,8 +23,8 @@ from tidecast.llm.words import hash_words, mix
 
 #: Similar lines have at most one edit for so many words of the longer one.
 WORDS_PER_EDIT = 5
-#: Lines of fewer words repeat only if they are equal.
-FUZZY_WORDS = 16
+#: Lines of fewer words repeat only if they are equal: no longer line is within one edit's reach either.
+FUZZY_WORDS = WORDS_PER_EDIT - 1
 #: One document in so many is read to learn which word pairs are common, and how many of those are kept.
 #: This decides how many lines meet without being similar, not which similar ones are found.
 SAMPLE, COMMON = 8, 1 << 18
