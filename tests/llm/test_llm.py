@@ -131,6 +131,17 @@ def test_near_duplicate_groups_equal_brute_force(spark, odd):
     assert got == group
 
 
+def test_documents_without_id_or_with_a_repeated_one_keep_their_group(spark):
+    a, b, c = (sentence(k, 60) for k in (501, 502, 503))
+    rows = [(None, a), (3, a), (4, a + " end"), (5, b), (5, b), (5, c), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs).collect()
+    assert Counter(map(tuple, found)) == Counter(
+        [(None, 3, 3), (3, 3, 3), (4, 3, 3), (5, 5, 2), (5, 5, 2), (5, 5, 1), (None, None, 1)])
+    stay = near_duplicates.one_of_each_group(docs).collect()
+    assert Counter(map(tuple, stay)) == Counter([(3, a), (5, b), (5, c), (None, "alone")])
+
+
 def test_words_are_hashed_alike_anywhere():
     texts = [t for t in ODD if t is not None] + ["w" * (words.SPAN + 5) + " b\u3000w\x1fb\n" + "c " * words.SPAN + "b"]
     known = {}

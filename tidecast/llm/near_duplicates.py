@@ -147,14 +147,17 @@ def _closer_traits(texts: DataFrame) -> DataFrame:
     return texts.select("id", "text").mapInArrow(sign, f"id {kind}, size int, bits array<bigint>").select("id", F.struct("size", "bits").alias("traits"))
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The group of every document: ``id_col``, ``group_id`` (the smallest id in it) and ``group_size``.
+def _digest(text: str) -> Column:
+    """What equal texts have in common; a null text counts as empty."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
-    Documents are in one group if a chain of near duplicates connects them; equal texts always
-    are. A null text counts as empty, and texts without words are grouped only if they are equal.
-    Rows that repeat an id with another text are rows of their own. Other columns are left out.
+
+def _text_groups(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """``id`` and ``digest`` of every row, and a row per distinct text.
+
+    Those have the text's ``digest``, its ``group``, its smallest id ``first`` and its number of rows ``n``.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), _digest(text_col).alias("digest"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, digest binary, keys array<bigint>, size int, bits array<bigint>"
 
@@ -171,14 +174,40 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                                   pa.array(map(len, units), pa.int32()), pa.array(bits, longs)],
                                                  ["id", "digest", "keys", "size", "bits"])
 
-    signed = saved(rows.select("id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest"), "text").mapInArrow(sign, schema))
-    # Equal texts are one item, known by its smallest id.
-    items = saved(signed.groupBy("digest").agg(F.min(F.struct("id", "keys", "size", "bits")).alias("i")).select("digest", "i.*"))
+    signed = saved(rows.mapInArrow(sign, schema))
+    # Equal texts are one item, known by its digest: ids may be missing or repeat.
+    items = saved(signed.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.first(F.struct("keys", "size", "bits")).alias("i"))
+                  .select(F.col("digest").alias("id"), "first", "n", "i.*"))
     keys = shared_keys(items.select("id", F.explode("keys").alias("key")), items.select("id", F.struct("size", "bits").alias("traits")))
-    texts = saved(rows.join(keys.select("id").distinct(), "id", "left_semi"))
+    wanted = items.join(keys.select("id").distinct(), "id", "left_semi").select("id", "first")
+    texts = saved(rows.join(wanted, (rows["digest"] == wanted["id"]) & rows["id"].eqNullSafe(wanted["first"]), "left_semi")
+                  .select(F.col("digest").alias("id"), "text").dropDuplicates(["id"]))
     groups = group_similar(keys, _plausible, lambda pairs: _similar_texts(texts, pairs),
                            lambda ids: _closer_traits(texts.join(ids, "id")))
-    grouped = saved(items.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("group_id")))
-    found = saved(signed.select("id", "digest").join(grouped, "digest").select("id", "group_id"))
-    sizes = saved(found.groupBy("group_id").agg(F.count("*").alias("group_size")))
-    return found.join(sizes, "group_id").select(F.col("id").alias(id_col), "group_id", "group_size")
+    return signed.select("id", "digest"), saved(items.join(groups, "id", "left").select(
+        F.col("id").alias("digest"), F.coalesce("component", "id").alias("group"), "first", "n"))
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The group of every document: ``id_col``, ``group_id`` (the smallest id in it) and ``group_size``.
+
+    Documents are in one group if a chain of near duplicates connects them; equal texts always
+    are. A null text counts as empty, and texts without words are grouped only if they are equal.
+    Rows that repeat an id with another text are rows of their own. ``group_id`` is null only if no
+    document of the group has an id. Other columns are left out.
+    """
+    rows, texts = _text_groups(docs, id_col, text_col)
+    groups = texts.groupBy("group").agg(F.min("first").alias("group_id"), F.sum("n").alias("group_size"))
+    known = saved(texts.join(groups, "group").select("digest", "group_id", "group_size"))
+    return rows.join(known, "digest").select(F.col("id").alias(id_col), "group_id", "group_size")
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of every group of near duplicates, with all columns: that of the smallest id, if any has one."""
+    rows, texts = _text_groups(docs, id_col, text_col)
+    stays = (texts.groupBy("group").agg(F.min(F.struct(F.col("first").isNull().alias("unknown"), "first", "digest")).alias("s"))
+             .select(F.col("s.first").alias("_first"), F.col("s.digest").alias("_digest")))
+    same = F.col("id").eqNullSafe(F.col("_first")) & (F.col("digest") == F.col("_digest"))
+    stays = saved(rows.join(stays, same).groupBy("_first", "_digest").agg(F.count("*").alias("_n")))
+    found = docs.join(stays, F.col(id_col).eqNullSafe(F.col("_first")) & (_digest(text_col) == F.col("_digest")))
+    return (found.where("_n = 1").union(found.where("_n > 1").dropDuplicates(["_digest"]))).select(*docs.columns)
