@@ -216,6 +216,22 @@ def test_passages_are_found_at_any_place(spark):
     assert {(r.doc_id, r.item_id, r.start, r.similarity) for r in found} == {(i, i, 30 + i, 1.0) for i in range(12)}
 
 
+def test_edited_passages_are_found_at_any_place(spark):
+    item = sentence(600, 120).split()
+    docs = []
+    for before in range(90):
+        copy = list(item)
+        copy[40] = copy[80] = "edited"
+        docs.append((before, " ".join(sentence(700 + before, before).split() + copy + sentence(800 + before, 9).split())))
+    short = sentence(601, 15).split()
+    benchmarks = [[(1, " ".join(item))], [(1, " ".join(short))]]
+    ends = [(before, " ".join(sentence(900 + before, before).split() + short[:-1] + ["edited"])) for before in range(20)]
+    for rows, benchmark in zip((docs, ends), benchmarks):
+        found = decontamination.find_passages(spark.createDataFrame(rows, "doc_id long, text string"),
+                                              spark.createDataFrame(benchmark, "item_id long, text string"))
+        assert {(r.doc_id, r.start) for r in found.collect()} == {(k, k) for k, _ in rows}
+
+
 def test_operators_take_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, quality int")
     assert token_counts.count_tokens(docs, PIECES).count() == 0

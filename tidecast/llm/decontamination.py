@@ -1,8 +1,9 @@
 """Benchmark passages inside documents, verbatim or nearly.
 
-A passage can stand anywhere in a document, so documents are cut into overlapping windows of
-words, sized by the benchmark's items such that every copy of an item holds at least one
-whole window. Windows are compared by SimHash: fingerprints of 60 bits in four blocks, so two
+A passage can stand anywhere in a document, so documents are cut into short windows of words
+without gaps between them, and items into windows that begin at every word. The edits that a
+near copy may have leave a run of words unchanged that is long enough to hold a whole window
+of the document, wherever the copy begins. Windows are compared by SimHash: fingerprints of 60 bits in four blocks, so two
 that differ in at most three bits agree in a block and meet in a join on it. A match says
 where in the document the item would begin; the words there are then compared with the item
 itself. All of it is column expressions.
@@ -20,7 +21,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 RADIUS = 3
 MIN_ITEM_WORDS = 8
-MAX_WINDOW = 12
+#: An item of ten words or more keeps nine in a row at the least similarity, which hold a whole window.
+WINDOW = 5
 #: Windows of items that are sent to every task; more are joined by shuffling.
 BROADCAST_ROWS = 200_000
 _EVERY_FOURTH = 0x0111111111111111  # one bit in each of 15 groups of four
@@ -86,15 +88,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = saved(benchmark.select(F.col(item_col).alias("item"), words_of(F.col(item_text_col)).alias("words"))
                   .where(F.size("words") >= MIN_ITEM_WORDS).distinct())
     shortest = items.agg(F.min(F.size("words"))).first()[0] or MIN_ITEM_WORDS
-    size = min(MAX_WINDOW, (shortest + 2) // 2)
-    stride = shortest - size + 1  # an item always covers a whole window
+    stride = min(WINDOW, shortest - WINDOW)  # items of eight or nine words keep one word less than they have
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
 
-    sought = _blocks(items.select("item", F.explode(_windows(F.col("words"), size, 1)).alias("w")))
+    sought = _blocks(items.select("item", F.explode(_windows(F.col("words"), WINDOW, 1)).alias("w")))
     sought = saved(sought.select("block", F.col("w.bits").alias("item_bits"), "item", F.col("w.start").alias("offset")))
     if sought.count() <= BROADCAST_ROWS:
         sought = F.broadcast(sought)
-    cut = _blocks(texts.select("id", F.explode(_windows(words_of(F.col("text")), size, stride)).alias("w")))
+    cut = _blocks(texts.select("id", F.explode(_windows(words_of(F.col("text")), WINDOW, stride)).alias("w")))
     near = F.bit_count(F.col("w.bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS
     found = saved(cut.join(sought, (cut["block"] == sought["block"]) & near)
                   .select("id", "item", F.greatest(F.col("w.start") - F.col("offset"), F.lit(0)).alias("start")).distinct())
