@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidecast.llm import (bpe, decontamination, language_id, line_dedup, near_duplicates, quality_classifier, quality_rules,
-                          token_counts, warc)
+from tidecast.llm import (bpe, decontamination, hard_negatives, language_id, line_dedup, near_duplicates, packing,
+                          quality_classifier, quality_rules, token_counts, warc, whitening)
 from tidecast.session import scratch_path
 
 
@@ -84,3 +84,24 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that each document contains."""
     return decontamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Place of every piece of every document in training sequences of 4096 tokens."""
+    pieces = packing.cut_texts(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json", tokenizers))
+    return packing.place_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that look much like an anchor, but bear another label, for a fiftieth of all vectors as anchors.
+
+    Every seventh vector gets a wrong label first, as labels collected by hand have errors too.
+    """
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, data_dir, "embeddings").withColumn("label", noisy)
+    return hard_negatives.mine_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every vector."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
