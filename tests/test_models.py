@@ -2,11 +2,14 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidecast.operators import models as mdl
 from tidecast.operators import predict as pred
 from tidecast.operators import scaling as sc
+from tidecast.plans import blocks
+from tidecast.plans.losses import huber_value, loss_of
 from tidecast.session import stage
 
 T0 = dt.datetime(2019, 1, 6)
@@ -62,46 +65,54 @@ def test_seasonal_fit_recovers_and_predicts(spark):
     assert total.select(F.max(F.abs(F.col("s") - F.col("yhat")))).first()[0] < 1e-9
 
 
-def test_huber_paths_agree_and_resist_spikes(spark):
-    df = _planted(spark, spikes=(100, 300, 500))
-    norm = _normalized(df)
-    design = mdl.decomposable_design(norm, None)
-    grouped = {r.series_id: (np.array(r.coef), r.loss) for r in mdl.robust_fit(design, ["series_id"], "huber").collect()}
-    spread = {r.series_id: (np.array(r.coef), r.loss)
-              for r in mdl.robust_fit(design, ["series_id"], "huber", small_rows=0).collect()}
-    ls = {r.series_id: (np.array(r.coef), r.loss) for r in mdl.robust_fit(design, ["series_id"], "mse").collect()}
-    for key in ("p", "q"):
-        assert math.isclose(grouped[key][1], spread[key][1], rel_tol=1e-6)
-        # The Huber loss of the Huber fit is no larger than that of the least-squares fit.
-        X = np.stack(design.where(F.col("series_id") == key).toPandas()["x"].to_numpy())
-        y = design.where(F.col("series_id") == key).toPandas()["y"].to_numpy()
-        h = lambda b: float(np.mean(mdl.huber_loss(X @ b - y)))
-        assert h(grouped[key][0]) <= h(ls[key][0]) + 1e-12
-
-
-def test_multiplicative_fixed_point():
-    rng = np.random.default_rng(0)
-    n = 400
-    t = np.linspace(0, 1, n)
-    Xt = np.column_stack([np.ones(n), t])
-    Xs = np.column_stack([np.sin(2 * np.pi * 5 * t), np.cos(2 * np.pi * 5 * t)])
-    y = (1 + 2 * t) * (1 + Xs @ np.array([0.2, -0.1])) + rng.normal(scale=0.01, size=n)
-    bt, bs = mdl.multiplicative_fixed_point(Xt, Xs, y)
-    assert np.allclose(bt, [1, 2], atol=0.02) and np.allclose(bs, [0.2, -0.1], atol=0.02)
-
-
-def test_multiplicative_paths_agree(spark):
-    df = _planted(spark, n=200)
-    params = sc.scaling_params(df)
-    norm = sc.normalize(df, params)
-    seasons = spark.createDataFrame([(k, "weekly", 7.0, 2) for k in ("p", "q")],
-                                    "series_id string, name string, period_days double, fourier_order int")
-    design = mdl.decomposable_design(norm, seasons, 3)
-    a = {(r.series_id, r.component, r.name): r.value for r in mdl.fit_multiplicative(design).collect()}
-    b = {(r.series_id, r.component, r.name): r.value
-         for r in mdl.fit_multiplicative(design, small_rows=0).collect()}
-    assert a.keys() == b.keys()
-    assert max(abs(a[k] - b[k]) for k in a) < 1e-4
+def _plain_huber(x, y, passes=300):
+    """Weights of the smallest mean Huber loss, by plain reweighting."""
+    weights = np.linalg.lstsq(x, y, rcond=None)[0]
+    for _ in range(passes):
+        trust = np.sqrt(1 / np.maximum(np.abs(x @ weights - y), 1))
+        weights = np.linalg.lstsq(x * trust[:, None], y * trust, rcond=None)[0]
+    return weights
+
+
+@pytest.mark.parametrize("block", [8192, 50])
+def test_huber_fit_is_the_smallest_and_resists_spikes(spark, monkeypatch, block):
+    monkeypatch.setattr(blocks, "BLOCK", block)  # the same result however a series is cut
+    norm = _normalized(_planted(spark, spikes=(100, 300, 500)))
+    design = stage(mdl.decomposable_design(norm, None))
+    found = {r.series_id: r for r in mdl.robust_fit(design, ["series_id"], "huber").collect()}
+    squares = {r.series_id: np.array(r.coef) for r in mdl.robust_fit(design, ["series_id"], "mse").collect()}
+    for key, rows in design.toPandas().groupby("series_id"):
+        x, y = np.stack(rows["x"].to_numpy()), rows["y"].to_numpy()
+        loss = lambda b: float(np.mean(huber_value(x @ b - y)))
+        assert found[key].n == len(y)
+        assert math.isclose(found[key].loss, loss(_plain_huber(x, y)), rel_tol=1e-6)
+        assert math.isclose(loss(np.array(found[key].coef)), found[key].loss, rel_tol=1e-6)
+        assert loss(np.array(found[key].coef)) < loss(squares[key])
+        assert np.allclose(x @ squares[key], x @ np.linalg.lstsq(x, y, rcond=None)[0], atol=1e-7)
+
+
+def test_loss_given_as_a_function(spark):
+    norm = _normalized(_planted(spark, spikes=(100, 101)))
+    design = stage(mdl.decomposable_design(norm, None, 1))
+    smooth = lambda e: np.log(np.cosh(np.clip(e, -300, 300)))
+    found = {r.series_id: np.array(r.coef) for r in mdl.robust_fit(design, ["series_id"], loss_of(smooth)).collect()}
+    for key, rows in design.toPandas().groupby("series_id"):
+        x, y = np.stack(rows["x"].to_numpy()), rows["y"].to_numpy()
+        slope = x.T @ np.tanh(x @ found[key] - y) / len(y)  # 0 where the mean loss is smallest
+        assert np.abs(slope).max() < 1e-5
+
+
+def test_multiplicative_fit_recovers_planted_effects(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK", 64)
+    dice = np.random.default_rng(0)
+    t = np.linspace(0, 1, 400)
+    trend, season = np.column_stack([np.ones(400), t]), np.column_stack([np.sin(10 * np.pi * t), np.cos(10 * np.pi * t)])
+    y = (1 + 2 * t) * (1 + season @ [0.2, -0.1]) + dice.normal(scale=0.01, size=400)
+    names = [("trend", "intercept"), ("trend", "slope"), ("s", "sin_1"), ("s", "cos_1")]
+    design = spark.createDataFrame([("a", [*map(float, a), *map(float, b)], float(v), names, 2) for a, b, v in zip(trend, season, y)],
+                                   "series_id string, x array<double>, y double, names array<struct<component:string,name:string>>, n_trend int")
+    found = {(r.component, r.name): r.value for r in mdl.fit_multiplicative(design).collect()}
+    assert [found[n] for n in names] == pytest.approx([1, 2, 0.2, -0.1], abs=0.02)
 
 
 def test_multiplicative_fits_are_fixed_points(spark, small_dir):
@@ -125,13 +136,17 @@ def test_multiplicative_fits_are_fixed_points(spark, small_dir):
                 assert np.abs(best - trend * season).max() < 1e-4, r.series_id
 
 
-def test_history_paths_agree(spark):
-    df = _planted(spark, n=120, spikes=(30,))
-    norm = _normalized(df)
-    design = mdl.decomposable_design(norm, None, 3).withColumn(
-        "role", F.when(F.col("t") < 0.8, "train").otherwise("valid"))
-    a = {(r.series_id, r.iteration, r.split, r.metric): r.value for r in mdl.fit_history(design, iters=3).collect()}
-    b = {(r.series_id, r.iteration, r.split, r.metric): r.value
-         for r in mdl.fit_history(design, iters=3, small_rows=0).collect()}
-    assert a.keys() == b.keys()
-    assert max(abs(a[k] - b[k]) for k in a) < 1e-8
+def test_history_follows_the_passes(spark):
+    norm = _normalized(_planted(spark, n=120, spikes=(30,)))
+    design = stage(mdl.decomposable_design(norm, None, 3).withColumn("role", F.when(F.col("t") < 0.8, "train").otherwise("valid")))
+    history = {(r.series_id, r.iteration, r.split, r.metric): r.value for r in mdl.fit_history(design, iters=3).collect()}
+    for key, rows in design.toPandas().groupby("series_id"):
+        parts = {role: (np.stack(g["x"].to_numpy()), g["y"].to_numpy()) for role, g in rows.groupby("role")}
+        for passes in range(4):
+            weights = _plain_huber(*parts["train"], passes)
+            for role, (x, y) in parts.items():
+                miss = x @ weights - y
+                if (key, passes, role, "Loss") in history or passes < 2:
+                    assert history[key, passes, role, "Loss"] == pytest.approx(np.mean(huber_value(miss)), rel=1e-6, abs=1e-12)
+                    assert history[key, passes, role, "MAE"] == pytest.approx(np.abs(miss).mean(), rel=1e-6)
+                    assert history[key, passes, role, "RMSE"] == pytest.approx(math.sqrt(np.mean(miss**2)), rel=1e-6)

@@ -19,6 +19,7 @@ from tidecast.operators import backtest as bt
 from tidecast.operators import catalog as cat
 from tidecast.operators import features as feat
 from tidecast.operators import holidays as hol
+from tidecast.operators import joint as jt
 from tidecast.operators import models as mdl
 from tidecast.operators import networks as nn
 from tidecast.operators import predict as pred
@@ -70,10 +71,26 @@ class Source:
     def grid(self) -> DataFrame:
         return prep.grid_frame(self.resampled(), self.registry)
 
-    def prepared(self, n_lags: int = 0) -> DataFrame:
+    def _prepared_and_left_out(self, n_lags: int) -> tuple[DataFrame, DataFrame]:
         # The missing-data policy only distinguishes models with and without lags.
-        return self._once(("prepared", n_lags > 0),
-                          lambda: prep.prepare_series(self.clean(), self.registry, n_lags))
+        key = "prepared", n_lags > 0
+        with self._lock:
+            if key not in self._staged:
+                prepared, left_out = prep.prepare_frame(self.clean(), self.registry, n_lags)
+                self._staged[key] = stage(prepared), left_out
+            return self._staged[key]
+
+    def prepared(self, n_lags: int = 0) -> DataFrame:
+        return self._prepared_and_left_out(n_lags)[0]
+
+    def left_out(self, n_lags: int = 0) -> DataFrame:
+        """``series_id, reason`` of registered series that can't be prepared."""
+        return self._prepared_and_left_out(n_lags)[1]
+
+    def holidays(self) -> DataFrame:
+        """Named public holidays per registered country for every year the readings touch."""
+        years = hol.series_country_years(self.clean(), self.registry).select("country", "year").distinct()
+        return hol.holiday_calendar(years, self.t.holiday_rules)
 
     def params(self) -> DataFrame:
         """Scaling parameters fitted on the lag-free prepared series."""
@@ -89,6 +106,13 @@ class Source:
         return cat.period_catalog_long(self.registry, self.t.period_catalog)
 
 
+def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Writes a result as a table of ``folder`` and returns that table."""
+    path = os.path.join(folder, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # -- readings ---------------------------------------------------------------
 
 def coerce_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -756,9 +780,7 @@ def weight_recovery_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named public holidays per registered country for every year the readings touch."""
-    s = Source(spark, data_dir)
-    years = hol.series_country_years(s.clean(), s.registry).select("country", "year").distinct()
-    return hol.holiday_calendar(years, s.t.holiday_rules)
+    return Source(spark, data_dir).holidays()
 
 
 def attach_holidays(spark: SparkSession, data_dir: str, lower_window: int = 0, upper_window: int = 0) -> DataFrame:
@@ -815,3 +837,29 @@ def sequence_samples(spark: SparkSession, data_dir: str, n_lags: int = 60, n_for
             .select("series_id", "origin_ds", "role", F.col("lags").alias("encoder"),
                     F.col("targets").alias("decoder"), F.col("target_ds").alias("decoder_ds"),
                     (F.col("idx") - n_lags - n_forecasts + 1).alias("time_idx"), "y_shift", "y_scale"))
+
+
+# -- models of several components ------------------------------------------------------
+
+def joint_forecast(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forecasts: int = 5,
+                   out_dir: str | None = None) -> DataFrame:
+    """Forecasts of the full model from every origin, with the parts of each.
+
+    Trend, seasonality, events, holidays, covariates and lags are fitted together. Writes the tables
+    ``weights``, ``forecasts`` and ``not_fitted`` (series and reason) to ``out_dir``, by default a new
+    folder in the shared scratch space, and returns the forecasts.
+    """
+    s = Source(spark, data_dir)
+    folder = out_dir or scratch_path(spark, "joint-model")
+    prepared, events = s.prepared(n_lags), s.t.calendar_events
+    rows = stage(jt.extended_rows(prepared, s.registry, n_forecasts))
+    waves = stage(jt.season_waves(feat.detect_seasonalities(prepared)))
+    holidays = jt.marks_of_holidays(rows, s.registry, stage(s.holidays()))
+    marks = jt.marks_of_events(rows, s.registry, events).union(holidays)
+    blocks = jt.model_blocks(rows, s.params(), F.array(*map(F.lit, feat.changepoints())), waves, marks, s.t.covariates,
+                             before=n_lags + n_forecasts - 1)
+    fits = stage(jt.fit_jointly(blocks, n_lags, n_forecasts))
+    _written(jt.weight_rows(fits, jt.weight_names(blocks, waves, n_lags, n_forecasts)), folder, "weights")
+    too_short = fits.where("isnan(weights[0])").select("series_id", F.lit("no_complete_target").alias("reason"))
+    _written(s.left_out(n_lags).union(too_short), folder, "not_fitted")
+    return _written(jt.forecast_jointly(blocks, fits, n_lags, n_forecasts), folder, "forecasts")

@@ -7,32 +7,28 @@ In scaled units, for target time ``t``:
 
 Design rows carry the feature vector ``x`` of each sample; squared-loss fits
 go through :func:`tidecast.plans.gram.gram_fit`. Losses other than squared
-(Huber, absolute, user-given) and the multiplicative form are solved by
-iterated weighted least squares. Series up to ``SMALL_SERIES_ROWS`` rows run
-all iterations inside one grouped Arrow call (a proven bound on the group);
-longer series iterate with distributed Gram passes, each pass staged so that
-lineage stays short. Both paths minimise the same objective.
+(Huber, absolute, user-given) and the multiplicative form take several passes
+over blocks of rows (:mod:`tidecast.plans.blocks`), whatever the series' length.
 """
 
 from __future__ import annotations
 
 import math
-from typing import Callable
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidecast.functions.timecols import days_since_epoch
 from tidecast.operators.features import changepoints, hinge_array
-from tidecast.plans.gram import gram_fit, predict, solve_min_norm
+from tidecast.operators.proportional import fit_proportional
+from tidecast.plans.blocks import Block, Step, design_blocks, fit_by_passes, with_keys
+from tidecast.plans.gram import gram_fit
+from tidecast.plans.losses import LOSSES, Loss, loss_sums, next_weights, triangle
 from tidecast.session import stage
 
 KEY = ["series_id"]
-SMALL_SERIES_ROWS = 200_000
-HUBER_DELTA = 1.0
 NAME = T.StructType([T.StructField("component", T.StringType()), T.StructField("name", T.StringType())])
 
 
@@ -208,191 +204,39 @@ def fit_lagged_regressors(samples: DataFrame, cov_windows: DataFrame, n_lags: in
 
 # -- iterated fits -----------------------------------------------------------------
 
-def huber_loss(e: np.ndarray, delta: float = HUBER_DELTA) -> np.ndarray:
-    a = np.abs(e)
-    return np.where(a <= delta, 0.5 * e * e, delta * (a - 0.5 * delta))
-
-
-LOSSES: dict[str, tuple[Callable, Callable]] = {
-    # name: (loss of residual e = fitted - y, IRLS weight of e)
-    "huber": (huber_loss, lambda e: np.where(np.abs(e) <= HUBER_DELTA, 1.0, HUBER_DELTA / np.maximum(np.abs(e), 1e-300))),
-    "mse": (lambda e: e * e, lambda e: np.ones_like(e)),
-    "mae": (np.abs, lambda e: 1.0 / np.maximum(np.abs(e), 1e-9)),
-    "under_weighted_huber": (lambda e: np.where(e < 0, 1.25, 1.0) * huber_loss(e),
-                             lambda e: np.where(e < 0, 1.25, 1.0) * np.where(np.abs(e) <= HUBER_DELTA, 1.0,
-                                                                             HUBER_DELTA / np.maximum(np.abs(e), 1e-300))),
-}
-
-
-def irls(X: np.ndarray, y: np.ndarray, loss: str, iters: int = 100, tol: float = 1e-12) -> tuple[np.ndarray, float]:
-    """Minimise the mean loss by iterated weighted least squares; returns (coef, mean loss)."""
-    lf, wf = LOSSES[loss]
-    b, _ = solve_min_norm(X.T @ X, X.T @ y)
-    best = float(np.mean(lf(X @ b - y))) if len(y) else 0.0
-    for _ in range(iters if loss != "mse" else 0):
-        w = wf(X @ b - y)
-        Xw = X * w[:, None]
-        nb, _ = solve_min_norm(Xw.T @ X, Xw.T @ y)
-        cur = float(np.mean(lf(X @ nb - y)))
-        if cur > best - tol * max(abs(best), 1e-12):
-            if cur < best:
-                b, best = nb, cur
-            break
-        b, best = nb, cur
-    return b, best
-
-
-def _grouped_irls(design: DataFrame, keys: list[str], loss: str) -> DataFrame:
-    schema = T.StructType([design.schema[k] for k in keys] + [
-        T.StructField("coef", T.ArrayType(T.DoubleType())), T.StructField("loss", T.DoubleType()),
-        T.StructField("n", T.LongType())])
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        X = np.stack(pdf["x"].to_numpy()).astype(float)
-        y = pdf["y"].to_numpy(dtype=float)
-        b, lv = irls(X, y, loss)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(coef=b.tolist(), loss=lv, n=len(y))
-        return pd.DataFrame([row])
-
-    return design.select(*keys, "x", "y").groupBy(*keys).applyInPandas(fit, schema)
-
-
-def _weight_column(loss: str, e: Column) -> Column:
-    a = F.abs(e)
-    hub = F.when(a <= HUBER_DELTA, F.lit(1.0)).otherwise(HUBER_DELTA / a)
-    if loss == "huber":
-        return hub
-    if loss == "mse":
-        return F.lit(1.0)
-    if loss == "mae":
-        return 1.0 / F.greatest(a, F.lit(1e-9))
-    if loss == "under_weighted_huber":
-        return F.when(e < 0, 1.25).otherwise(1.0) * hub
-    raise ValueError(f"unknown loss {loss!r}")
-
-
-def _loss_column(loss: str, e: Column) -> Column:
-    a = F.abs(e)
-    hub = F.when(a <= HUBER_DELTA, 0.5 * e * e).otherwise(HUBER_DELTA * (a - 0.5 * HUBER_DELTA))
-    return {"huber": hub, "mse": e * e, "mae": a,
-            "under_weighted_huber": F.when(e < 0, 1.25).otherwise(1.0) * hub}[loss]
-
-
-def _distributed_irls(design: DataFrame, keys: list[str], loss: str, iters: int = 30) -> DataFrame:
-    """IRLS for long series: each pass is a distributed Gram fit over staged features."""
-    rows = stage(design.select(*keys, "x", "y"))
-    fits = stage(gram_fit(rows, keys).select(*keys, "coef"))
-    for _ in range(iters if loss != "mse" else 0):
-        p = predict(rows, fits, keys)
-        w = p.withColumn("w", _weight_column(loss, F.col("fitted") - F.col("y"))).drop("fitted")
-        fits = stage(gram_fit(w, keys).select(*keys, "coef"))
-    p = predict(rows, fits, keys)
-    lv = p.groupBy(*keys).agg(F.avg(_loss_column(loss, F.col("fitted") - F.col("y"))).alias("loss"),
-                              F.count(F.lit(1)).alias("n"))
-    return fits.join(lv, keys)
-
-
-def robust_fit(design: DataFrame, keys: list[str], loss: str = "huber",
-               small_rows: int = SMALL_SERIES_ROWS) -> DataFrame:
+def _matrix(block: Block) -> np.ndarray:
+    return block["x"].reshape(-1, block["width"])
+
+
+def robust_fit(design: DataFrame, keys: list[str], loss: str | Loss = "huber") -> DataFrame:
     """``keys, coef, loss, n`` minimising the mean ``loss`` of ``fitted - y`` per key.
 
-    Keys with at most ``small_rows`` samples are fitted in one grouped call;
-    longer ones by distributed IRLS passes.
+    ``loss`` is one of `LOSSES` by name, or any loss made by `loss_of`.
     """
-    if loss not in LOSSES:
+    if isinstance(loss, str) and loss not in LOSSES:
         raise ValueError(f"unknown loss {loss!r}")
-    sizes = design.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    small = sizes.where(F.col("_rows") <= small_rows).select(*keys)
-    large = sizes.where(F.col("_rows") > small_rows).select(*keys)
-    out = _grouped_irls(design.join(small, keys, "left_semi"), keys, loss)
-    big = design.join(large, keys, "left_semi")
-    if not big.isEmpty():
-        out = out.unionByName(_distributed_irls(big, keys, loss).select(*out.columns))
-    return out
-
-
-def multiplicative_fixed_point(X_trend: np.ndarray, X_season: np.ndarray, y: np.ndarray,
-                               iters: int = 5000, tol: float = 1e-8) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of ``y = trend (1 + S)`` where each part is the least-squares fit given the other.
-
-    Damped Gauss-Newton steps on both parts at once, until an undamped step would move the
-    fitted values by less than ``tol`` or no step lowers the squared error. With more weights
-    than rows the error may have no minimum at finite weights; then the last step counts.
-    """
-    k = X_trend.shape[1]
-    b = np.r_[solve_min_norm(X_trend.T @ X_trend, X_trend.T @ y)[0], np.zeros(X_season.shape[1])]
-    damping = 1e-3
-    for _ in range(iters):
-        trend, factor = X_trend @ b[:k], 1.0 + X_season @ b[k:]
-        miss = y - trend * factor
-        slopes = np.hstack([X_trend * factor[:, None], X_season * trend[:, None]])
-        size = np.sqrt((slopes * slopes).sum(axis=0))
-        size[size == 0] = 1.0
-        left, s, right = np.linalg.svd(slopes / size, full_matrices=False)
-        moves = left.T @ miss
-        if np.linalg.norm(moves[s > 1e-9 * s.max(initial=0.0)]) < tol:
-            break
-        while damping < 1e12:
-            trial = b + right.T @ (s / (s * s + damping) * moves) / size
-            error = y - (X_trend @ trial[:k]) * (1.0 + X_season @ trial[k:])
-            if error @ error < miss @ miss:
-                break
-            damping *= 4
-        else:
-            break
-        b, damping = trial, max(damping / 5, 1e-15)
-    return b[:k], b[k:]
-
-
-def _grouped_multiplicative(design: DataFrame, n_trend_col: str) -> DataFrame:
-    schema = T.StructType([T.StructField("series_id", T.StringType()),
-                           T.StructField("coef", T.ArrayType(T.DoubleType()))])
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        X = np.stack(pdf["x"].to_numpy()).astype(float)
-        y = pdf["y"].to_numpy(dtype=float)
-        k = int(pdf[n_trend_col].iloc[0])
-        bt, bs = multiplicative_fixed_point(X[:, :k], X[:, k:], y)
-        return pd.DataFrame([{"series_id": pdf["series_id"].iloc[0], "coef": np.concatenate([bt, bs]).tolist()}])
-
-    return design.select("series_id", "x", "y", n_trend_col).groupBy("series_id").applyInPandas(fit, schema)
-
-
-def _distributed_multiplicative(design: DataFrame, n_trend_col: str, iters: int = 50) -> DataFrame:
-    """The same alternation for long series, each half-step a distributed Gram fit."""
-    rows = stage(design.select("series_id", "x", "y", n_trend_col)
-                 .withColumn("xt", F.slice("x", 1, F.col(n_trend_col)))
-                 .withColumn("xs", F.slice("x", F.col(n_trend_col) + 1, F.size("x") - F.col(n_trend_col))))
-    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda u, v: u * v), F.lit(0.0), lambda acc, z: acc + z)
-    bt = stage(gram_fit(rows.select("series_id", F.col("xt").alias("x"), "y"), KEY).select(
-        "series_id", F.col("coef").alias("bt")))
-    bs = None
-    for _ in range(iters):
-        r = rows.join(bt, "series_id").withColumn("_tr", dot(F.col("xt"), F.col("bt")))
-        z = r.select("series_id", F.transform("xs", lambda v: v * F.col("_tr")).alias("x"),
-                     (F.col("y") - F.col("_tr")).alias("y"))
-        bs = stage(gram_fit(z, KEY).select("series_id", F.col("coef").alias("bs")))
-        r = rows.join(bs, "series_id").withColumn("_m", 1.0 + dot(F.col("xs"), F.col("bs")))
-        a = r.select("series_id", F.transform("xt", lambda v: v * F.col("_m")).alias("x"), "y")
-        bt = stage(gram_fit(a, KEY).select("series_id", F.col("coef").alias("bt")))
-    return bt.join(bs, "series_id").select("series_id", F.concat("bt", "bs").alias("coef"))
-
-
-def fit_multiplicative(design: DataFrame, n_trend_col: str = "n_trend",
-                       small_rows: int = SMALL_SERIES_ROWS) -> DataFrame:
-    """``series_id, component, name, value`` of ``trend (1 + seasonality)``.
-
-    Series up to ``small_rows`` rows are solved inside one grouped call; longer
-    series alternate distributed Gram fits of the two parts.
-    """
-    sizes = design.groupBy("series_id").agg(F.count(F.lit(1)).alias("_rows"))
-    small = design.join(sizes.where(F.col("_rows") <= small_rows), "series_id", "left_semi")
-    fits = _grouped_multiplicative(small, n_trend_col)
-    big = design.join(sizes.where(F.col("_rows") > small_rows), "series_id", "left_semi")
-    if not big.isEmpty():
-        fits = fits.unionByName(_distributed_multiplicative(big, n_trend_col))
-    return coefficient_rows(fits, names_of(design))
+    chosen = LOSSES[loss] if isinstance(loss, str) else loss
+
+    def add_up(block: Block, weights: np.ndarray | None) -> np.ndarray:
+        gram, moments, total = loss_sums(_matrix(block), block["y"], weights, chosen)
+        return np.concatenate([triangle(gram), moments, [total, len(block["y"])]])
+
+    def advance(sums: np.ndarray, weights: np.ndarray | None, memory: np.ndarray) -> Step:
+        return next_weights(sums, weights, sums[-1:], 1e-8)
+
+    fits = fit_by_passes(design_blocks(design, keys), add_up, advance, max_passes=100)
+    return with_keys(fits, design, keys).select(
+        *keys, F.col("weights").alias("coef"), "loss", F.col("memory")[0].cast("long").alias("n"))
+
+
+def fit_multiplicative(design: DataFrame, n_trend_col: str = "n_trend") -> DataFrame:
+    """``series_id, component, name, value`` of ``trend (1 + seasonality)``."""
+    def parts(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        x, k = _matrix(block), int(block[n_trend_col][0])
+        return x[:, :k], x[:, k:], block["y"]
+
+    fits = with_keys(fit_proportional(design_blocks(design, KEY, n_trend_col), parts), design, KEY)
+    return coefficient_rows(fits.withColumnRenamed("weights", "coef"), names_of(design))
 
 
 def fit_decomposable(normalized: DataFrame, seasons: DataFrame, params: DataFrame, loss: str = "huber",
@@ -461,73 +305,36 @@ def fit_sparse(normalized: DataFrame, seasons: DataFrame, trend_reg: float = 1.0
     return rows.where(F.col("value") != 0)
 
 
-def irls_history(X: np.ndarray, y: np.ndarray, Xv: np.ndarray, yv: np.ndarray, loss: str = "huber",
-                 iters: int = 30) -> list[tuple[int, str, str, float]]:
-    """Per iteration of the robust fit: training and holdout loss, MAE and RMSE (scaled units)."""
-    lf, wf = LOSSES[loss]
-    b, _ = solve_min_norm(X.T @ X, X.T @ y)
-    out = []
-    for it in range(iters + 1):
-        for split, A, t in (("train", X, y), ("valid", Xv, yv)):
-            if len(t):
-                e = A @ b - t
-                out += [(it, split, "Loss", float(np.mean(lf(e)))), (it, split, "MAE", float(np.mean(np.abs(e)))),
-                        (it, split, "RMSE", float(np.sqrt(np.mean(e * e))))]
-        out.append((it, "train", "RegLoss", 0.0))
-        w = wf(X @ b - y)
-        Xw = X * w[:, None]
-        b, _ = solve_min_norm(Xw.T @ X, Xw.T @ y)
-    return out
-
-
-def _grouped_history(design: DataFrame, loss: str, iters: int) -> DataFrame:
-    schema = "series_id string, iteration int, split string, metric string, value double"
-
-    def hist(pdf: pd.DataFrame) -> pd.DataFrame:
-        tr, va = pdf[pdf["role"] == "train"], pdf[pdf["role"] == "valid"]
-        X = np.stack(tr["x"].to_numpy()).astype(float)
-        Xv = np.stack(va["x"].to_numpy()).astype(float) if len(va) else np.zeros((0, X.shape[1]))
-        rows = irls_history(X, tr["y"].to_numpy(float), Xv, va["y"].to_numpy(float), loss, iters)
-        return pd.DataFrame([(pdf["series_id"].iloc[0], *r) for r in rows],
-                            columns=["series_id", "iteration", "split", "metric", "value"])
-
-    return design.select("series_id", "x", "y", "role").groupBy("series_id").applyInPandas(hist, schema)
-
-
-def _distributed_history(design: DataFrame, loss: str, iters: int) -> DataFrame:
-    """The same iterations for long series: weighted Gram passes, metrics as aggregates."""
-    rows = stage(design.select("series_id", "x", "y", "role"))
-    train = rows.where(F.col("role") == "train")
-    fits = stage(gram_fit(train, KEY).select("series_id", "coef"))
-    out = []
-    for it in range(iters + 1):
-        p = predict(rows, fits, KEY).withColumn("_e", F.col("fitted") - F.col("y"))
-        m = p.groupBy("series_id", F.col("role").alias("split")).agg(
-            F.avg(_loss_column(loss, F.col("_e"))).alias("Loss"), F.avg(F.abs("_e")).alias("MAE"),
-            F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("RMSE"))
-        long = m.unpivot(["series_id", "split"], ["Loss", "MAE", "RMSE"], "metric", "value")
-        reg = fits.select("series_id", F.lit("train").alias("split"), F.lit("RegLoss").alias("metric"),
-                          F.lit(0.0).alias("value"))
-        out.append(stage(long.unionByName(reg).withColumn("iteration", F.lit(it))))
-        w = predict(train, fits, KEY).withColumn("w", _weight_column(loss, F.col("fitted") - F.col("y"))).drop("fitted")
-        fits = stage(gram_fit(w, KEY).select("series_id", "coef"))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res.select("series_id", F.col("iteration").cast("int"), "split", "metric", "value")
-
-
-def fit_history(design: DataFrame, loss: str = "huber", iters: int = 30,
-                small_rows: int = SMALL_SERIES_ROWS) -> DataFrame:
+def fit_history(design: DataFrame, loss: str = "huber", iters: int = 30) -> DataFrame:
     """``series_id, iteration, split, metric, value`` of the robust fit, with a holdout.
 
-    ``design`` carries a ``role`` column ('train' or 'valid'). Series up to
-    ``small_rows`` rows run in one grouped call; longer ones by distributed passes.
+    ``design`` carries a ``role`` column ('train' or 'valid'). Iteration 0 is the least-squares fit.
+    Metrics are the mean loss, absolute error and root of the squared error in scaled units. A
+    series that has settled has no further iterations.
     """
-    sizes = design.groupBy("series_id").agg(F.count(F.lit(1)).alias("_rows"))
-    out = _grouped_history(design.join(sizes.where(F.col("_rows") <= small_rows), "series_id", "left_semi"),
-                           loss, iters)
-    big = design.join(sizes.where(F.col("_rows") > small_rows), "series_id", "left_semi")
-    if not big.isEmpty():
-        out = out.unionByName(_distributed_history(big, loss, iters))
-    return out
+    chosen = LOSSES[loss]
+
+    def add_up(block: Block, weights: np.ndarray | None) -> np.ndarray:
+        x, y, train = _matrix(block), block["y"], block["train"] > 0
+        gram, moments, total = loss_sums(x[train], y[train], weights, chosen)
+        miss = x @ weights - y if weights is not None else np.zeros(len(y))
+        measured = [[chosen.value(e).sum(), np.abs(e).sum(), e @ e, len(e)] for e in (miss[train], miss[~train])]
+        return np.concatenate([*measured, triangle(gram), moments, [total, train.sum()]])
+
+    def advance(sums: np.ndarray, weights: np.ndarray | None, memory: np.ndarray) -> Step:
+        step = next_weights(sums[8:], weights, memory, 1e-8)
+        seen = memory if weights is None else np.concatenate([memory, sums[:8]])
+        return step._replace(memory=seen, done=step.done or len(seen) > 8 * iters)
+
+    tagged = design.withColumn("train", (F.col("role") == "train").cast("double"))
+    fits = with_keys(fit_by_passes(design_blocks(tagged, KEY, "train"), add_up, advance, iters + 2), design, KEY)
+    rounds = F.transform(F.sequence(F.lit(0), (F.size("memory") / 8).cast("int") - 1), lambda i: F.struct(
+        i.alias("iteration"), F.slice("memory", 8 * i + 1, 8).alias("m")))
+    each = fits.where(F.size("memory") > 0).select("series_id", F.inline(rounds))
+    entries = [("train", "RegLoss", F.lit(0.0))]
+    for split, at in (("train", 0), ("valid", 4)):
+        count = F.col("m")[at + 3]
+        entries += [(split, "Loss", F.try_divide(F.col("m")[at], count)), (split, "MAE", F.try_divide(F.col("m")[at + 1], count)),
+                    (split, "RMSE", F.sqrt(F.try_divide(F.col("m")[at + 2], count)))]
+    table = F.array(*(F.struct(F.lit(s).alias("split"), F.lit(m).alias("metric"), v.alias("value")) for s, m, v in entries))
+    return each.select("series_id", "iteration", F.inline(table)).where("value is not null")
