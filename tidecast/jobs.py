@@ -21,7 +21,6 @@ from tidecast.operators import features as feat
 from tidecast.operators import holidays as hol
 from tidecast.operators import joint as jt
 from tidecast.operators import models as mdl
-from tidecast.operators import networks as nn
 from tidecast.operators import predict as pred
 from tidecast.operators import recovery as rec
 from tidecast.operators import splits as sp
@@ -30,6 +29,8 @@ from tidecast.operators import prepare as prep
 from tidecast.operators import scaling as sc
 from tidecast.operators import scoring as score
 from tidecast.operators import selection as sel
+from tidecast.functions.timecols import to_micros
+from tidecast.plans.losses import SQUARED, Loss
 from tidecast.session import ensure_utc, scratch_path, stage
 from tidecast.sources.tables import table_path
 from tidecast.streaming import hourly as hr
@@ -500,7 +501,7 @@ def fit_multiplicative(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.fit_multiplicative(mdl.decomposable_design(s.normalized(0), _seasons(s)))
 
 
-def _robust(spark: SparkSession, data_dir: str, loss: str) -> DataFrame:
+def _robust(spark: SparkSession, data_dir: str, loss: str | Loss) -> DataFrame:
     s = Source(spark, data_dir)
     design = mdl.decomposable_design(s.normalized(0), _seasons(s))
     fits = stage(mdl.robust_fit(design, ["series_id"], loss))
@@ -515,8 +516,11 @@ def fit_robust(spark: SparkSession, data_dir: str, loss: str = "huber") -> DataF
     return _robust(spark, data_dir, loss)
 
 
-def fit_custom_loss(spark: SparkSession, data_dir: str, loss: str = "under_weighted_huber") -> DataFrame:
-    """Trend and seasonality under a user-registered loss (default: Huber, under-forecasts x1.25)."""
+def fit_custom_loss(spark: SparkSession, data_dir: str, loss: str | Loss = "under_weighted_huber") -> DataFrame:
+    """Trend and seasonality under any loss of the miss, made by `tidecast.plans.losses.loss_of`.
+
+    By default misses below the actual value cost a quarter more than others.
+    """
     return _robust(spark, data_dir, loss)
 
 
@@ -660,115 +664,31 @@ def select_trials(spark: SparkSession, data_dir: str, num_samples: int = 10) ->
 
 # -- benchmark ----------------------------------------------------------------------
 
-def backtest_series(spark: SparkSession, data_dir: str, model: str = "NP", method: str = "onestep") -> DataFrame:
-    """Holdout backtest of one model per series with the six benchmark metrics."""
+#: Models of the published benchmark; the last four are neural networks, which this library doesn't train.
+BENCHMARK_MODELS = ("NP", "LSTM", "NBeats", "DeepAR", "TFT")
+
+
+def backtest_series(spark: SparkSession, data_dir: str, method: str = "onestep", only: DataFrame | None = None) -> DataFrame:
+    """Holdout backtest of the decomposable model per series with the six benchmark metrics."""
     s = Source(spark, data_dir)
     settings = cat.series_settings(s.periods(), s.resampled(), method)
-    return bt.backtest_series(s.prepared, settings, model, method)
+    settings = stage(settings if only is None else settings.join(only, "series_id", "left_semi"))
+    return bt.backtest_series(s.prepared(1), settings, s.left_out(1), method)
 
 
 def benchmark_models(spark: SparkSession, data_dir: str, usecase: str = "human", method: str = "onestep",
                      n_datasets: int | None = None) -> DataFrame:
-    """Backtests of the five benchmark models over the first series of a use case."""
-    s = Source(spark, data_dir)
-    first = cat.first_n_series(s.registry, usecase, n_datasets if n_datasets else 1 << 30)
-    settings = cat.series_settings(s.periods(), s.resampled(), method).join(first, "series_id", "left_semi")
-    out = bt.backtest_models(s.prepared, stage(settings), bt.MODELS, method)
-    return out.select(F.lit(usecase).alias("usecase"), "method", "series_id", "model", "metric", "value", "status")
-
+    """Scores of the benchmark's models over the first series of a use case; those not built here say so."""
+    first = cat.first_n_series(Source(spark, data_dir).registry, usecase, n_datasets if n_datasets else 1 << 30)
+    scored = stage(backtest_series(spark, data_dir, method, first))
+    models = F.explode(F.array(*map(F.lit, BENCHMARK_MODELS)))
+    own = F.col("model") == "NP"
+    return scored.withColumn("model", models).select(
+        F.lit(usecase).alias("usecase"), "method", "series_id", "model", "metric", F.when(own, F.col("value")).alias("value"),
+        F.when(own, F.col("status")).otherwise("model_not_built").alias("status"))
 
-# -- neural forecasters --------------------------------------------------------------
-
-def _last_windows(norm: DataFrame, n_lags: int) -> DataFrame:
-    """The lag window ending at each series' last row."""
-    lw = win.lag_windows(norm, n_lags)
-    last = lw.groupBy("series_id").agg(F.max("idx").alias("idx"))
-    return lw.join(last, ["series_id", "idx"]).select("series_id", "origin_ds", "lags")
-
-
-def _unscale(s: Source, scaled: DataFrame, params: DataFrame) -> DataFrame:
-    w = sc.params_wide(params).select("series_id", "y_shift", "y_scale")
-    return (scaled.join(w, "series_id")
-            .select("series_id", "origin_ds", F.posexplode("yhat").alias("_h", "_v"), "y_shift", "y_scale")
-            .select("series_id", "origin_ds", (F.col("_h") + 1).cast("int").alias("step"),
-                    (F.col("_v") * F.col("y_scale") + F.col("y_shift")).alias("yhat")))
-
-
-def _every_origin(spark: SparkSession, data_dir: str, arch: str, n_lags: int, n_forecasts: int,
-                  epochs: int, lr: float, **cfg) -> DataFrame:
-    s = Source(spark, data_dir)
-    norm = s.normalized(n_lags)
-    samples = win.supervised_samples(norm, n_lags, n_forecasts)
-    train = samples.select("series_id", "origin_ds", "lags", "targets", F.lit("train").alias("role"),
-                           F.lit(True).alias("predict"))
-    last = _last_windows(norm, n_lags).join(samples.select("series_id", "origin_ds"), ["series_id", "origin_ds"],
-                                            "left_anti")
-    last = last.select("series_id", "origin_ds", "lags", F.lit(None).cast("array<double>").alias("targets"),
-                       F.lit("last").alias("role"), F.lit(True).alias("predict"))
-    net = nn.make_net(arch, n_lags, n_forecasts, **cfg)
-    scaled = nn.fit_and_forecast(train.unionByName(last), net, epochs, nn.Adam(lr))
-    out = _unscale(s, scaled, s.params()).join(train.select("series_id").distinct(), "series_id", "left_semi")
-    known = samples.select("series_id", "origin_ds", F.posexplode("target_ds").alias("_h", "ds")).select(
-        "series_id", "origin_ds", (F.col("_h") + 1).cast("int").alias("step"), "ds")
-    freq = s.registry.select("series_id", "freq")
-    out = out.join(known, ["series_id", "origin_ds", "step"], "left").join(freq, "series_id")
-    from tidecast.functions.grid import grid_point
-    ds = F.coalesce(F.col("ds"), grid_point("origin_ds", F.col("step"), "freq"))
-    return out.select("series_id", "origin_ds", "step", ds.alias("ds"), "yhat")
-
-
-def forecast_mlp(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forecasts: int = 1) -> DataFrame:
-    """Non-linear autoregression with one ReLU hidden layer, forecasts from every origin."""
-    return _every_origin(spark, data_dir, "mlp", n_lags, n_forecasts, epochs=300, lr=0.01)
-
-
-def forecast_lstm(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forecasts: int = 1) -> DataFrame:
-    """Recurrent network across the lag window, forecasts from every origin."""
-    return _every_origin(spark, data_dir, "lstm", n_lags, n_forecasts, epochs=60, lr=0.02, d_hidden=10)
-
-
-def _from_last_row(spark: SparkSession, data_dir: str, arch: str, epochs: int, lr: float, weight_decay: float = 0.0,
-                   n_lags: int = 60, n_forecasts: int = 20, valid_p: float = 0.2, **cfg) -> DataFrame:
-    """Train on the part before the cut, forecast ``n_forecasts`` steps after the last row."""
-    s = Source(spark, data_dir)
-    prepared = s.prepared(n_lags)
-    split = sp.cutoff_split(prepared, valid_p)
-    sizes = split.groupBy("series_id").agg(F.count(F.lit(1)).alias("N"))
-    keep = sizes.where(F.col("N") >= n_lags + n_forecasts).select("series_id")
-    split = split.join(keep, "series_id", "left_semi")
-    train_rows = split.where(F.col("role") == "train").select("series_id", "ds").join(prepared, ["series_id", "ds"])
-    params = stage(sc.scaling_params(train_rows))
-    norm = sc.normalize(prepared.join(keep, "series_id", "left_semi"), params)
-    samples = win.supervised_samples(norm, n_lags, n_forecasts)
-    cut = split.groupBy("series_id").agg(F.count_if(F.col("role") == "train").alias("_cut"))
-    idx = split.select("series_id", F.col("ds").alias("origin_ds"), "idx")
-    role = F.when(F.col("idx") + n_forecasts < F.col("_cut"), F.lit("train")).otherwise(F.lit("spare"))
-    windows = (samples.join(idx, ["series_id", "origin_ds"]).join(cut, "series_id")
-               .select("series_id", "origin_ds", "lags", "targets", role.alias("role"), F.lit(False).alias("predict")))
-    last = _last_windows(norm, n_lags).select("series_id", "origin_ds", "lags",
-                                              F.lit(None).cast("array<double>").alias("targets"),
-                                              F.lit("last").alias("role"), F.lit(True).alias("predict"))
-    net = nn.make_net(arch, n_lags, n_forecasts, **cfg)
-    scaled = nn.fit_and_forecast(windows.unionByName(last), net, epochs, nn.Adam(lr, weight_decay=weight_decay))
-    out = _unscale(s, scaled, params)
-    fut = sp.future_dates(s.prepared(0), s.registry, n_forecasts)
-    return out.join(fut, ["series_id", "step"]).select("series_id", "step", "ds", "yhat")
-
-
-def forecast_basis_stack(spark: SparkSession, data_dir: str, loss: str = "huber") -> DataFrame:
-    """Residual stack of backcast/forecast blocks, 20 steps after each series' last row."""
-    return _from_last_row(spark, data_dir, "nbeats", epochs=100, lr=0.03, weight_decay=0.01, loss=loss)
-
-
-def forecast_gaussian_rnn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recurrent network with a Gaussian likelihood; its mean 20 steps ahead."""
-    return _from_last_row(spark, data_dir, "deepar", epochs=4, lr=0.01, hidden_size=32, rnn_layers=2)
-
-
-def forecast_quantile_attention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attention network under the pinball loss; its median 20 steps ahead."""
-    return _from_last_row(spark, data_dir, "tft", epochs=20, lr=0.01, hidden_size=32)
 
+# -- simulated series -----------------------------------------------------------------
 
 def weight_recovery_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far lag weights fitted to simulated series are from the weights that made them."""
@@ -857,9 +777,40 @@ def joint_forecast(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forec
     holidays = jt.marks_of_holidays(rows, s.registry, stage(s.holidays()))
     marks = jt.marks_of_events(rows, s.registry, events).union(holidays)
     blocks = jt.model_blocks(rows, s.params(), F.array(*map(F.lit, feat.changepoints())), waves, marks, s.t.covariates,
-                             before=n_lags + n_forecasts - 1)
-    fits = stage(jt.fit_jointly(blocks, n_lags, n_forecasts))
+                             n_lags, n_forecasts)
+    fits = stage(jt.fit_jointly(blocks))
     _written(jt.weight_rows(fits, jt.weight_names(blocks, waves, n_lags, n_forecasts)), folder, "weights")
     too_short = fits.where("isnan(weights[0])").select("series_id", F.lit("no_complete_target").alias("reason"))
     _written(s.left_out(n_lags).union(too_short), folder, "not_fitted")
-    return _written(jt.forecast_jointly(blocks, fits, n_lags, n_forecasts), folder, "forecasts")
+    return _written(jt.forecast_jointly(blocks, fits), folder, "forecasts")
+
+
+def fit_multiplicative_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By what fraction of the trend each event and covariate raises or lowers every series.
+
+    ``series_id, kind, name, weight``, with the trend's intercept and slope.
+    """
+    s = Source(spark, data_dir)
+    rows = stage(jt.numbered_rows(s.prepared(0)))
+    blocks = jt.model_blocks(rows, s.params(), F.array(), marks=jt.marks_of_events(rows, s.registry, s.t.calendar_events),
+                             covariates=s.t.covariates)
+    fits = stage(jt.fit_effects_on_trend(blocks))
+    found = jt.weight_rows(fits, jt.weight_names(blocks)).select("series_id", F.col("component").alias("kind"), "name", F.col("value").alias("weight"))
+    # Events that never fall on a row of a series have no effect there.
+    windows = F.array(*(feat.offset_name(F.col("event"), k) for k in (-1, 0, 1)))
+    events = s.t.calendar_events.select(F.explode(windows).alias("name")).distinct()
+    silent = (fits.where("not isnan(weights[0])").select("series_id", F.lit("event").alias("kind")).crossJoin(F.broadcast(events))
+              .join(found, ["series_id", "kind", "name"], "left_anti").withColumn("weight", F.lit(0.0)))
+    return found.unionByName(silent)
+
+
+def fit_custom_components(spark: SparkSession, data_dir: str, changepoints: tuple[str, ...] = (
+        "2020-01-01", "2021-01-01", "2022-01-01", "2023-01-01", "2024-01-01"), largest_order: int = 5) -> DataFrame:
+    """Fitted values of a trend that may bend at given dates and each series' own catalogued period."""
+    s = Source(spark, data_dir)
+    places = F.array(*((to_micros(F.lit(day).cast("timestamp_ntz")).cast("double") - F.col("t_shift")) / F.col("t_scale")
+                       for day in changepoints))
+    blocks = jt.model_blocks(jt.numbered_rows(s.prepared(0)), s.params(), places,
+                             jt.custom_waves(s.periods(), s.registry, largest_order))
+    fitted = jt.forecast_jointly(blocks, stage(jt.fit_jointly(blocks, SQUARED, tolerance=1e-9)))
+    return fitted.select("series_id", "ds", "yhat", "trend", "seasonality")

@@ -67,19 +67,22 @@ def solve_scaled(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
     weights = np.zeros(len(moments))
     if live.any():
         values, vectors = np.linalg.eigh(gram[np.ix_(live, live)] / size / size[:, None])
-        keep = values > 1e-11 * values[-1]
+        keep = values > 1e-14 * values[-1]
         vectors = vectors[:, keep]
         weights[live] = vectors @ ((vectors.T @ (moments[live] / size)) / values[keep]) / size
     return weights
 
 
 def loss_sums(x: np.ndarray, y: np.ndarray, weights: np.ndarray | None, loss: Loss) -> tuple[np.ndarray, np.ndarray, float]:
-    """Matrix and vector of the least-squares system under ``weights``, and the loss they have."""
+    """Matrix and vector of the least-squares system for the change of ``weights``, and the loss they have.
+
+    Solving for the change instead of the weights makes up for rounding in the passes before.
+    """
     if weights is None:
         return x.T @ x, x.T @ y, 0.0
     miss = x @ weights - y
     trusted = x * loss.trust(miss)[:, None]
-    return trusted.T @ x, trusted.T @ y, float(loss.value(miss).sum())
+    return trusted.T @ x, -(trusted.T @ miss), float(loss.value(miss).sum())
 
 
 def next_weights(sums: np.ndarray, weights: np.ndarray | None, memory: np.ndarray, tolerance: float) -> Step:
@@ -88,9 +91,8 @@ def next_weights(sums: np.ndarray, weights: np.ndarray | None, memory: np.ndarra
     gram, moments = square(sums[:-2])
     if not count:
         return Step(np.full(len(moments), np.nan), memory, True, math.nan)
-    found = solve_scaled(gram, moments)
+    move = solve_scaled(gram, moments)
     if weights is None:
-        return Step(found, memory, False, math.nan)
-    move = found - weights
+        return Step(move, memory, False, math.nan)
     gain = move @ gram @ move / 2
-    return Step(found, memory, gain <= tolerance * total + 1e-12 * count, max(total - gain, 0.0) / count)
+    return Step(weights + move, memory, gain <= tolerance * total + 1e-12 * count, max(total - gain, 0.0) / count)
