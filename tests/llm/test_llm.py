@@ -114,6 +114,14 @@ def test_archives_return_every_page(spark, tmp_path):
         assert got[i].payload == (None if i == 2 else data)
 
 
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    pages = [(None, None, "same"), (4, None, "same"), (None, "http://a", "same"), (7, None, "same")]
+    folder = str(tmp_path / "archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    got = sorted((str(r.page_id), r.record_type, r.refers_to) for r in warc.read_archives(spark, folder).collect())
+    assert got == [("4", "response", None), ("7", "revisit", "4"), ("None", "response", None), ("None", "response", None)]
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, odd):
     base = sentence(3, 200).split()
     texts = [" ".join(base[:k] + ["changed"] + base[k + 1 :]) for k in range(0, 200, 9)] + [sentence(s, 150) for s in range(9)] + [" ".join(base)] * 2
@@ -239,7 +247,7 @@ def test_operators_take_empty_tables(spark):
     assert line_dedup.repeated_lines(docs).count() == 0
     assert decontamination.find_passages(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert language_id.identify_languages(docs, language_id.fit_languages(docs, PIECES)).count() == 0
-    assert quality_classifier.score_quality(docs, quality_classifier.fit_quality(docs)).count() == 0
+    assert quality_classifier.score_quality(docs, quality_classifier.fit_quality(docs, docs)).count() == 0
 
 
 def test_held_out_language_and_quality(spark, small_dir):
@@ -250,6 +258,6 @@ def test_held_out_language_and_quality(spark, small_dir):
     assert right > 0.95
     labels = spark.read.parquet(f"{os.path.dirname(small_dir)}/sf0.01/labels.parquet")
     docs = spark.read.parquet(f"{os.path.dirname(small_dir)}/sf0.01/documents.parquet").join(labels, "doc_id")
-    model = quality_classifier.fit_quality(docs.where(~held_out))
+    model = quality_classifier.fit_quality(docs.where(~held_out), docs.where(~held_out))
     scores = quality_classifier.score_quality(docs.where(held_out), model).join(labels, "doc_id")
     assert scores.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.9

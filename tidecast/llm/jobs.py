@@ -38,7 +38,7 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labelled ones."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", "quality").where(_id_hash(5) != 0)
-    model = quality_classifier.fit_quality(docs.where(_id_hash(5) != 0).join(labels, "doc_id"))
+    model = quality_classifier.fit_quality(docs.where(_id_hash(5) != 0), labels)
     scores = quality_classifier.score_quality(docs, model)
     return scores.select("doc_id", (_id_hash(5) == 0).alias("held_out"), "score", "predicted")
 

@@ -74,18 +74,24 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     return w[:-1] / scale, float(w[-1] - (w[:-1] * middle / scale).sum())
 
 
-def fit_quality(labelled: DataFrame, per_class: int = 3000, dictionary_bytes: int = 65536,
+def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 3000, dictionary_bytes: int = 65536,
                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Learns from at most ``per_class`` texts of each label (1 good, 0 bad), chosen by a hash of their id.
 
     Two thirds of them make the dictionaries; the others, which the dictionaries haven't seen,
-    fit the curve, weighted by how common each label is. Rows with a null text or label are left
-    out. If a label has no texts, every score is the share of good labels.
+    fit the curve, weighted by how common each label is. Documents without a text or a label are
+    left out; of rows that repeat an id the first text in order counts. If a label has no texts,
+    every score is the share of good labels.
     """
-    rows = (labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1))
-            .select(F.xxhash64(F.col(id_col).cast("string")).alias("h"), F.col(text_col).alias("text"), F.col(label_col).alias("label")))
-    n = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    texts = {k: [r["text"] for r in rows.where(F.col("label") == k).orderBy("h", "text").limit(per_class).collect()] for k in (1, 0)}
+    marked = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    texts_of = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Ids alone are enough to choose by; only the chosen texts travel.
+    ids = texts_of.select("id").join(marked, "id").groupBy("id").agg(F.max("label").alias("label"))
+    ids = ids.withColumn("h", F.xxhash64(F.col("id").cast("string")))
+    n = {r["label"]: r["n"] for r in ids.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    chosen = [ids.where(F.col("label") == k).orderBy("h", "id").limit(per_class) for k in (1, 0)]
+    rows = texts_of.join(F.broadcast(chosen[0].union(chosen[1])), "id").groupBy("id", "label", "h").agg(F.min("text").alias("text")).collect()
+    texts = {k: [r["text"] for r in sorted(rows, key=lambda r: (r["h"], r["text"])) if r["label"] == k] for k in (1, 0)}
     share = (n.get(1, 0) + 0.5) / (sum(n.values()) + 1)
     if not texts[0] or not texts[1]:
         return QualityModel(b"", b"", (0.0, 0.0, 0.0), float(np.log(share / (1 - share))))

@@ -82,9 +82,10 @@ def read_records(raw) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
 def train_dictionary(pages: DataFrame, n_samples: int = 500, size: int = 65536,
                      id_col: str = "page_id", html_col: str = "html") -> bytes:
     """Dictionary from at most ``n_samples`` pages, chosen by a hash of their id, of which up to 16 kB each are used."""
-    sample = (pages.where(F.length(html_col) > 0)
-              .select(F.xxhash64(F.col(id_col).cast("string")).alias("h"), F.substring(html_col, 1, 16384).alias("html"))
-              .orderBy("h", "html").limit(n_samples).collect())
+    ids = pages.where(F.length(html_col) > 0).select(F.col(id_col).alias("id"))
+    chosen = ids.distinct().orderBy(F.xxhash64(F.col("id").cast("string")), "id").limit(n_samples)
+    texts = pages.select(F.col(id_col).alias("id"), F.substring(html_col, 1, 16384).alias("html")).join(F.broadcast(chosen), "id")
+    sample = texts.groupBy("id").agg(F.max("html").alias("html")).orderBy("id").collect()
     try:
         return zstandard.train_dictionary(size, [r["html"].encode() for r in sample]).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too few pages to find what recurs
@@ -97,8 +98,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, le
 
     ``folder`` must be one that all executors reach. Of pages with equal content of at least
     ``min_revisit_bytes`` bytes the one with the smallest id is stored, as a response; the others
-    refer to it. A null page counts as empty, a null address is replaced by one made from the id,
-    and rows that repeat the id of a stored page are stored too. Other columns are left out.
+    refer to it. A null page counts as empty, a null address is replaced by one made from the id.
+    Pages without an id are all stored and have none when read back; rows that repeat the id of a stored page are stored too. Other columns are left out.
     Each task attempt writes a file of its own name; only files of completed tasks are in the list.
     """
     spark = pages.sparkSession
@@ -122,7 +123,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, le
                 out = files.open_output_stream(path)
                 out.write(struct.pack("<II", DICTIONARY_FRAME, len(content)) + content)
             for page, url, html, refers_to in zip(*batch.columns):
-                out.write(compressor.compress(record(page.as_py(), url.as_py(), html.as_py().encode(), refers_to.as_py(), date)))
+                out.write(compressor.compress(record(page.as_py() or "", url.as_py(), html.as_py().encode(), refers_to.as_py(), date)))
             n += batch.num_rows
         if out is not None:
             out.close()
@@ -151,7 +152,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
         if kind == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
             raise ValueError(f"the payload of {fields['WARC-Record-ID']} doesn't match its digest")
         page, other = (fields[k].strip("<>").removeprefix(RECORD_ID) if k in fields else None for k in ("WARC-Record-ID", "WARC-Refers-To"))
-        return (page, fields["WARC-Target-URI"], kind, int(http["Content-Length"]), digest, other,
+        return (page or None, fields["WARC-Target-URI"], kind, int(http["Content-Length"]), digest, other,
                 payload if with_payload and kind == "response" else None)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
