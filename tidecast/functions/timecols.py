@@ -45,7 +45,7 @@ def days_since_epoch(ts: Column | str) -> Column:
 
 def trimmed(text: Column | str) -> Column:
     """The text without white space of any kind around it."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text if isinstance(text, Column) else F.col(text), F.lit(" \t\n\r\f\x0b"))
 
 
 def parse_ds_text(text: Column | str) -> Column:

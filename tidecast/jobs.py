@@ -479,8 +479,7 @@ def fit_future_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_autoregression(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forecasts: int = 1) -> DataFrame:
     """Direct multi-step AR weights per series, step and lag."""
-    samples = win.supervised_samples(Source(spark, data_dir).normalized(n_lags), n_lags, n_forecasts)
-    return mdl.fit_autoregression(samples, n_lags, n_forecasts)
+    return mdl.fit_autoregression(Source(spark, data_dir).normalized(n_lags), n_lags, n_forecasts)
 
 
 def fit_lagged_regressors(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forecasts: int = 1,

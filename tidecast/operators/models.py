@@ -23,8 +23,9 @@ from pyspark.sql import types as T
 from tidecast.functions.timecols import days_since_epoch
 from tidecast.operators.features import changepoints, hinge_array
 from tidecast.operators.proportional import fit_proportional
+from tidecast.operators.windows import sample_blocks, windows_of
 from tidecast.plans.blocks import Block, Step, design_blocks, fit_by_passes, with_keys
-from tidecast.plans.gram import gram_fit
+from tidecast.plans.gram import gram_fit, solve_min_norm
 from tidecast.plans.losses import LOSSES, Loss, loss_sums, next_weights, triangle
 from tidecast.session import stage
 
@@ -169,13 +170,25 @@ def fit_with_features(normalized: DataFrame, features: DataFrame, name_col: str,
     return out.select("series_id", F.col("name").alias("feature"), F.col("value").alias("weight"))
 
 
-def fit_autoregression(samples: DataFrame, n_lags: int, n_forecasts: int) -> DataFrame:
-    """``series_id, step, lag, weight``: direct AR without bias, one fit per step."""
-    rows = samples.select("series_id", "lags", F.posexplode("targets").alias("_h", "y"))
-    d = rows.select("series_id", (F.col("_h") + 1).cast("int").alias("step"), F.reverse("lags").alias("x"), "y")
-    fits = gram_fit(d, ["series_id", "step"])
-    return (fits.select("series_id", "step", F.posexplode("coef").alias("_p", "weight"))
-            .select("series_id", "step", (F.col("_p") + 1).cast("int").alias("lag"), "weight"))
+def fit_autoregression(normalized: DataFrame, n_lags: int, n_forecasts: int) -> DataFrame:
+    """``series_id, step, lag, weight``: direct AR without bias, one fit per step over all samples.
+
+    The products of all values within a sample, summed once, hold the least-squares system of every step.
+    """
+    def add_up(block: Block, weights: np.ndarray | None) -> np.ndarray:
+        values = windows_of(block, "y_scaled", n_lags + n_forecasts)
+        return np.append((values.T @ values).ravel(), len(values))
+
+    def advance(sums: np.ndarray, weights: np.ndarray | None, memory: np.ndarray) -> Step:
+        gram = sums[:-1].reshape(n_lags + n_forecasts, -1)
+        lags = slice(n_lags - 1, None, -1)  # the latest value is lag 1
+        found = [solve_min_norm(gram[lags, lags], gram[lags, n_lags + h])[0] for h in range(n_forecasts)]
+        return Step(np.concatenate(found), sums[-1:], True, math.nan)
+
+    fits = fit_by_passes(sample_blocks(normalized, n_lags, n_forecasts), add_up, advance, max_passes=1).where("memory[0] > 0")
+    place = F.col("pos")
+    return fits.select("series_id", F.posexplode("weights").alias("pos", "weight")).select(
+        "series_id", (F.floor(place / n_lags) + 1).cast("int").alias("step"), (place % n_lags + 1).cast("int").alias("lag"), "weight")
 
 
 def fit_lagged_regressors(samples: DataFrame, cov_windows: DataFrame, n_lags: int) -> DataFrame:
