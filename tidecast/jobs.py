@@ -29,6 +29,7 @@ from tidecast.operators import prepare as prep
 from tidecast.operators import scaling as sc
 from tidecast.operators import scoring as score
 from tidecast.operators import selection as sel
+from tidecast.operators import tuning as tune
 from tidecast.functions.timecols import to_micros
 from tidecast.plans.losses import SQUARED, Loss
 from tidecast.session import ensure_utc, scratch_path, stage
@@ -716,12 +717,6 @@ def holiday_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- penalised fits, histories and sequence windows --------------------------------------
 
-def fit_sparse(spark: SparkSession, data_dir: str, trend_reg: float = 1.0, seasonality_reg: float = 1.0) -> DataFrame:
-    """Surviving trend and seasonality weights under L1 penalties."""
-    s = Source(spark, data_dir)
-    return mdl.fit_sparse(s.normalized(0), _seasons(s), trend_reg, seasonality_reg)
-
-
 def fit_history(spark: SparkSession, data_dir: str, valid_p: float = 0.2) -> DataFrame:
     """Training and holdout metrics for every iteration of the robust fit."""
     s = Source(spark, data_dir)
@@ -760,6 +755,18 @@ def sequence_samples(spark: SparkSession, data_dir: str, n_lags: int = 60, n_for
 
 # -- models of several components ------------------------------------------------------
 
+def _joint_blocks(s: Source, n_lags: int, n_forecasts: int) -> tuple[DataFrame, DataFrame]:
+    """Blocks with all features of the full model, and the names of its weights."""
+    prepared = s.prepared(n_lags)
+    rows = stage(jt.extended_rows(prepared, s.registry, n_forecasts))
+    waves = stage(jt.season_waves(feat.detect_seasonalities(prepared)))
+    holidays = jt.marks_of_holidays(rows, s.registry, stage(s.holidays()))
+    marks = jt.marks_of_events(rows, s.registry, s.t.calendar_events).union(holidays)
+    blocks = jt.model_blocks(rows, s.params(), F.array(*map(F.lit, feat.changepoints())), waves, marks, s.t.covariates,
+                             n_lags, n_forecasts)
+    return blocks, jt.weight_names(blocks, waves, n_lags, n_forecasts)
+
+
 def joint_forecast(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forecasts: int = 5,
                    out_dir: str | None = None) -> DataFrame:
     """Forecasts of the full model from every origin, with the parts of each.
@@ -770,20 +777,43 @@ def joint_forecast(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forec
     """
     s = Source(spark, data_dir)
     folder = out_dir or scratch_path(spark, "joint-model")
-    prepared, events = s.prepared(n_lags), s.t.calendar_events
-    rows = stage(jt.extended_rows(prepared, s.registry, n_forecasts))
-    waves = stage(jt.season_waves(feat.detect_seasonalities(prepared)))
-    holidays = jt.marks_of_holidays(rows, s.registry, stage(s.holidays()))
-    marks = jt.marks_of_events(rows, s.registry, events).union(holidays)
-    blocks = jt.model_blocks(rows, s.params(), F.array(*map(F.lit, feat.changepoints())), waves, marks, s.t.covariates,
-                             n_lags, n_forecasts)
+    blocks, names = _joint_blocks(s, n_lags, n_forecasts)
     fits = stage(jt.fit_jointly(blocks))
-    _written(jt.weight_rows(fits, jt.weight_names(blocks, waves, n_lags, n_forecasts)), folder, "weights")
+    _written(jt.weight_rows(fits, names), folder, "weights")
     too_short = fits.where("isnan(weights[0])").select("series_id", F.lit("no_complete_target").alias("reason"))
     _written(s.left_out(n_lags).union(too_short), folder, "not_fitted")
     return _written(jt.forecast_jointly(blocks, fits), folder, "forecasts")
 
 
+def fit_sparse(spark: SparkSession, data_dir: str, n_lags: int = 10, n_forecasts: int = 1, out_dir: str | None = None,
+               **penalties: float) -> DataFrame:
+    """The weights of the full model that are left under penalties, written as table ``sparse_weights``.
+
+    ``penalties`` are those of `tidecast.operators.joint.fit_sparsely`.
+    """
+    blocks, names = _joint_blocks(Source(spark, data_dir), n_lags, n_forecasts)
+    left = jt.weight_rows(jt.fit_sparsely(blocks, **penalties), names).where("value <> 0")
+    return _written(left, out_dir or scratch_path(spark, "sparse-model"), "sparse_weights")
+
+
+def tune_series(spark: SparkSession, data_dir: str, valid_p: float = 0.2, out_dir: str | None = None) -> DataFrame:
+    """Every trial of a search by halving for the settings that forecast each series best.
+
+    Writes the settings that won as table ``best_settings``.
+    """
+    s = Source(spark, data_dir)
+    rows = stage(jt.numbered_rows(s.prepared(100)))
+    n_fit = F.col("n") - F.floor(F.lit(valid_p) * F.col("n"))
+    cuts = rows.groupBy("series_id").agg(F.max("n").alias("n")).select(
+        "series_id", n_fit.alias("n_fit"), F.lit(tune.LAGS[-1]).alias("n_lags"), F.lit(1).alias("n_forecasts"))
+    blocks = jt.model_blocks(rows, s.params(), F.array(), jt.season_waves(_seasons(s)), settings=stage(cuts))
+    trials = stage(tune.tune_series(blocks))
+    best = F.max_by(F.struct(*tune.Trial._fields, "loss"), F.struct("round", -F.col("rank"))).alias("best")
+    _written(trials.where("loss is not null").groupBy("series_id").agg(best).select("series_id", "best.*"),
+             out_dir or scratch_path(spark, "tuning"), "best_settings")
+    return trials
+
+
 def fit_multiplicative_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """By what fraction of the trend each event and covariate raises or lowers every series.
 

@@ -292,32 +292,6 @@ def effect_weights(events: DataFrame, regressors: DataFrame, y_params: DataFrame
     return ev.unionByName(rg)
 
 
-def fit_sparse(normalized: DataFrame, seasons: DataFrame, trend_reg: float = 1.0, seasonality_reg: float = 1.0,
-               n_changepoints: int = 10, changepoints_range: float = 0.9) -> DataFrame:
-    """Trend and seasonality under L1 penalties; only surviving (non-zero) weights are returned.
-
-    Changepoint deltas are penalised with ``trend_reg`` and Fourier weights with
-    ``seasonality_reg`` (both scaled like the decomposable model's penalties);
-    the level and slope are free. Solved by coordinate descent on each series'
-    Gram sums, so long series never gather in one task.
-    """
-    from tidecast.plans.gram import sparse_fit
-    design = decomposable_design(normalized, seasons, n_changepoints, changepoints_range)
-
-    def penalty_of(names):
-        out = []
-        for comp, name in names:
-            if comp == "trend":
-                out.append(0.001 * trend_reg if name.startswith("delta_") else 0.0)
-            else:
-                out.append(0.01 * seasonality_reg)
-        return out
-
-    fits = sparse_fit(design, KEY, penalty_of)
-    rows = coefficient_rows(fits, names_of(design))
-    return rows.where(F.col("value") != 0)
-
-
 def fit_history(design: DataFrame, loss: str = "huber", iters: int = 30) -> DataFrame:
     """``series_id, iteration, split, metric, value`` of the robust fit, with a holdout.
 
