@@ -85,3 +85,16 @@ def test_latest_covariate_counts(spark):
         "cov_id long, series_id string, ds timestamp_ntz, name string, value double, recorded_at timestamp_ntz")
     found = {((r.ds - START).days, r.name): r.value for r in features.attach_future_regressors(rows, covariates).collect()}
     assert found == {(0, "price"): 2.0, (1, "price"): None, (2, "price"): None, (0, "promo"): None, (1, "promo"): None, (2, "promo"): 1.0}
+
+
+def test_sequence_samples_belong_to_the_part_of_their_last_target(spark, small_dir):
+    from tidecast import jobs
+    found = jobs.sequence_samples(spark, small_dir, n_lags=6, n_forecasts=2).toPandas()
+    rows = jobs.prepare_series(spark, small_dir, n_lags=6).toPandas().sort_values("ds")
+    for series, own in rows.groupby("series_id"):
+        samples, y, n = found[found.series_id == series].sort_values("origin_ds"), own.y.to_numpy(), len(own)
+        assert len(samples) == max(n - 7, 0)
+        cut = n - int(0.2 * n)
+        for i, r in enumerate(samples.itertuples()):
+            assert r.time_idx == i and r.role == ("train" if i + 7 < cut else "valid")
+            assert np.array([*r.encoder, *r.decoder]) * r.y_scale + r.y_shift == pytest.approx(y[i: i + 8])

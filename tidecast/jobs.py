@@ -743,11 +743,9 @@ def sequence_samples(spark: SparkSession, data_dir: str, n_lags: int = 60, n_for
     params = sc.scaling_params(train)
     norm = sc.normalize(prepared, params)
     samples = win.supervised_samples(norm, n_lags, n_forecasts)
-    last_target = F.element_at("target_ds", -1)
-    roles = split.select("series_id", F.col("ds").alias("_t"), "role", "idx")
+    roles = split.select("series_id", F.col("ds").alias("last_ds"), "role", "idx")
     w = sc.params_wide(params).select("series_id", "y_shift", "y_scale")
-    return (samples.join(roles, (samples["series_id"] == roles["series_id"]) & (last_target == roles["_t"]))
-            .drop(roles["series_id"]).join(w, "series_id")
+    return (samples.withColumn("last_ds", F.element_at("target_ds", -1)).join(roles, ["series_id", "last_ds"]).join(w, "series_id")
             .select("series_id", "origin_ds", "role", F.col("lags").alias("encoder"),
                     F.col("targets").alias("decoder"), F.col("target_ds").alias("decoder_ds"),
                     (F.col("idx") - n_lags - n_forecasts + 1).alias("time_idx"), "y_shift", "y_scale"))
