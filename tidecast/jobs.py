@@ -33,6 +33,7 @@ from tidecast.operators import tuning as tune
 from tidecast.functions.timecols import to_micros
 from tidecast.plans.losses import SQUARED, Loss
 from tidecast.session import ensure_utc, scratch_path, stage
+from tidecast.sources.stored import add_run
 from tidecast.sources.tables import table_path
 from tidecast.streaming import hourly as hr
 from tidecast.streaming import ingest as sing
@@ -108,11 +109,9 @@ class Source:
         return cat.period_catalog_long(self.registry, self.t.period_catalog)
 
 
-def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Writes a result as a table of ``folder`` and returns that table."""
-    path = os.path.join(folder, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _written(df: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Adds a result to a table of ``folder``, which `read_newest` reads, and returns this result."""
+    return add_run(df, os.path.join(folder, name), partition_by)
 
 
 # -- readings ---------------------------------------------------------------
@@ -261,23 +260,22 @@ def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Published scores, with those of the submitted forecast runs merged in.
 
-    With ``out_dir`` the table is also written there, divided by method and use case; a later run
-    replaces the parts that it has scores for.
+    Adds them to the table ``scores`` of ``out_dir``, divided by method and use case. By default that is
+    a new folder in the shared scratch space.
     """
     s = Source(spark, data_dir)
     merged = score.merged_scores(forecast_scorecard(spark, data_dir), s.t.external_forecasts, s.t.published_scores)
-    if out_dir:
-        merged = stage(merged)
-        parts = merged.withColumns({"method": F.split("label", "_", 3)[2], "usecase": F.regexp_extract("series_file", r"^(.*)_", 1)})
-        (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("method", "usecase").parquet(out_dir))
-    return merged
+    parts = merged.withColumns({"method": F.element_at(F.split("label", "_"), -1), "usecase": F.regexp_extract("series_file", r"^(.*)_", 1)})
+    return _written(parts, out_dir or scratch_path(spark, "scores"), "scores", ("method", "usecase")).select(merged.columns)
 
 
-def best_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts after the last reading of each series, from the run that did best so far."""
+def best_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecasts after the last reading of each series, from the run that did best so far.
+
+    Adds them to the table ``best_forecasts`` of ``out_dir``, by default a new folder in the shared scratch space.
+    """
     s = Source(spark, data_dir)
-    return score.best_forecasts(s.fbo(), s.resampled())
+    return _written(score.best_forecasts(s.fbo(), s.resampled()), out_dir or scratch_path(spark, "best"), "best_forecasts")
 
 
 def forecast_wide(spark: SparkSession, data_dir: str) -> DataFrame:
