@@ -33,7 +33,7 @@ from tidecast.operators import tuning as tune
 from tidecast.functions.timecols import to_micros
 from tidecast.plans.losses import SQUARED, Loss
 from tidecast.session import ensure_utc, scratch_path, stage
-from tidecast.sources.stored import add_run
+from tidecast.sources.stored import add_run, read_newest
 from tidecast.sources.tables import table_path
 from tidecast.streaming import hourly as hr
 from tidecast.streaming import ingest as sing
@@ -530,18 +530,31 @@ def _model(s: Source, loss: str = "huber") -> tuple[DataFrame, DataFrame]:
     return s._staged[key]
 
 
-def fit_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decomposable model of every series with default settings, as a long table."""
-    return _model(Source(spark, data_dir))[0]
+def fit_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The decomposable model of every series with default settings, as a long table.
+
+    Adds it to the table ``models`` of ``out_dir``, and the series that can't be fitted, with a reason, to
+    ``not_fitted``. By default that is a new folder in the shared scratch space.
+    """
+    s = Source(spark, data_dir)
+    folder = out_dir or scratch_path(spark, "models")
+    _written(s.left_out(), folder, "not_fitted")
+    return _written(_model(s)[0], folder, "models")
 
 
-def forecast_future(spark: SparkSession, data_dir: str, periods: int = 1) -> DataFrame:
-    """Next ``periods`` grid points of every fitted series, in original units."""
+def forecast_future(spark: SparkSession, data_dir: str, periods: int = 1, models: str | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Next ``periods`` grid points of every fitted series, in original units.
+
+    ``models`` names a folder that `fit_model` wrote to; without it the models are fitted first. Adds the
+    forecasts to the table ``forecasts`` of ``out_dir``, by default a new folder in the shared scratch space.
+    """
     s = Source(spark, data_dir)
-    model = _model(s)[0]
+    model = read_newest(spark, os.path.join(models, "models")) if models else _model(s)[0]
     dates = sp.future_dates(s.prepared(0), s.registry, periods)
     f = pred.forecast(dates.select("series_id", "ds"), model)
-    return dates.join(f, ["series_id", "ds"]).select("series_id", "step", "ds", "yhat", "trend")
+    found = dates.join(f, ["series_id", "ds"]).select("series_id", "step", "ds", "yhat", "trend")
+    return _written(found, out_dir or scratch_path(spark, "forecasts"), "forecasts")
 
 
 def _eval_dates(s: Source, periods: int = 30) -> DataFrame:

@@ -10,6 +10,7 @@ import os
 import re
 import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,18 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@lru_cache(maxsize=1)
+def _own_folder() -> str:
+    return tempfile.mkdtemp(prefix="tidecast-")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage intermediate tables write below it. On a
     cluster the setting must be there, since executors share no local folders.
-    A session that runs in one process gets a temporary folder if it has none.
+    A session that runs in one process and has none gets a temporary folder for
+    staged tables; its settings stay as they are.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -36,8 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
     if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidecast-"))
-        root = spark.sparkContext.getCheckpointDir()
+        return _own_folder()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before "
