@@ -61,15 +61,6 @@ def fourier_features(rows: DataFrame, seasons: DataFrame) -> DataFrame:
                     F.sin(ang).alias("sin_k"), F.cos(ang).alias("cos_k"))
 
 
-def fourier_vector(seasons_per_series: DataFrame) -> DataFrame:
-    """Per series the ordered list of ``(name, period, k)`` Fourier terms."""
-    terms = seasons_per_series.select(
-        "series_id", "name", "period_days",
-        F.explode(F.sequence(F.lit(1), F.col("fourier_order"))).alias("k"))
-    return terms.groupBy("series_id").agg(
-        F.sort_array(F.collect_list(F.struct("name", "k", "period_days"))).alias("terms"))
-
-
 def changepoints(n_changepoints: int = 10, changepoints_range: float = 0.9) -> list[float]:
     """Positions ``c_j = r j / (C + 1)`` of the trend changepoints in scaled time."""
     return [changepoints_range * j / (n_changepoints + 1) for j in range(1, n_changepoints + 1)]
