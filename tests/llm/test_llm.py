@@ -184,6 +184,17 @@ def test_first_of_repeated_lines_stays(spark):
         1: f"One, two!\n{long}\n\nmine", 2: "other", 3: None, 4: ""}
 
 
+def test_lines_of_documents_without_id_or_with_a_repeated_one_meet(spark):
+    a, b, c = (sentence(k, 40) for k in (61, 62, 63))
+    rows = [(None, a, 1), (3, f"{a} end\nother words", 2), (4, b, 3), (4, c, 4), (5, f"{b} end\n{c} end", 5), (6, None, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, repeated long")
+    repeated = line_dedup.repeated_lines(docs)
+    assert {r.doc_id: (r.n_lines, r.repeated) for r in repeated.collect()} == {None: (1, []), 3: (2, [0]), 4: (2, []), 5: (2, [0, 1])}
+    left = line_dedup.remove_lines(docs, repeated)
+    assert left.columns == docs.columns
+    assert Counter(map(tuple, left.collect())) == Counter([(None, a, 1), (3, "other words", 2), (4, b, 3), (4, c, 4), (5, "", 5), (6, None, 6)])
+
+
 def edited(words, n, seed):
     """The words with ``n`` edits, spread evenly so that no long run of them stays."""
     rng, found = random.Random(seed), list(words)

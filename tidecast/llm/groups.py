@@ -11,9 +11,10 @@ group at once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidecast.session import scratch_path
 
@@ -25,6 +26,30 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def briefly_saved(df: DataFrame) -> Iterator[DataFrame]:
+    """Like `saved`, but the table is deleted at the end of the block; all that reads it must be written by then."""
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "brief")
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark deletes the shuffle files of a query as soon as the query ends."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def spread(pairs: DataFrame) -> DataFrame:
     """Deals rows out evenly: comparing two texts takes long for the few bytes that they are."""
     context = pairs.sparkSession.sparkContext
@@ -58,8 +83,15 @@ def shared_keys(keys: DataFrame, traits: DataFrame) -> DataFrame:
     return saved(keys.join(popular, "key").join(traits, "id"))
 
 
+def pairs_under(keys: DataFrame, plausible: Callable[[Column, Column], Column]) -> DataFrame:
+    """All plausible pairs ``a`` and ``b`` of items under one key, for keys with few items; a pair may come more than once."""
+    others = keys.select("key", F.col("id").alias("b"), F.col("traits").alias("others"))
+    return (keys.select("key", "id", "traits").join(others, "key").where("id < b").where(plausible(F.col("traits"), F.col("others")))
+            .select(F.col("id").alias("a"), "b"))
+
+
 def group_similar(keys: DataFrame, plausible: Callable[[Column, Column], Column], similar: Callable[[DataFrame], DataFrame],
-                  refine: Callable[[DataFrame], DataFrame] | None = None, few: int = 4) -> DataFrame:
+                  refine: Callable[[DataFrame], DataFrame] | None = None, few: int = 4, direct: DataFrame | None = None) -> DataFrame:
     """Connected groups of items that share a key and are similar.
 
     ``keys`` is a result of `shared_keys`. ``plausible`` says from the traits of two items, within
@@ -67,15 +99,16 @@ def group_similar(keys: DataFrame, plausible: Callable[[Column, Column], Column]
     ``b`` that are left and returns those that are. Up to ``few`` items under a key are paired
     directly, which changes the cost but not the groups. Before pairs under popular keys are
     compared one by one, ``refine`` may replace the traits of the items that still matter (column
-    ``id``) by more telling ones. Returns ``id`` and ``component``, the smallest id of the group,
+    ``id``) by more telling ones. If ``direct`` has the pairs under keys of up to ``few`` items
+    already, ``keys`` need only hold the others. Returns ``id`` and ``component``, the smallest id of the group,
     for every item that has a link; others stand alone.
     """
     def links(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where(plausible(F.col("traits"), F.col("others"))).select(F.col("id").alias("a"), "b").distinct()
-        return saved(similar(pairs).select("a", "b"))
+        return saved(similar(pairs.distinct()).select("a", "b"))
 
-    rare = keys.where(F.col("n") <= few).select("key", "id", "traits")
-    direct = rare.join(rare.select("key", F.col("id").alias("b"), F.col("traits").alias("others")), "key").where("id < b")
+    likely = plausible(F.col("traits"), F.col("others"))
+    if direct is None:
+        direct = pairs_under(keys.where(F.col("n") <= few), plausible)
     # Of many copies of a text, each changed somewhere else, the original shares most keys with
     # the others, so it has the most company: items under all its keys.
     keys = keys.where(F.col("n") > few)
@@ -84,7 +117,7 @@ def group_similar(keys: DataFrame, plausible: Callable[[Column, Column], Column]
     central = saved(keys.groupBy("key").agg(F.max_by(F.struct("id", "traits"), F.struct("company", "id")).alias("c"))
                     .select("key", F.col("c.id").alias("b"), F.col("c.traits").alias("others")))
     starred = keys.join(central, "key").where("id <> b")
-    found = links(direct.unionByName(starred.select(direct.columns)))
+    found = links(direct.union(starred.where(likely).select("id", "b")))
     labels = connected_components(found)
 
     known = saved(keys.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
@@ -96,6 +129,6 @@ def group_similar(keys: DataFrame, plausible: Callable[[Column, Column], Column]
     # Two items may meet under many keys; they are paired under the smallest one only.
     known = saved(known.join(saved(known.groupBy("id").agg(F.collect_set("key").alias("keys"))), "id"))
     right = known.select("key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("traits").alias("others"), F.col("keys").alias("theirs"))
-    pairs = known.join(right, "key").where("component < other").where(plausible(F.col("traits"), F.col("others")))
-    more = links(pairs.where(F.col("key") == F.array_min(F.array_intersect("keys", "theirs"))))
+    pairs = known.join(right, "key").where("component < other").where(likely)
+    more = links(pairs.where(F.col("key") == F.array_min(F.array_intersect("keys", "theirs"))).select(F.col("id").alias("a"), "b"))
     return labels if more.isEmpty() else connected_components(found.union(more))

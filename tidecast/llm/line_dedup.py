@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import ExitStack
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidecast.llm.groups import group_similar, saved, shared_keys, spread
+from tidecast.llm.groups import brief_shuffles, briefly_saved, group_similar, pairs_under, saved, spread
 from tidecast.llm.words import hash_words, mix
 
 #: Similar lines have at most one edit for so many words of the longer one.
@@ -29,6 +31,11 @@ FUZZY_WORDS = WORDS_PER_EDIT - 1
 #: This decides how many lines meet without being similar, not which similar ones are found.
 SAMPLE, COMMON = 8, 1 << 18
 
+#: Up to so many lines under one word pair are paired directly.
+FEW = 64
+#: Lines meet in so many passes, each for a share of all word pairs, so that less lies on disk at a time.
+PASSES = 4
+
 #: Characters whose lines are read at a time.
 AT_ONCE = 1_000_000
 
@@ -42,6 +49,12 @@ def normalized(text: str) -> str:
     return _digits.sub("0", _other.sub("", text.lower()))
 
 
+def line_hashes(words: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A number for every line, from the hashes of its words."""
+    ends, data = np.cumsum(size).tolist(), memoryview(words).cast("B")
+    return np.array([xxhash.xxh3_64_intdigest(data[8 * a : 8 * b]) for a, b in zip([0, *ends], ends)], np.uint64).view(np.int64)
+
+
 def word_pairs(words: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash for every two neighbouring words of a line, and the line's number; ``size`` has the words of each line."""
     line = np.repeat(np.arange(len(size)), size)
@@ -119,12 +132,12 @@ def _read_lines(docs: DataFrame) -> DataFrame:
 
     def describe(ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
         words, size = hash_words(normalized("\n".join(texts)))
+        lines = line_hashes(words, size)
         n_lines = np.array([text.count("\n") + 1 for text in texts])
         rows = np.repeat(np.arange(len(texts)), n_lines)
         places = np.arange(len(rows)) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
         some = size > 0
-        size, ends, data = size[some], np.cumsum(size[some]).tolist(), memoryview(words).cast("B")
-        lines = [xxhash.xxh3_64_intdigest(data[8 * a : 8 * b]) for a, b in zip([0, *ends], ends)]
+        size, lines = size[some], lines[some]
         fuzzy = size >= FUZZY_WORDS
         words, sizes = words[np.repeat(fuzzy, size)], size[fuzzy]
         pairs, line = rarest_pairs(words, sizes, common, times)
@@ -133,7 +146,7 @@ def _read_lines(docs: DataFrame) -> DataFrame:
         n_keys[fuzzy] = np.bincount(line, minlength=len(sizes))
         lists = lambda n, values: pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n)], pa.int32()), pa.array(values))
         return pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(rows[some])), pa.array(places[some], pa.int32()), pa.array(np.array(lines, np.uint64).view(np.int64)),
+            [ids.take(pa.array(rows[some])), pa.array(places[some], pa.int32()), pa.array(lines),
              pa.array(np.where(fuzzy, size, 0), pa.int32()), lists(n_keys, pairs.view(np.int64)), lists(n_bits, bits)],
             ["id", "pos", "line", "size", "keys", "bits"])
 
@@ -177,12 +190,18 @@ def edit_distance(a: list[str], b: list[str]) -> int:
 
 
 def _normal_lines(texts: DataFrame) -> DataFrame:
-    """The columns ``line`` and ``text``, with normalised texts."""
+    """The columns ``line`` and ``text``, with normalised texts, of the rows whose text is the line's.
+
+    Where rows share an id, a line was looked up in all of them.
+    """
     def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([normalized(t.as_py()) for t in batch.column(1)], pa.string())], ["line", "text"])
+        with np.errstate(over="ignore"):
+            for lines, found in _in_parts(batches):
+                found = [normalized(text) for text in found]
+                own = lines.to_numpy() == line_hashes(*hash_words("\n".join(found)))
+                yield pa.RecordBatch.from_arrays([lines, pa.array(found, pa.string())], ["line", "text"]).filter(pa.array(own))
 
-    return texts.mapInArrow(normalize, "line bigint, text string")
+    return texts.mapInArrow(normalize, "line bigint, text string").dropDuplicates(["line"])
 
 
 def _similar_lines(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -198,45 +217,65 @@ def _similar_lines(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.mapInArrow(compare, "a bigint, b bigint")
 
 
+def _meetings(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Plausible pairs of lines under word pairs with few lines, and the lines under the other shared word pairs."""
+    traits = F.struct("size", *(F.col("bits")[k].alias(f"bits{k}") for k in range(4))).alias("traits")
+    keys = distinct.where("size > 0").select(F.col("line").alias("id"), traits, F.explode("keys").alias("key"))
+    direct, popular = [], []
+    for k in range(PASSES):
+        some = keys.where(F.pmod("key", F.lit(PASSES)) == k)
+        often = some.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+        with briefly_saved(some.join(often, "key")) as shared:
+            direct.append(saved(pairs_under(shared.where(F.col("n") <= FEW), _plausible)))
+            popular.append(saved(shared.where(F.col("n") > FEW)))
+    return reduce(DataFrame.union, direct), reduce(DataFrame.union, popular)
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines that repeat an earlier one: ``id_col``, ``n_lines`` and ``repeated`` (line numbers from 0).
 
     One row per document with a line that has a word; ``repeated`` may be empty. Earlier means a
-    smaller id, or the same id and a smaller number. Lines without a word never repeat. Null
-    texts have no lines. Rows that repeat an id count as one document: a line number is listed
-    if the line of either row repeats an earlier one.
+    smaller id, or the same id and a smaller number; a null id comes before all others. Lines
+    without a word never repeat. Null texts have no lines. Rows that repeat an id, or have none,
+    count as one document: a line number is listed if the line of either row repeats an earlier one.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-    lines = saved(_read_lines(rows))
-    distinct = saved(lines.groupBy("line").agg(F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"),
-                                               F.first(F.struct("size", "keys", "bits")).alias("f"))
-                     .select("line", "first", "n", "f.*"))
-    fuzzy = distinct.where("size > 0").select(F.col("line").alias("id"), F.struct("size", *(F.col("bits")[k].alias(f"bits{k}") for k in range(4))).alias("traits"))
-    keys = distinct.select(F.col("line").alias("id"), F.explode("keys").alias("key"))
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = saved(pairs)
         wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-        places = saved(distinct.join(wanted, "line").select("line", "first.id", "first.pos"))
-        found = rows.join(places, "id").select("line", F.get(F.split("text", "\n"), "pos").alias("text")).dropDuplicates(["line"])
-        texts = saved(_normal_lines(found))
-        return _similar_lines(texts, pairs)
-
-    groups = group_similar(shared_keys(keys, fuzzy), _plausible, similar, few=64)
-    grouped = saved(distinct.join(groups, distinct["line"] == groups["id"], "left")
-                    .select("line", "first", "n", F.coalesce("component", "line").alias("group"), F.col("component").isNotNull().alias("fuzzy")))
-    firsts = grouped.where("fuzzy").groupBy("group").agg(F.min("first").alias("stays"))
-    repeats = saved(grouped.where("n > 1 or fuzzy").join(firsts, "group", "left").select("line", F.coalesce("stays", "first").alias("stays")))
-    gone = (lines.join(repeats, "line").where(F.struct("id", "pos") != F.col("stays"))
-            .groupBy("id").agg(F.sort_array(F.collect_set("pos")).alias("repeated")))
-    counts = lines.groupBy("id").agg(F.count("*").alias("n_lines"))
-    return counts.join(gone, "id", "left").select(F.col("id").alias(id_col), "n_lines",
-                                                  F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))
+        places = saved(distinct.join(wanted, "line").select("line", F.col("first.id").alias("at"), "first.pos"))
+        found = (rows.join(places, F.col("id").eqNullSafe(F.col("at")))
+                 .select("line", F.get(F.split("text", "\n"), "pos").alias("text")).where("text is not null"))
+        return _similar_lines(saved(_normal_lines(found)), pairs)
+
+    with brief_shuffles(docs.sparkSession):
+        with ExitStack() as until_met:
+            with briefly_saved(_read_lines(rows)) as read:
+                lines = saved(read.select("id", "pos", "line"))
+                parts = [read.where(F.pmod("line", F.lit(PASSES)) == k).groupBy("line")
+                         .agg(F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"),
+                              F.first(F.struct("size", "keys", "bits")).alias("f")).select("line", "first", "n", "f.*")
+                         for k in range(PASSES)]
+                described = reduce(DataFrame.union, [until_met.enter_context(briefly_saved(part)) for part in parts])
+            distinct = saved(described.select("line", "first", "n"))
+            direct, popular = _meetings(described)
+        groups = group_similar(popular, _plausible, similar, few=FEW, direct=direct)
+        grouped = saved(distinct.join(groups, distinct["line"] == groups["id"], "left")
+                        .select("line", "first", "n", F.coalesce("component", "line").alias("group"), F.col("component").isNotNull().alias("fuzzy")))
+        firsts = grouped.where("fuzzy").groupBy("group").agg(F.min("first").alias("stays"))
+        repeats = saved(grouped.where("n > 1 or fuzzy").join(firsts, "group", "left").select("line", F.coalesce("stays", "first").alias("stays")))
+    gone = lines.join(repeats, "line").where(F.struct("id", "pos") != F.col("stays")).select("id", "pos")
+    return (lines.select("id", "line", F.lit(None).cast("int").alias("pos")).union(gone.select("id", F.lit(None).cast("bigint"), "pos"))
+            .groupBy("id").agg(F.count("line").alias("n_lines"), F.sort_array(F.collect_set("pos")).alias("repeated"))
+            .withColumnRenamed("id", id_col))
 
 
 def remove_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents without the lines that `repeated_lines` lists; all their columns and rows stay."""
-    gone = repeated.where(F.size("repeated") > 0).select(F.col(id_col), F.col("repeated").alias("_repeated"))
-    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("_repeated", i)), "\n")
-    return (docs.join(gone, id_col, "left").withColumn(text_col, F.when(F.col("_repeated").isNull(), F.col(text_col)).otherwise(left))
-            .select(*docs.columns))
+    gone = repeated.where(F.size("repeated") > 0).select(F.col(id_col).alias("at"), "repeated")
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("repeated", i)), "\n")
+    return (whole.join(gone, F.col("id").eqNullSafe(F.col("at")), "left")
+            .withColumn("doc", F.when(F.col("repeated").isNull(), F.col("doc")).otherwise(F.col("doc").withField(text_col, left)))
+            .select("doc.*"))
