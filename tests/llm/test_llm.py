@@ -261,6 +261,13 @@ def test_operators_take_empty_tables(spark):
     assert quality_classifier.score_quality(docs, quality_classifier.fit_quality(docs, docs)).count() == 0
 
 
+def test_texts_without_letters_have_no_language(spark):
+    known = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de")], "text string, lang string")
+    docs = spark.createDataFrame([(1, "² ½ 12"), (2, None), (3, ""), (4, "² und die")], "doc_id long, text string")
+    found = language_id.identify_languages(docs, language_id.fit_languages(known, PIECES)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "und", 3: "und", 4: "de"}
+
+
 def test_held_out_language_and_quality(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2

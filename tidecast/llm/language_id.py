@@ -184,7 +184,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         m = shared.value
         lattice, number, scores = Lattice(m.pieces), {}, np.zeros((0, len(m.languages)))
         for batch in batches:
-            texts = [words_of(t or "") if m.languages else [] for t in batch.column(1).to_pylist()]
+            texts = [words_of(t) if m.languages and any(map(str.isalpha, t or "")) else [] for t in batch.column(1).to_pylist()]
             if len(number) > 1_000_000:
                 number, scores = {}, scores[:0]
             new = list(set().union(*texts).difference(number))
