@@ -9,6 +9,7 @@ from tidecast.operators import prepare as prep
 from tidecast.operators import splits as sp
 from tidecast.plans.gram import gram_fit
 from tidecast.plans.ordered import CORE, chunk_window, nearest_observed, order_statistics, row_index, with_halo
+from tidecast.session import stage
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -83,6 +84,28 @@ def test_order_statistics_exact(spark):
         assert got[key] == v[math.ceil(0.95 * (len(v) - 1))]
 
 
+def test_quantiles_of_long_and_short_keys_agree(spark):
+    rows = [(key, float(i * 7919 % n)) for key, n in (("a", 900), ("b", 40)) for i in range(n)]
+    df = spark.createDataFrame(rows, "series_id string, y double")
+    middle = {"q": F.floor(F.col("_n") / 2)}
+    for few in (10, 100, 1000):  # both keys are long, one is, none is
+        got = {r.series_id: (r.q, r._n, r._distinct) for r in order_statistics(df, ["series_id"], "y", middle, few=few).collect()}
+        assert got == {"a": (450.0, 900, 900), "b": (20.0, 40, 40)}
+
+
+def test_staged_rows_are_computed_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            calls.add(batch.num_rows)
+            yield batch
+
+    staged = stage(spark.range(100).mapInArrow(count, "id long"))
+    assert staged.agg(F.sum("id")).first()[0] == 4950 and staged.count() == 100
+    assert calls.value == 100
+
+
 def test_gram_fit_matches_least_squares(spark):
     rnd = np.random.default_rng(7)
     rows, truth = [], {}

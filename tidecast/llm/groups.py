@@ -38,18 +38,6 @@ def briefly_saved(df: DataFrame) -> Iterator[DataFrame]:
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-@contextmanager
-def brief_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark deletes the shuffle files of a query as soon as the query ends."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting, "false")
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def spread(pairs: DataFrame) -> DataFrame:
     """Deals rows out evenly: comparing two texts takes long for the few bytes that they are."""
     context = pairs.sparkSession.sparkContext

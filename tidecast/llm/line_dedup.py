@@ -20,8 +20,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidecast.llm.groups import brief_shuffles, briefly_saved, group_similar, pairs_under, saved, spread
+from tidecast.llm.groups import briefly_saved, group_similar, pairs_under, saved, spread
 from tidecast.llm.words import hash_words, mix
+from tidecast.session import brief_shuffles
 
 #: Similar lines have at most one edit for so many words of the longer one.
 WORDS_PER_EDIT = 5
