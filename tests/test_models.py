@@ -150,3 +150,14 @@ def test_history_follows_the_passes(spark):
                     assert history[key, passes, role, "Loss"] == pytest.approx(np.mean(huber_value(miss)), rel=1e-6, abs=1e-12)
                     assert history[key, passes, role, "MAE"] == pytest.approx(np.abs(miss).mean(), rel=1e-6)
                     assert history[key, passes, role, "RMSE"] == pytest.approx(math.sqrt(np.mean(miss**2)), rel=1e-6)
+
+
+def test_blocks_without_features_give_the_same_fit(spark):
+    rows = [("a", dt.datetime(2020, 1, 1) + dt.timedelta(hours=6 * i), i / 399, (i * 37 % 101) / 101 + (i % 28 > 20)) for i in range(400)]
+    norm = spark.createDataFrame(rows, "series_id string, ds timestamp_ntz, t double, y_scaled double")
+    seasons = spark.createDataFrame([("a", "weekly", 7.0, 3)], "series_id string, name string, period_days double, fourier_order int")
+    blocks = mdl.decomposable_blocks(norm, seasons, 3)
+    assert "x" not in blocks.columns
+    whole, compact = (mdl.robust_fit(d, ["series_id"]).first() for d in (mdl.decomposable_design(norm, seasons, 3), blocks))
+    assert compact.n == whole.n == 400 and len(compact.coef) == 11
+    assert np.allclose(compact.coef, whole.coef, atol=1e-6) and abs(compact.loss - whole.loss) < 1e-9
