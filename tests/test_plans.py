@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tidecast.operators import prepare as prep
 from tidecast.operators import splits as sp
 from tidecast.plans.gram import gram_fit
-from tidecast.plans.ordered import CORE, chunk_window, nearest_observed, order_statistics, row_index, with_halo
+from tidecast.plans.ordered import CORE, chunk_window, nearest_observed, order_statistics, row_index, time_gaps, with_halo
 from tidecast.session import stage
+from tidecast.sources.readings import clean_readings
+from tidecast.sources.tables import Tables
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -138,3 +140,34 @@ def test_fold_and_holdout_sizes(spark):
     h = sizes(100, lambda d: sp.holdout_split(d, 0, 1, 0.2))
     c = {r.role: r["count"] for r in h.groupBy("role").count().collect()}
     assert c == {"train": 80, "valid": 20}
+
+
+def test_readings_move_once_until_they_are_summed_up(spark, small_dir):
+    t = Tables(spark, small_dir)
+    periods = prep.period_values(clean_readings(t.readings, t.series_registry, by_period=True))
+    plan = periods._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    by_time = prep.resample_series(clean_readings(t.readings, t.series_registry), t.series_registry)
+    rounded = lambda df: sorted(df.withColumn("y", F.round("y", 9)).collect())
+    assert rounded(prep.on_grid(periods)) == rounded(by_time)
+
+
+def test_grid_of_sparse_series_across_chunks(spark):
+    days, values = [0, 1, 5, 19, 20, 41], [1.0, None, 2.0, 3.0, None, 4.0]
+    start = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([("s", start + dt.timedelta(days=d), v) for d, v in zip(days, values)], "series_id string, ds timestamp_ntz, y double")
+    registry = spark.createDataFrame([("s", "D")], "series_id string, freq string")
+    places = prep.grid_places(rows, registry, chunk=8)
+    assert sorted((r.idx, r.before, r.seen) for r in places.where("idx > 0").collect()) == [(1, 0, 0), (5, 1, 0), (19, 5, 5), (20, 19, 19), (41, 20, 19)]
+    grid = prep.fill_grid(places).orderBy("idx").collect()
+    assert [(r.idx, r.ds, r.y, r.is_added) for r in grid] == [
+        (i, start + dt.timedelta(days=i), dict(zip(days, values)).get(i), i not in days) for i in range(42)]
+
+
+def test_time_gaps_within_and_between_buckets(spark, monkeypatch):
+    monkeypatch.setattr("tidecast.plans.ordered.DEFAULT_BUCKET", 4)
+    start = dt.datetime(2024, 1, 1)
+    times = {"long": [0, 50, 100, 190, 195, 260, 300, 300, 399], "one": [7, 7]}
+    rows = [(k, start + dt.timedelta(seconds=t)) for k, ts in times.items() for t in ts]
+    found = {r.series_id: (r["last"] - r["first"], r.shortest) for r in time_gaps(spark.createDataFrame(rows, "series_id string, ds timestamp_ntz"), ["series_id"]).collect()}
+    assert found == {"long": (399_000_000, 5_000_000), "one": (0, None)}
