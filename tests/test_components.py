@@ -1,6 +1,7 @@
 """Custom components, effects on the trend and backtests against plain least squares per series."""
 
 import math
+import re
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 
 from tidecast import jobs
 from tidecast.operators.backtest import backtest_series
+from tidecast.operators.selection import score_rows
 
 DAYS = {"5min": 1 / 288, "H": 1 / 24, "D": 1, "W": 7, "MS": 365.25 / 12, "M": 365.25 / 12, "Q": 365.25 / 4}
 
@@ -110,3 +112,17 @@ def test_backtests_with_settings_of_their_own(spark):
             ratios.append(np.mean([abs(y[origin + h] - forecasts[origin, h]) for h in ahead]) / naive)
         assert result.loc[(series, "mase"), "value"] == pytest.approx(np.mean(ratios), rel=1e-4)
         assert result.loc[(series, "mase"), "status"] == "ok"
+
+
+def test_rows_are_scored_without_moving_them_by_time(spark):
+    start = datetime(2024, 1, 1)
+    rows = spark.createDataFrame([("s", start + timedelta(days=i), float(i), "train" if i < 3 else "valid") for i in range(5)],
+                                 "series_id string, ds timestamp_ntz, y double, role string")
+    micros = (start - datetime(1970, 1, 1)).total_seconds() * 1e6
+    values = [("scale", "ds_shift", micros), ("scale", "ds_scale", 4 * 86_400e6), ("scale", "y_shift", 0.0), ("scale", "y_scale", 2.0),
+              ("trend", "intercept", 1.0), ("trend", "slope", 2.0)]
+    model = spark.createDataFrame([("s", c, n, None, None, v) for c, n, v in values],
+                                  "series_id string, component string, name string, step int, lag int, value double")
+    scores = score_rows(rows, model, ["series_id", "role"])
+    assert {r.role: (r.mae, r.mse, r.n_rows) for r in scores.collect()} == {"train": (2.0, 4.0, 3), "valid": (2.0, 4.0, 2)}
+    assert "ds" not in "".join(re.findall(r"hashpartitioning\(([^)]*)\)", scores._jdf.queryExecution().executedPlan().toString()))
