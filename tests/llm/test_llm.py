@@ -226,6 +226,21 @@ def test_all_similar_short_lines_are_found(spark):
     assert found == near and len(near) >= 60
 
 
+def test_copies_with_an_edit_each_are_not_all_compared(spark, monkeypatch):
+    line, n, compared = sentence(70, 60).split(), 60, []
+    docs = [(k, " ".join([*line[:k], "edited", *line[k + 1 :]])) for k in range(n)]
+    compare = line_dedup._similar_lines
+
+    def counted(texts, pairs):
+        compared.append(pairs.count())
+        return compare(texts, pairs)
+
+    monkeypatch.setattr(line_dedup, "_similar_lines", counted)
+    repeated = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in repeated if r.repeated} == set(range(1, n))
+    assert sum(compared) < n * (n - 1) // 4
+
+
 def test_passages_are_found_at_any_place(spark):
     items = [(i, sentence(100 + i, 14 + i)) for i in range(12)] + [(20, None), (21, "too short")]
     docs = [(i, sentence(200 + i, 30 + i) + " " + items[i][1].title() + ", " + sentence(300 + i, 40)) for i in range(12)]

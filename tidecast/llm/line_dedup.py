@@ -11,43 +11,69 @@ candidates; edit distance decides. Of each connected group the first occurrence
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from contextlib import ExitStack
-from functools import reduce
+import sys
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidecast.llm.groups import briefly_saved, group_similar, pairs_under, saved, spread
-from tidecast.llm.words import hash_words, mix
+from tidecast.llm.groups import briefly_saved, connected_components, saved, spread
+from tidecast.llm.words import hash_plain_words, mix
 from tidecast.session import brief_shuffles
 
 #: Similar lines have at most one edit for so many words of the longer one.
 WORDS_PER_EDIT = 5
 #: Lines of fewer words repeat only if they are equal: no longer line is within one edit's reach either.
 FUZZY_WORDS = WORDS_PER_EDIT - 1
-#: One document in so many is read to learn which word pairs are common, and how many of those are kept.
+#: One document in so many is read to learn which words and word pairs are common.
 #: This decides how many lines meet without being similar, not which similar ones are found.
-SAMPLE, COMMON = 8, 1 << 18
+SAMPLE = 8
+#: Words and word pairs are counted in tables of so many places, by bits of their hashes.
+WORD_BITS, PAIR_BITS = 20, 22
 
-#: Up to so many lines under one word pair are paired directly.
-FEW = 64
-#: Lines meet in so many passes, each for a share of all word pairs, so that less lies on disk at a time.
-PASSES = 4
+#: Lines under one word pair are paired with each other up to this number, else with the most central one first.
+FEW = 4
+#: Word pairs are dealt into so many parts. They meet in a few passes, so that less lies on disk at a time.
+PARTS, PASSES = 256, 2
+#: Lines under one word pair that a task compares with each other; more are dealt into blocks, and every two blocks meet.
+BLOCK = 4096
 
-#: Characters whose lines are read at a time.
-AT_ONCE = 1_000_000
+#: Characters whose lines are read at a time, and lines whose word pairs are sorted at a time.
+AT_ONCE, LINES_AT_ONCE = 1_000_000, 1 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # any large odd number
-_other = re.compile(r"[^\w\s]+|_+")
-_digits = re.compile(r"\d")
+#: A word pair's key: 7 bits for how common it is, above 37 bits of its hash.
+_KEY_BITS, _HASH_BITS = 44, 37
+
+
+@lru_cache(maxsize=1)
+def _characters() -> tuple[np.ndarray, np.ndarray, bytes, bytes]:
+    """What becomes of every character, and which ones vanish; the same for ASCII, as `bytes.translate` takes them."""
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    becomes, gone = np.arange(len(every), dtype="<u4"), np.zeros(len(every), bool)
+    for pattern, other in ((r"\d", "0"), (r"[^\S\x00-\x7f]", " ")):
+        becomes[[found.start() for found in re.finditer(pattern, every)]] = ord(other)
+    for found in re.finditer(r"[^\w\s]+|_", every):
+        gone[found.start() : found.end()] = True
+    return becomes, gone, bytes([*becomes[:128].tolist(), *range(128, 256)]), bytes(np.flatnonzero(gone[:128]).tolist())
 
 
 def normalized(text: str) -> str:
-    """Lower case without punctuation, every digit a zero; white space stays."""
-    return _digits.sub("0", _other.sub("", text.lower()))
+    """Lower case without punctuation, every digit a zero; white space stays, as a plain space if it is not ASCII."""
+    becomes, gone, ascii_becomes, ascii_gone = _characters()
+    text = text.lower()
+    if text.isascii():
+        return text.encode().translate(ascii_becomes, ascii_gone).decode()
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    return becomes[codes[~gone[codes]]].tobytes().decode("utf-32-le", "surrogatepass")
+
+
+def _hashed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of normalised texts, and the number of words in each line."""
+    return hash_plain_words("\n".join(texts))
 
 
 def line_hashes(words: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -56,33 +82,41 @@ def line_hashes(words: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(data[8 * a : 8 * b]) for a, b in zip([0, *ends], ends)], np.uint64).view(np.int64)
 
 
-def word_pairs(words: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every two neighbouring words of a line, and the line's number; ``size`` has the words of each line."""
+def word_pairs(words: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash for every two neighbouring words of a line, the place of the first and the line's number.
+
+    ``size`` has the words of each line.
+    """
     line = np.repeat(np.arange(len(size)), size)
     inside = np.flatnonzero(line[1:] == line[:-1])
-    return mix(words[inside] * _STEP + words[inside + 1]), line[inside]
+    return mix(words[inside] * _STEP + words[inside + 1]), inside, line[inside]
 
 
-def rarest_pairs(words: np.ndarray, size: np.ndarray, common: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _place(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Place of each hash in a table of counts."""
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def rarest_pairs(words: np.ndarray, size: np.ndarray, of_word: np.ndarray, of_pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """So many of each line's rarest word pairs that every similar line has one of them too.
 
-    ``common`` has the sorted hashes of common pairs and ``times`` how common each is. Returns
-    hashes and line numbers, sorted by line.
+    ``of_word`` and ``of_pair`` say how common words and pairs are, by a logarithm; a pair of rare
+    words is rare, even if a sample cannot tell. Returns keys of pairs and line numbers, sorted by line.
     """
-    pairs, line = word_pairs(words, size)
-    rank = np.zeros(len(pairs), np.int64)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, pairs), len(common) - 1)
-        rank = np.where(common[at] == pairs, times[at], 0)
-    order = np.lexsort((pairs, rank, line))
-    pairs, line = pairs[order], line[order]
+    pairs, at, line = word_pairs(words, size)
+    common = of_word[_place(words, WORD_BITS)]
+    rank = np.minimum(common[at] + common[at + 1] + of_pair[_place(pairs, PAIR_BITS)], 127).astype(np.uint64)
+    low = np.uint64((1 << _HASH_BITS) - 1)
+    keys = line.astype(np.uint64) << np.uint64(_KEY_BITS) | rank << np.uint64(_HASH_BITS) | pairs & low
+    keys.sort()
     # A longer partner may have one edit more than this line's own length allows. It is an
     # insertion then, which destroys a single pair.
     lost = 2 * (size // WORDS_PER_EDIT) + (size % WORDS_PER_EDIT == WORDS_PER_EDIT - 1)
-    nth = np.arange(len(pairs)) - np.searchsorted(line, line)
-    kept = nth <= lost[line]
-    kept[1:] &= (pairs[1:] != pairs[:-1]) | (line[1:] != line[:-1])
-    return pairs[kept], line[kept]
+    n_pairs = np.maximum(size - 1, 0)
+    nth = np.arange(len(keys)) - np.repeat(np.cumsum(n_pairs) - n_pairs, n_pairs)
+    kept = nth <= np.repeat(lost, n_pairs)
+    kept[1:] &= keys[1:] != keys[:-1]
+    return keys[kept] & np.uint64((1 << _KEY_BITS) - 1), line[kept]
 
 
 def odd_words(words: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -105,34 +139,52 @@ def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, lis
                 first, texts, length = row, [], 0
 
 
-def _common_pairs(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of word pairs that are common in a sample of ``docs``, and their number there."""
+def _commonness(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How common words and word pairs are in a sample of ``docs``: tables for `rarest_pairs`."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((1 << WORD_BITS) + (1 << PAIR_BITS), np.int64)
+        of_word, of_pair = counts[: 1 << WORD_BITS], counts[1 << WORD_BITS :]
         with np.errstate(over="ignore"):
             for _, texts in _in_parts(batches):
-                pairs, n = np.unique(word_pairs(*hash_words(normalized("\n".join(texts))))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
+                words, size = _hashed([normalized(text) for text in texts])
+                np.add.at(of_word, _place(words, WORD_BITS), 1)
+                np.add.at(of_pair, _place(word_pairs(words, size)[0], PAIR_BITS), 1)
+        often = np.flatnonzero(counts > 1 + (of_word.sum() >> 18))  # of one task, at most half a million places
+        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(counts[often])], ["place", "n"])
 
     some = docs.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0)
-    counts = some.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).where("n > 1")
-    found = counts.orderBy(F.desc("n"), "pair").limit(COMMON).toArrow()
-    pairs, n = found["pair"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(pairs)
-    return pairs[order], n[order]
+    counts = some.mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n"))
+    found = counts.orderBy(F.desc("n"), "place").limit(1 << 18).toArrow()
+    level = np.zeros((1 << WORD_BITS) + (1 << PAIR_BITS), np.uint8)
+    level[found["place"].to_numpy()] = 2 * np.log2(found["n"].to_numpy())
+    return level[: 1 << WORD_BITS], level[1 << WORD_BITS :]
+
+
+def _dealt(keys: np.ndarray, lines: np.ndarray) -> list[pa.Array]:
+    """The ``part``, ``keys`` and ``owners`` of word pairs: a row for every part, with the numbers as bytes."""
+    part = (keys % np.uint64(PARTS)).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    ends = np.r_[0, np.cumsum(np.bincount(part, minlength=PARTS))]
+    packed = lambda values: pa.Array.from_buffers(pa.binary(), PARTS, [
+        None, pa.py_buffer((values.itemsize * ends).astype(np.int32)), pa.py_buffer(values[order])])
+    return [pa.array(np.arange(PARTS, dtype=np.int32)), packed((keys // np.uint64(PARTS)).astype("<u4")), packed(lines.astype("<i8"))]
 
 
 def _read_lines(docs: DataFrame) -> DataFrame:
-    """A row per line with a word: ``id``, ``pos`` and the ``line``'s hash.
+    """Lines and the word pairs under which they meet, as rows of two kinds.
 
-    Lines that may be similar to others also have their ``size`` in words, the ``keys`` under which
-    they meet, and ``bits`` that tell many dissimilar ones apart.
+    A row per line with a word has its ``id``, ``pos`` and the ``line``'s hash. Lines that may be
+    similar to others also have their ``size`` in words, and ``bits0`` to ``bits3`` that tell many
+    dissimilar ones apart. The other rows have the ``keys`` of many word pairs and the hashes of the
+    lines that have them, their ``owners``, for one ``part`` of all word pairs.
     """
     kind = docs.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, pos int, line bigint, size int, keys array<bigint>, bits array<bigint>"
-    common, times = _common_pairs(docs)
+    names = ["id", "pos", "line", "size", "bits0", "bits1", "bits2", "bits3", "part", "keys", "owners"]
+    kinds = [pa.int32(), pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.int32(), pa.binary(), pa.binary()]
+    tables = docs.sparkSession.sparkContext.broadcast(_commonness(docs))
 
-    def describe(ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
-        words, size = hash_words(normalized("\n".join(texts)))
+    def describe(ids: pa.Array, texts: list[str]) -> Iterator[pa.RecordBatch]:
+        words, size = _hashed([normalized(text) for text in texts])
         lines = line_hashes(words, size)
         n_lines = np.array([text.count("\n") + 1 for text in texts])
         rows = np.repeat(np.arange(len(texts)), n_lines)
@@ -141,22 +193,72 @@ def _read_lines(docs: DataFrame) -> DataFrame:
         size, lines = size[some], lines[some]
         fuzzy = size >= FUZZY_WORDS
         words, sizes = words[np.repeat(fuzzy, size)], size[fuzzy]
-        pairs, line = rarest_pairs(words, sizes, common, times)
-        bits = odd_words(words, sizes).reshape(-1) if len(sizes) else np.zeros(0, np.int64)
-        n_keys, n_bits = np.zeros(len(size), np.int64), np.where(fuzzy, 4, 0)
-        n_keys[fuzzy] = np.bincount(line, minlength=len(sizes))
-        lists = lambda n, values: pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n)], pa.int32()), pa.array(values))
-        return pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(rows[some])), pa.array(places[some], pa.int32()), pa.array(lines),
-             pa.array(np.where(fuzzy, size, 0), pa.int32()), lists(n_keys, pairs.view(np.int64)), lists(n_bits, bits)],
-            ["id", "pos", "line", "size", "keys", "bits"])
+        bits = np.zeros((len(size), 4), np.int64)
+        if len(sizes):
+            bits[fuzzy] = odd_words(words, sizes)
+        columns = [ids.take(pa.array(rows[some])), places[some].astype(np.int32), lines, np.where(fuzzy, size, 0).astype(np.int32), *bits.T]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *(pa.nulls(len(size), k) for k in kinds[-3:])], names)
+
+        lines, first = np.unique(lines[fuzzy], return_index=True)
+        once = np.zeros(len(sizes), bool)
+        once[first] = True
+        words, sizes, lines = words[np.repeat(once, sizes)], sizes[once], lines[np.argsort(first)]
+        ends = np.r_[0, np.cumsum(sizes)]
+        for a in range(0, len(sizes), LINES_AT_ONCE):
+            b = min(a + LINES_AT_ONCE, len(sizes))
+            keys, line = rarest_pairs(words[ends[a] : ends[b]], sizes[a:b], *tables.value)
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(PARTS, k) for k in (ids.type, *kinds[:-3])] + _dealt(keys, lines[a:b][line]), names)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
             for ids, texts in _in_parts(batches):
-                yield describe(ids, texts)
+                yield from describe(ids, texts)
+
+    bits = ", ".join(f"bits{k} bigint" for k in range(4))
+    return docs.mapInArrow(read, f"id {kind}, pos int, line bigint, size int, {bits}, part int, keys binary, owners binary")
 
-    return docs.mapInArrow(read, schema)
+
+def _meetings(dealt: DataFrame) -> DataFrame:
+    """Different lines with a word pair in common, from the word pairs of `_read_lines`.
+
+    Up to FEW lines give all their pairs ``a`` and ``b``, without a ``key``; a pair may come more than
+    once. Of more lines each gives a row: itself as ``a``, the ``key`` and their number ``n``.
+    """
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, keys, lines = [np.zeros(0, np.int64)], [np.zeros(0, "<u4")], [np.zeros(0, "<i8")]
+        for batch in batches:
+            for part, some, owners in zip(*(column.to_pylist() for column in batch.columns)):
+                keys.append(np.frombuffer(some, "<u4"))
+                lines.append(np.frombuffer(owners, "<i8"))
+                parts.append(np.full(len(keys[-1]), part))
+        key, line = np.concatenate(keys).astype(np.int64) * PARTS + np.concatenate(parts), np.concatenate(lines)
+        order = np.argsort(key)
+        key, line = key[order], line[order]
+        same = np.r_[False, key[1:] == key[:-1], False]
+        shared = same[1:] | same[:-1]
+        key, line = key[shared[: len(key)]], line[shared[: len(key)]]
+        order = np.lexsort((line, key))
+        key, line = key[order], line[order]
+        new = np.ones(len(key), bool)  # copies of a line have the same word pairs
+        new[1:] = (key[1:] != key[:-1]) | (line[1:] != line[:-1])
+        key, line = key[new], line[new]
+        _, place, n = np.unique(key, return_inverse=True, return_counts=True)
+        n = n[place].astype(np.int32)
+        for step in range(1, FEW):
+            first = np.flatnonzero((key[step:] == key[:-step]) & (n[step:] <= FEW))
+            yield from batches_of(line[first], line[first + step], None, None)
+        many = n > FEW
+        yield from batches_of(line[many], None, key[many], n[many])
+
+    def batches_of(*columns: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32()]
+        for at in range(0, len(columns[0]), 100_000):
+            size = min(100_000, len(columns[0]) - at)
+            yield pa.RecordBatch.from_arrays([pa.nulls(size, k) if c is None else pa.array(c[at : at + size], k)
+                                              for c, k in zip(columns, kinds)], ["a", "b", "key", "n"])
+
+    return dealt.select("part", "keys", "owners").repartition("part").mapInArrow(meet, "a bigint, b bigint, key bigint, n int")
 
 
 def _plausible(a: Column, b: Column) -> Column:
@@ -167,6 +269,47 @@ def _plausible(a: Column, b: Column) -> Column:
     return (longer <= edits) & (differ <= 2 * edits - longer)
 
 
+def _pairs_across(known: DataFrame, one_each: bool) -> DataFrame:
+    """Plausible pairs ``a`` and ``b`` of lines with the same ``key`` that are in different components.
+
+    With ``one_each`` every line gets a partner under each key, if it has one there, but few get
+    more: that joins large groups of similar lines without pairing all their members.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [np.concatenate(parts) for parts in zip(*([c.to_numpy() for c in batch.columns] for batch in batches))]
+        if not columns:
+            return
+        order = np.lexsort((columns[3], columns[0]))
+        group, line, component, size, *bits = (column[order] for column in columns)
+        group = np.cumsum(np.r_[0, group[1:] != group[:-1]])
+        left, step, alone = np.arange(len(line)), 0, np.ones(len(line), bool)
+        while len(left):
+            step += 1
+            left = left[left + step < len(line)]
+            right = left + step
+            edits, longer = size[right] // WORDS_PER_EDIT, size[right] - size[left]
+            near = (group[left] == group[right]) & (longer <= edits)  # if not, lines further on are no nearer
+            left, right, most = left[near], right[near], (2 * edits - longer)[near]
+            differ = sum((np.bitwise_count((b[left] ^ b[right]).view(np.uint64)).astype(np.int32) for b in bits), np.zeros(len(left), np.int32))
+            found = (differ <= most) & (component[left] != component[right])
+            if one_each:
+                found &= alone[left] | alone[right]
+                alone[left[found]] = alone[right[found]] = False
+            if found.any():
+                yield pa.RecordBatch.from_arrays([pa.array(line[left[found]]), pa.array(line[right[found]])], ["a", "b"])
+            if one_each and step & (step - 1) == 0:  # now and then, leave groups where all have a partner
+                unfinished = np.zeros(group[-1] + 1, bool)
+                unfinished[group[alone]] = True
+                left = left[unfinished[group[left]]]
+
+    counts = known.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
+                                      F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    met = (known.join(counts, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    rows = met.select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("group"), "id", "component", "traits.*")
+    return rows.repartition("group").mapInArrow(compare, "a bigint, b bigint")
+
+
 def edit_distance(a: list[str], b: list[str]) -> int:
     """Fewest words to insert, delete or replace; a column of the table at a time, as bits of two numbers."""
     same = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
@@ -191,18 +334,24 @@ def edit_distance(a: list[str], b: list[str]) -> int:
 
 
 def _normal_lines(texts: DataFrame) -> DataFrame:
-    """The columns ``line`` and ``text``, with normalised texts, of the rows whose text is the line's.
+    """The ``line`` and normalised ``text`` of all lines that ``wanted`` lists by ``pos`` and ``line`` beside their document.
 
-    Where rows share an id, a line was looked up in all of them.
+    Where rows share an id, a line was looked up in all of them; only those count whose text is the line's.
     """
     def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
-            for lines, found in _in_parts(batches):
-                found = [normalized(text) for text in found]
-                own = lines.to_numpy() == line_hashes(*hash_words("\n".join(found)))
-                yield pa.RecordBatch.from_arrays([lines, pa.array(found, pa.string())], ["line", "text"]).filter(pa.array(own))
+            for wanted, texts in _in_parts(batches):
+                lines, found = [], []
+                for places, text in zip(wanted.to_pylist(), texts):
+                    of_text = text.split("\n")
+                    places = [place for place in places if place["pos"] < len(of_text)]
+                    lines += [place["line"] for place in places]
+                    found += [normalized(of_text[place["pos"]]) for place in places]
+                if lines:
+                    own = np.array(lines) == line_hashes(*_hashed(found))
+                    yield pa.RecordBatch.from_arrays([pa.array(lines), pa.array(found, pa.string())], ["line", "text"]).filter(pa.array(own))
 
-    return texts.mapInArrow(normalize, "line bigint, text string").dropDuplicates(["line"])
+    return texts.select("wanted", "text").mapInArrow(normalize, "line bigint, text string").dropDuplicates(["line"])
 
 
 def _similar_lines(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -218,18 +367,20 @@ def _similar_lines(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.mapInArrow(compare, "a bigint, b bigint")
 
 
-def _meetings(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Plausible pairs of lines under word pairs with few lines, and the lines under the other shared word pairs."""
-    traits = F.struct("size", *(F.col("bits")[k].alias(f"bits{k}") for k in range(4))).alias("traits")
-    keys = distinct.where("size > 0").select(F.col("line").alias("id"), traits, F.explode("keys").alias("key"))
-    direct, popular = [], []
-    for k in range(PASSES):
-        some = keys.where(F.pmod("key", F.lit(PASSES)) == k)
-        often = some.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        with briefly_saved(some.join(often, "key")) as shared:
-            direct.append(saved(pairs_under(shared.where(F.col("n") <= FEW), _plausible)))
-            popular.append(saved(shared.where(F.col("n") > FEW)))
-    return reduce(DataFrame.union, direct), reduce(DataFrame.union, popular)
+def _groups(direct: DataFrame, popular: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``component`` of every line ``id`` that is similar to another.
+
+    Lines meet in the pairs ``direct`` or have a ``key`` of ``popular`` in common. If two of them both
+    resemble a third, they need not be compared. So every line is first compared with few others, and
+    with all plausible ones only if they are still in different components after that.
+    """
+    pairs = direct.union(_pairs_across(popular.withColumn("component", F.col("id")), one_each=True))
+    links = saved(similar(pairs.distinct()))
+    for one_each in (True, False):
+        components = connected_components(links)
+        known = popular.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        links = links.union(saved(similar(_pairs_across(saved(known), one_each).distinct())))
+    return connected_components(links)
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -245,23 +396,23 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = saved(pairs)
         wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-        places = saved(distinct.join(wanted, "line").select("line", F.col("first.id").alias("at"), "first.pos"))
-        found = (rows.join(places, F.col("id").eqNullSafe(F.col("at")))
-                 .select("line", F.get(F.split("text", "\n"), "pos").alias("text")).where("text is not null"))
-        return _similar_lines(saved(_normal_lines(found)), pairs)
+        places = (distinct.join(wanted, "line").groupBy(F.col("first.id").alias("at"))
+                  .agg(F.collect_list(F.struct("first.pos", "line")).alias("wanted")))
+        return _similar_lines(saved(_normal_lines(rows.join(places, F.col("id").eqNullSafe(F.col("at"))))), pairs)
 
     with brief_shuffles(docs.sparkSession):
-        with ExitStack() as until_met:
-            with briefly_saved(_read_lines(rows)) as read:
-                lines = saved(read.select("id", "pos", "line"))
-                parts = [read.where(F.pmod("line", F.lit(PASSES)) == k).groupBy("line")
-                         .agg(F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"),
-                              F.first(F.struct("size", "keys", "bits")).alias("f")).select("line", "first", "n", "f.*")
-                         for k in range(PASSES)]
-                described = reduce(DataFrame.union, [until_met.enter_context(briefly_saved(part)) for part in parts])
-            distinct = saved(described.select("line", "first", "n"))
-            direct, popular = _meetings(described)
-        groups = group_similar(popular, _plausible, similar, few=FEW, direct=direct)
+        with briefly_saved(_read_lines(rows)) as read:
+            of_lines = read.where("line is not null")
+            lines = saved(of_lines.select("id", "pos", "line"))
+            traits = F.struct("size", *(f"bits{k}" for k in range(4)))
+            distinct = saved(of_lines.groupBy("line").agg(F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"),
+                                                          F.first(traits).alias("traits")))
+            met = reduce(DataFrame.union, [saved(_meetings(read.where(F.col("part") % PASSES == k))) for k in range(PASSES)])
+        of_a, of_b = (distinct.select(F.col("line").alias(k), F.col("traits").alias(f"traits_{k}")) for k in "ab")
+        direct = (met.where("b is not null").select("a", "b").distinct().join(of_a, "a").join(of_b, "b")
+                  .where(_plausible(F.col("traits_a"), F.col("traits_b"))).select("a", "b"))
+        popular = saved(met.where("b is null").join(of_a, "a").select("key", F.col("a").alias("id"), F.col("traits_a").alias("traits")))
+        groups = _groups(direct, popular, similar)
         grouped = saved(distinct.join(groups, distinct["line"] == groups["id"], "left")
                         .select("line", "first", "n", F.coalesce("component", "line").alias("group"), F.col("component").isNotNull().alias("fuzzy")))
         firsts = grouped.where("fuzzy").groupBy("group").agg(F.min("first").alias("stays"))

@@ -40,8 +40,11 @@ def _powers_to(n: int) -> list[np.ndarray]:
 
 def hash_words(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word between white space, and the number of words in each line."""
-    if not text.isascii():
-        text = _wide_spaces.sub(" ", text)
+    return hash_plain_words(text if text.isascii() else _wide_spaces.sub(" ", text))
+
+
+def hash_plain_words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Like `hash_words`, for texts whose only white space is that of ASCII."""
     data = np.frombuffer(f"\n{text}\n".encode("utf-8", "surrogatepass"), np.uint8)
     white = _WHITE[data]
     edges = np.flatnonzero(white[1:] != white[:-1]) + 1
