@@ -11,21 +11,49 @@ group at once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidecast.session import scratch_path
+from tidecast.session import brief_shuffles, scratch_path
 
+#: Folders of the `scratch` blocks that are open, the innermost last.
+_folders: ContextVar[tuple[str, ...]] = ContextVar("folders", default=())
 
-def saved(df: DataFrame) -> DataFrame:
-    """The rows written to a table in the shared scratch folder, without the steps that made them."""
-    path = scratch_path(df.sparkSession, "rows")
+
+def saved(df: DataFrame, stays: bool = False) -> DataFrame:
+    """The rows written to a table in the shared scratch folder, without the steps that made them.
+
+    A table written within a `scratch` block is deleted at the end of that block, or, if it
+    ``stays``, at the end of the block around that, if there is one.
+    """
+    folders = _folders.get()[: -1 if stays else None]
+    path = f"{folders[-1]}/{uuid.uuid4().hex}" if folders else scratch_path(df.sparkSession, "rows")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Tables that `saved` writes within the block are deleted at its end, shuffle files as soon as a query ends."""
+    path = scratch_path(spark, "brief")
+    before = _folders.set((*_folders.get(), path))
+    try:
+        with brief_shuffles(spark):
+            yield
+    finally:
+        _folders.reset(before)
+        _delete(spark, path)
+
+
 @contextmanager
 def briefly_saved(df: DataFrame) -> Iterator[DataFrame]:
     """Like `saved`, but the table is deleted at the end of the block; all that reads it must be written by then."""
@@ -34,8 +62,7 @@ def briefly_saved(df: DataFrame) -> Iterator[DataFrame]:
         df.write.parquet(path)
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _delete(spark, path)
 
 
 def spread(pairs: DataFrame) -> DataFrame:
@@ -47,22 +74,39 @@ def spread(pairs: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest ``id`` of the component of every item in ``links`` (columns ``a`` and ``b``).
 
-    Returns ``id`` and ``component``. Each pass hands the smallest known id along all links, then
-    lets every item take over what the item it points to has found, so that even long chains
-    need few passes.
+    Returns ``id`` and ``component``. In each pass every item moves to the neighbour that comes first
+    in a random order, unless it comes first itself. Only links between different places are left
+    for the next pass, about half as many, so that even long chains cost little more than one pass.
     """
-    both = saved(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
-    labels = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("b")).select("id", F.least("id", "b").alias("component"))
-    while True:
-        heard = both.join(labels, F.col("b") == F.col("id")).select(F.col("a").alias("id"), "component", F.lit(None).alias("old"))
-        lowest = (labels.select("id", "component", F.col("component").alias("old")).union(heard)
-                  .groupBy("id").agg(F.min("component").alias("component"), F.max("old").alias("old")))
-        target = lowest.select(F.col("id").alias("component"), F.col("component").alias("further"))
-        moved = saved(lowest.join(target, "component", "left")
-                      .select("id", F.coalesce("further", "component").alias("component"), "old"))
-        labels = moved.select("id", "component")
-        if moved.where("component <> old").isEmpty():
-            return labels
+    def order(item: str) -> Column:
+        return F.struct(F.xxhash64(item).alias("rank"), F.col(item).alias("item"))
+
+    with scratch(links.sparkSession):
+        left, places = saved(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct()), None
+        while places is None or not left.isEmpty():
+            first = left.groupBy("a").agg(F.min(order("b")).alias("near")).select(
+                F.col("a").alias("id"), F.least("near", order("a"))["item"].alias("place"))
+            moves = saved(first)
+            places = moves if places is None else saved(_moved(places, "place", moves))
+            left = saved(_moved(_moved(left, "a", moves), "b", moves).where("a <> b").distinct())
+        smallest = places.groupBy("place").agg(F.min("id").alias("component"))
+        return saved(places.join(smallest, "place").select("id", "component"), stays=True)
+
+
+def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    """The rows with the ``place`` that ``moves`` has for the item of a column instead of it, if there is one."""
+    to = moves.select(F.col("id").alias("_from"), F.col("place").alias("_to"))
+    return rows.join(to, rows[column] == to["_from"], "left").withColumn(column, F.coalesce("_to", column)).select(rows.columns)
+
+
+def merged_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """What `connected_components` returns once there are more ``links``, from its result without them."""
+    known = components.withColumnRenamed("component", "place")
+    with scratch(links.sparkSession):
+        links = saved(links.select("a", "b"))
+        merged = connected_components(_moved(_moved(links, "a", known), "b", known)).withColumnRenamed("component", "place")
+        new = links.select(F.col("a").alias("id")).union(links.select("b")).distinct().join(components, "id", "left_anti")
+        return saved(_moved(components.union(new.select("id", F.col("id").alias("component"))), "component", merged), stays=True)
 
 
 def shared_keys(keys: DataFrame, traits: DataFrame) -> DataFrame:
@@ -119,4 +163,4 @@ def group_similar(keys: DataFrame, plausible: Callable[[Column, Column], Column]
     right = known.select("key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("traits").alias("others"), F.col("keys").alias("theirs"))
     pairs = known.join(right, "key").where("component < other").where(likely)
     more = links(pairs.where(F.col("key") == F.array_min(F.array_intersect("keys", "theirs"))).select(F.col("id").alias("a"), "b"))
-    return labels if more.isEmpty() else connected_components(found.union(more))
+    return labels if more.isEmpty() else merged_components(labels, more)

@@ -20,9 +20,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidecast.llm.groups import briefly_saved, connected_components, saved, spread
+from tidecast.llm.groups import briefly_saved, connected_components, merged_components, saved, scratch, spread
 from tidecast.llm.words import hash_plain_words, mix
-from tidecast.session import brief_shuffles
 
 #: Similar lines have at most one edit for so many words of the longer one.
 WORDS_PER_EDIT = 5
@@ -367,20 +366,23 @@ def _similar_lines(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.mapInArrow(compare, "a bigint, b bigint")
 
 
-def _groups(direct: DataFrame, popular: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _groups(direct: DataFrame, popular: DataFrame, read_texts: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The ``component`` of every line ``id`` that is similar to another.
 
     Lines meet in the pairs ``direct`` or have a ``key`` of ``popular`` in common. If two of them both
     resemble a third, they need not be compared. So every line is first compared with few others, and
     with all plausible ones only if they are still in different components after that.
+    ``read_texts`` returns the normalised texts of all lines in some pairs.
     """
-    pairs = direct.union(_pairs_across(popular.withColumn("component", F.col("id")), one_each=True))
-    links = saved(similar(pairs.distinct()))
+    pairs = saved(direct.union(_pairs_across(popular.withColumn("component", F.col("id")), one_each=True)).distinct())
+    # Every line with a plausible partner has one here already, so later pairs are of the same lines.
+    texts = saved(read_texts(pairs))
+    components = connected_components(saved(_similar_lines(texts, pairs)))
+    popular = saved(popular.join(texts.select(F.col("line").alias("id")), "id", "left_semi"))
     for one_each in (True, False):
-        components = connected_components(links)
-        known = popular.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        links = links.union(saved(similar(_pairs_across(saved(known), one_each).distinct())))
-    return connected_components(links)
+        known = saved(popular.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
+        components = merged_components(components, _similar_lines(texts, _pairs_across(known, one_each).distinct()))
+    return components
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -393,17 +395,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        pairs = saved(pairs)
+    def read_texts(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
         places = (distinct.join(wanted, "line").groupBy(F.col("first.id").alias("at"))
                   .agg(F.collect_list(F.struct("first.pos", "line")).alias("wanted")))
-        return _similar_lines(saved(_normal_lines(rows.join(places, F.col("id").eqNullSafe(F.col("at"))))), pairs)
+        return _normal_lines(rows.join(places, F.col("id").eqNullSafe(F.col("at"))))
 
-    with brief_shuffles(docs.sparkSession):
+    with scratch(docs.sparkSession):
         with briefly_saved(_read_lines(rows)) as read:
             of_lines = read.where("line is not null")
-            lines = saved(of_lines.select("id", "pos", "line"))
+            lines = saved(of_lines.select("id", "pos", "line"), stays=True)
             traits = F.struct("size", *(f"bits{k}" for k in range(4)))
             distinct = saved(of_lines.groupBy("line").agg(F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"),
                                                           F.first(traits).alias("traits")))
@@ -412,11 +413,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         direct = (met.where("b is not null").select("a", "b").distinct().join(of_a, "a").join(of_b, "b")
                   .where(_plausible(F.col("traits_a"), F.col("traits_b"))).select("a", "b"))
         popular = saved(met.where("b is null").join(of_a, "a").select("key", F.col("a").alias("id"), F.col("traits_a").alias("traits")))
-        groups = _groups(direct, popular, similar)
+        groups = _groups(direct, popular, read_texts)
         grouped = saved(distinct.join(groups, distinct["line"] == groups["id"], "left")
                         .select("line", "first", "n", F.coalesce("component", "line").alias("group"), F.col("component").isNotNull().alias("fuzzy")))
         firsts = grouped.where("fuzzy").groupBy("group").agg(F.min("first").alias("stays"))
-        repeats = saved(grouped.where("n > 1 or fuzzy").join(firsts, "group", "left").select("line", F.coalesce("stays", "first").alias("stays")))
+        repeats = saved(grouped.where("n > 1 or fuzzy").join(firsts, "group", "left").select("line", F.coalesce("stays", "first").alias("stays")), stays=True)
     gone = lines.join(repeats, "line").where(F.struct("id", "pos") != F.col("stays")).select("id", "pos")
     return (lines.select("id", "line", F.lit(None).cast("int").alias("pos")).union(gone.select("id", F.lit(None).cast("bigint"), "pos"))
             .groupBy("id").agg(F.count("line").alias("n_lines"), F.sort_array(F.collect_set("pos")).alias("repeated"))

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidecast.llm.groups import group_similar, saved, shared_keys, spread
+from tidecast.llm.groups import group_similar, saved, scratch, shared_keys, spread
 from tidecast.llm.memo import Memo
 from tidecast.llm.words import hash_words, mix
 
@@ -174,18 +174,19 @@ def _text_groups(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame
                                                   pa.array(map(len, units), pa.int32()), pa.array(bits, longs)],
                                                  ["id", "digest", "keys", "size", "bits"])
 
-    signed = saved(rows.mapInArrow(sign, schema))
-    # Equal texts are one item, known by its digest: ids may be missing or repeat.
-    items = saved(signed.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.first(F.struct("keys", "size", "bits")).alias("i"))
-                  .select(F.col("digest").alias("id"), "first", "n", "i.*"))
-    keys = shared_keys(items.select("id", F.explode("keys").alias("key")), items.select("id", F.struct("size", "bits").alias("traits")))
-    wanted = items.join(keys.select("id").distinct(), "id", "left_semi").select("id", "first")
-    texts = saved(rows.join(wanted, (rows["digest"] == wanted["id"]) & rows["id"].eqNullSafe(wanted["first"]), "left_semi")
-                  .select(F.col("digest").alias("id"), "text").dropDuplicates(["id"]))
-    groups = group_similar(keys, _plausible, lambda pairs: _similar_texts(texts, pairs),
-                           lambda ids: _closer_traits(texts.join(ids, "id")))
-    return signed.select("id", "digest"), saved(items.join(groups, "id", "left").select(
-        F.col("id").alias("digest"), F.coalesce("component", "id").alias("group"), "first", "n"))
+    with scratch(docs.sparkSession):
+        signed = saved(rows.mapInArrow(sign, schema))
+        # Equal texts are one item, known by its digest: ids may be missing or repeat.
+        items = saved(signed.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.first(F.struct("keys", "size", "bits")).alias("i"))
+                      .select(F.col("digest").alias("id"), "first", "n", "i.*"))
+        keys = shared_keys(items.select("id", F.explode("keys").alias("key")), items.select("id", F.struct("size", "bits").alias("traits")))
+        wanted = items.join(keys.select("id").distinct(), "id", "left_semi").select("id", "first")
+        texts = saved(rows.join(wanted, (rows["digest"] == wanted["id"]) & rows["id"].eqNullSafe(wanted["first"]), "left_semi")
+                      .select(F.col("digest").alias("id"), "text").dropDuplicates(["id"]))
+        groups = group_similar(keys, _plausible, lambda pairs: _similar_texts(texts, pairs),
+                               lambda ids: _closer_traits(texts.join(ids, "id")))
+        return saved(signed.select("id", "digest"), stays=True), saved(items.join(groups, "id", "left").select(
+            F.col("id").alias("digest"), F.coalesce("component", "id").alias("group"), "first", "n"), stays=True)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
