@@ -65,6 +65,7 @@ def test_event_windows_move_by_rows(spark):
     fired = {(r.feature, (r.ds - START).days // 2) for r in found if r.value}
     assert len(found) == 6 * 2 * 4 and {r.value for r in found} == {0.0, 1.0}
     assert fired == {("fair", 2), ("fair_-1", 1), ("fair_+1", 3), ("fair_+2", 4), ("sale", 5), ("sale_-1", 4)}
+    assert sorted(found) == sorted(features.event_windows(features.event_flags(rows, registry, events), -1, 2).collect())
 
 
 def test_rolling_means(spark, values):
