@@ -126,3 +126,10 @@ def test_rows_are_scored_without_moving_them_by_time(spark):
     scores = score_rows(rows, model, ["series_id", "role"])
     assert {r.role: (r.mae, r.mse, r.n_rows) for r in scores.collect()} == {"train": (2.0, 4.0, 3), "valid": (2.0, 4.0, 2)}
     assert "ds" not in "".join(re.findall(r"hashpartitioning\(([^)]*)\)", scores._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_effects_share_one_preparation_of_the_readings(spark, small_dir, monkeypatch):
+    read, clean = [], jobs.rd.clean_readings
+    monkeypatch.setattr(jobs.rd, "clean_readings", lambda *args, **more: read.append(1) or clean(*args, **more))
+    assert {r.kind for r in jobs.effect_weights(spark, small_dir).select("kind").distinct().collect()} == {"event", "regressor"}
+    assert len(read) == 1
