@@ -133,3 +133,12 @@ def test_effects_share_one_preparation_of_the_readings(spark, small_dir, monkeyp
     monkeypatch.setattr(jobs.rd, "clean_readings", lambda *args, **more: read.append(1) or clean(*args, **more))
     assert {r.kind for r in jobs.effect_weights(spark, small_dir).select("kind").distinct().collect()} == {"event", "regressor"}
     assert len(read) == 1
+
+
+def test_samples_are_not_shuffled_for_their_role(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # smaller than a table of all rows
+    try:
+        plan = jobs.sequence_samples(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan.split("MapInArrow")[0]
